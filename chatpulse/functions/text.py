@@ -25,14 +25,13 @@ def is_valid_utf8(col: Column | str) -> Column:
     return F.is_valid_utf8(c.cast("string"))
 
 
-def count_replacements(repaired: Column, raw_text: Column) -> Column:
-    """Number of U+FFFD characters the repair added.
+def count_replacements(raw_text: Column) -> Column:
+    """Number of U+FFFD characters the repair of ``raw_text`` (an unrepaired cast) adds.
 
-    ``raw_text`` is the unrepaired cast; U+FFFD characters that were already
-    encoded validly in the input are subtracted so only substitutions count.
+    U+FFFD characters already present as valid bytes are first swapped for
+    NUL (a byte-level replace, so invalid bytes stay as they are and no
+    invalid run is merged with its neighbours); what remains to count after
+    the repair are the substitutions.
     """
-    def fffd(c: Column) -> Column:
-        return F.length(c) - F.length(F.replace(c, F.lit(REPLACEMENT), F.lit("")))
-
-    valid_before = F.regexp_replace(raw_text, "[^�]", "")
-    return (fffd(repaired) - F.length(valid_before)).cast("int")
+    masked = F.make_valid_utf8(F.replace(raw_text, F.lit(REPLACEMENT), F.lit("\u0000")))
+    return (F.length(masked) - F.length(F.replace(masked, F.lit(REPLACEMENT), F.lit("")))).cast("int")

@@ -15,14 +15,11 @@ NO_DATA_ARRAY = "no data array"
 def _parsed(listings: DataFrame) -> DataFrame:
     body = F.try_parse_json(F.col("body"))
     data = F.try_variant_get(body, "$.data", "variant")
-    ok_body = json_kind(body) == "OBJECT"
-    ok_data = json_kind(data) == "ARRAY"
+    usable = F.coalesce((json_kind(body) == "OBJECT") & (json_kind(data) == "ARRAY"), F.lit(False))
     return listings.select(
         "*",
-        F.when(body.isNull(), F.lit(NOT_JSON))
-        .when(~(ok_body & ok_data), F.lit(NO_DATA_ARRAY))
-        .alias("_problem"),
-        F.when(ok_body & ok_data, data).alias("_data"),
+        F.when(body.isNull(), F.lit(NOT_JSON)).when(~usable, F.lit(NO_DATA_ARRAY)).alias("_problem"),
+        F.when(usable, data).alias("_data"),
     )
 
 

@@ -109,7 +109,7 @@ def exclusive_running_max(
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_part.select(_PART, F.max("_pmax").over(before).alias("_carry"))
     joined = laid.join(bounded_broadcast(carry), _PART, "left")
-    schema = joined.schema.add(out, T.DoubleType())
+    schema = T.StructType([*joined.schema.fields, T.StructField(out, T.DoubleType())])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict = {}

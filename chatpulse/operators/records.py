@@ -54,7 +54,7 @@ def invalid_payload_records(records: DataFrame) -> DataFrame:
         "offset",
         "value",
         repaired.alias("repaired"),
-        count_replacements(repaired, raw).alias("bad_sequences"),
+        count_replacements(raw).alias("bad_sequences"),
     )
 
 
