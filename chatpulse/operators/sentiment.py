@@ -43,13 +43,23 @@ def _factory_key(factory: ModelFactory) -> str:
     return hashlib.sha1(cloudpickle.dumps(factory)).hexdigest()
 
 
+def _model_cache() -> dict[str, Any]:
+    """A per-process cache: the installed module's when importable, else this copy's."""
+    try:
+        from chatpulse.operators import sentiment as installed
+    except ImportError:
+        return _MODELS
+    return installed._MODELS
+
+
 def _worker_model(factory: ModelFactory) -> Any:
-    """Build the model once per Python worker and reuse it across tasks."""
+    """Build the model once per Python worker process and reuse it across tasks."""
+    cache = _model_cache()
     key = _factory_key(factory)
-    model = _MODELS.get(key)
+    model = cache.get(key)
     if model is None:
         model = factory()
-        _MODELS[key] = model
+        cache[key] = model
     return model
 
 
