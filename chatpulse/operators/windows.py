@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MINUTE = "1 minute"
 WATERMARK_DELAY = "5 seconds"
@@ -43,10 +44,14 @@ def window_value_counts(
     """Rows per window, extra keys and value: ``window, *keys, value, count``.
 
     Rows with a null time are dropped; a null value is a value like any other.
+    A string time column is parsed as a timestamp.
     """
+    time = F.col(time_col)
+    if isinstance(df.schema[time_col].dataType, T.StringType):
+        time = time.cast("timestamp")
     return (
-        df.where(F.col(time_col).isNotNull())
-        .groupBy(tumbling(time_col, duration).alias("window"), *keys, F.col(column).alias(_VALUE))
+        df.where(time.isNotNull())
+        .groupBy(tumbling(time, duration).alias("window"), *keys, F.col(column).alias(_VALUE))
         .agg(F.count(F.lit(1)).alias(_COUNT))
     )
 
