@@ -123,3 +123,52 @@ def count_per_window(df: DataFrame, column: str, time_col: str = "timestamp", du
     return flatten_window(
         counts.select("window", F.col(_VALUE).alias(column), F.col(_COUNT).alias("count"))
     )
+
+
+def mode_of_known_values(
+    df: DataFrame,
+    column: str,
+    values: Sequence[str],
+    duration: str = MINUTE,
+    time_col: str = "timestamp",
+    keys: Sequence[str] = (),
+    watermark: str | None = None,
+) -> DataFrame:
+    """Windowed mode when ``column`` can only hold ``values``: one aggregation, one shuffle.
+
+    Each window keeps one counter per known value (a plain hash aggregate
+    with a map-side partial step); the winner is the greatest
+    ``(count, value)`` pair, the same rule as :func:`most_common_in_window`.
+    Only valid when every row's value is one of ``values`` (for example
+    seeded draws); the output columns are those of the general form.
+    """
+    if watermark:
+        df = df.withWatermark(time_col, watermark)
+    counters = [
+        F.count_if(F.col(column) == F.lit(v)).alias(f"__n{i}") for i, v in enumerate(values)
+    ]
+    counted = df.where(F.col(time_col).isNotNull()).groupBy(
+        tumbling(time_col, duration).alias("window"), *keys
+    ).agg(*counters)
+    pairs = F.array(*[F.struct(F.col(f"__n{i}").alias(_COUNT), F.lit(v).alias(_VALUE)) for i, v in enumerate(values)])
+    best = F.array_max(pairs)
+    return counted.select(
+        "window",
+        *keys,
+        best.getField(_VALUE).alias(f"avg_{column}"),
+        best.getField(_COUNT).alias("count"),
+    )
+
+
+def ties_of_known_values(df: DataFrame, column: str, values: Sequence[str], duration: str = MINUTE, time_col: str = "timestamp") -> DataFrame:
+    """Windows where two or more known values share the top count, in one aggregation."""
+    counters = [F.count_if(F.col(column) == F.lit(v)).alias(f"__n{i}") for i, v in enumerate(values)]
+    counted = df.where(F.col(time_col).isNotNull()).groupBy(tumbling(time_col, duration).alias("window")).agg(*counters)
+    pairs = F.array(*[F.struct(F.col(f"__n{i}").alias(_COUNT), F.lit(v).alias(_VALUE)) for i, v in enumerate(values)])
+    best = F.array_max(pairs)
+    top = best.getField(_COUNT)
+    tied = sum((F.col(f"__n{i}") == top).cast("int") for i in range(len(values)))
+    return (
+        counted.select("window", best.getField(_VALUE).alias(f"avg_{column}"), top.alias("top_count"), tied.alias("tied"))
+        .where(F.col("tied") >= 2)
+    )

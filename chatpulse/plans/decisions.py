@@ -20,15 +20,35 @@ from chatpulse.operators.decisions import decide, encode_decisions
 from chatpulse.operators.directory import directory_channels, subscribed_messages
 from chatpulse.operators.messages import valid_messages
 from chatpulse.operators.sentiment import ModelFactory, label_records, random_sentiment
-from chatpulse.operators.windows import MINUTE, flatten_window, most_common_in_window, tied_windows, window_value_counts
+from chatpulse.functions.draws import SENTIMENTS
+from chatpulse.operators.windows import (
+    MINUTE,
+    flatten_window,
+    mode_of_known_values,
+    most_common_in_window,
+    ties_of_known_values,
+    window_value_counts,
+)
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 
 SENTIMENT = "sentiment"
 
 
-def dominant_sentiment(labelled: DataFrame, time_col: str = "timestamp", keys: tuple[str, ...] = (), watermark: str | None = None) -> DataFrame:
-    """``window, *keys, avg_sentiment, count`` from rows with a ``sentiment`` column."""
+def dominant_sentiment(
+    labelled: DataFrame,
+    time_col: str = "timestamp",
+    keys: tuple[str, ...] = (),
+    watermark: str | None = None,
+    seeded: bool = False,
+) -> DataFrame:
+    """``window, *keys, avg_sentiment, count`` from rows with a ``sentiment`` column.
+
+    ``seeded`` says the labels are seeded draws, so only the three
+    sentiments occur and the mode needs a single aggregation.
+    """
+    if seeded:
+        return mode_of_known_values(labelled, SENTIMENT, SENTIMENTS, MINUTE, time_col, keys, watermark)
     return most_common_in_window(labelled, SENTIMENT, MINUTE, time_col, keys, watermark)
 
 
@@ -40,7 +60,8 @@ def chat_to_decisions(records: DataFrame, seed: int = 0, factory: ModelFactory |
     valid append-mode stream.
     """
     labelled = label_records(records, seed, factory)
-    return encode_decisions(decide(dominant_sentiment(labelled, watermark=watermark), seed))
+    summary = dominant_sentiment(labelled, watermark=watermark, seeded=factory is None)
+    return encode_decisions(decide(summary, seed))
 
 
 def replay_decisions_from_keys(records: DataFrame, seed: int = 0) -> DataFrame:
@@ -59,7 +80,7 @@ def decisions_per_channel(records: DataFrame, seed: int = 0) -> DataFrame:
     Records whose key has no channel form one null-channel group.
     """
     labelled = label_records(records, seed).withColumn("channel", key_channel(decode_utf8("key")))
-    summary = dominant_sentiment(labelled, keys=("channel",))
+    summary = dominant_sentiment(labelled, keys=("channel",), seeded=True)
     identity = (F.coalesce(F.col("channel"), F.lit("")), F.col("window.start").cast("long"))
     decided = summary.withColumn("button", seeded_button(F.col("avg_sentiment"), seed, *identity))
     return flatten_window(decided).select(
@@ -75,7 +96,7 @@ def sentiment_counts(records: DataFrame, seed: int = 0) -> DataFrame:
 
 def tied_sentiment_windows(records: DataFrame, seed: int = 0) -> DataFrame:
     """Minutes where two or more labels share the top count, with the label the tie rule picks."""
-    tied = tied_windows(window_value_counts(label_records(records, seed), SENTIMENT), SENTIMENT)
+    tied = ties_of_known_values(label_records(records, seed), SENTIMENT, SENTIMENTS)
     return flatten_window(tied).select("window_start", "window_end", "avg_sentiment", "top_count", "tied")
 
 
@@ -87,7 +108,7 @@ def kept_messages(messages: DataFrame, listings: DataFrame) -> DataFrame:
 def messages_to_decision_summary(messages: DataFrame, listings: DataFrame, seed: int = 0, watermark: str | None = None) -> DataFrame:
     """Kept messages labelled by seeded draws on their id, reduced to the dominant label per minute."""
     labelled = random_sentiment(kept_messages(messages, listings), seed, ("id",), SENTIMENT)
-    return decide(dominant_sentiment(labelled, watermark=watermark), seed)
+    return decide(dominant_sentiment(labelled, watermark=watermark, seeded=True), seed)
 
 
 def chat_messages_to_decisions(messages: DataFrame, listings: DataFrame, seed: int = 0) -> DataFrame:
@@ -134,7 +155,7 @@ def replay_decisions_from_keys_job(spark: SparkSession, tables_dir: str, seed: i
 def dominant_sentiment_per_minute_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     use_utc(spark)
     labelled = label_records(tables.chat_records(spark, tables_dir), seed)
-    return flatten_window(dominant_sentiment(labelled))
+    return flatten_window(dominant_sentiment(labelled, seeded=True))
 
 
 def tied_windows_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
