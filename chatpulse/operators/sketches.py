@@ -22,6 +22,8 @@ from chatpulse.operators.windows import MINUTE
 
 # Counters per window and task: error at most n / 201, under 0.5% of a window's rows.
 DEFAULT_COUNTERS = 200
+# Buffered (window, value) rows per task before a pruning pass.
+PRUNE_BUDGET = 500_000
 
 
 def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -43,6 +45,7 @@ def approx_most_common_in_window(
     duration: str = MINUTE,
     time_col: str = "timestamp",
     counters: int = DEFAULT_COUNTERS,
+    budget: int = PRUNE_BUDGET,
 ) -> DataFrame:
     """Approximate mode of ``column`` per window: ``window_start, window_end, avg_<column>, count``.
 
@@ -60,11 +63,19 @@ def approx_most_common_in_window(
     )
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({"_w": pd.Series(dtype="int64"), "_v": pd.Series(dtype="object"), "_n": pd.Series(dtype="int64")})
+        # Exact counts are buffered and pruned only when the buffer passes a
+        # row budget; pruning a merged buffer keeps the n / (k + 1) bound.
+        pending: list[pd.DataFrame] = []
+        held = 0
         for pdf in batches:
             batch = pdf.groupby(["_w", "_v"], sort=False, as_index=False).size().rename(columns={"size": "_n"})
-            summary = _reduce(pd.concat([summary, batch], ignore_index=True), counters)
-        yield summary
+            pending.append(batch)
+            held += len(batch)
+            if held > budget:
+                summary = _reduce(pd.concat(pending, ignore_index=True), counters)
+                pending, held = [summary], len(summary)
+        if pending:
+            yield _reduce(pd.concat(pending, ignore_index=True), counters)
 
     partial = rows.mapInPandas(summarise, schema)
     merged = partial.groupBy("_w", "_v").agg(F.sum("_n").alias("_n"))

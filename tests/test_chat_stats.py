@@ -55,7 +55,7 @@ def test_approx_mode_with_tiny_summaries_still_bounded(spark, sf01):
     from chatpulse.operators.sketches import approx_most_common_in_window
     from chatpulse.sources import tables
 
-    got = approx_most_common_in_window(tables.chat_messages(spark, sf01), "content", counters=3).collect()
+    got = approx_most_common_in_window(tables.chat_messages(spark, sf01), "content", counters=3, budget=50).collect()
     windows = defaultdict(Counter)
     for r in _messages(sf01):
         if r["timestamp"] is not None and r["content"] is not None:
