@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators.decisions import decisions_to_actions, malformed_decisions
 from chatpulse.sources import tables
-from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, start_folder_sink
+from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
 def start_actions(records: DataFrame, actions_sink: str, rejects_sink: str, checkpoints: str, trigger: Trigger = AVAILABLE_NOW):
@@ -25,4 +25,4 @@ def decisions_to_actions_stream_job(spark: SparkSession, tables_dir: str) -> Dat
     run = new_run(spark, "decisions_to_actions_stream")
     records = tables.read_stream(spark, tables_dir, tables.DECISION_RECORDS)
     drain(*start_actions(records, run.sink("actions"), run.sink("rejects"), run.checkpoint()))
-    return spark.read.parquet(run.sink("actions"))
+    return read_sink(spark, run.sink("actions"), decisions_to_actions(records).schema)

@@ -16,7 +16,8 @@ from chatpulse.operators.windows import WATERMARK_DELAY
 from chatpulse.plans.decisions import chat_to_decisions
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
-from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, start_folder_sink
+from chatpulse.sources.schemas import DECISION
+from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
 def decision_stream(records: DataFrame, seed: int = 0, factory: ModelFactory | None = None, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -34,4 +35,4 @@ def chat_to_decisions_stream_job(spark: SparkSession, tables_dir: str, seed: int
     run = new_run(spark, "chat_to_decisions_stream")
     records = tables.read_stream(spark, tables_dir, tables.CHAT_RECORDS)
     drain(start_decisions_to_folder(records, run.sink(), run.checkpoint(), seed))
-    return spark.read.parquet(run.sink())
+    return read_sink(spark, run.sink(), DECISION)

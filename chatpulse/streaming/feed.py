@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatpulse.models import keyword_factory
 from chatpulse.operators.messages import not_echo
@@ -84,9 +85,27 @@ def start_ordered_feed(rows: DataFrame, sink: str, checkpoint: str, factory: Mod
     return start_batches(closed_minutes(rows), _batch_writer(sink, factory), checkpoint, trigger)
 
 
-def read_feed(spark: SparkSession, sink: str) -> DataFrame:
-    """The feed written so far, without the batch folder column."""
-    return spark.read.parquet(sink).drop("batch_id")
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("author", T.StringType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+SCORED_FEED_SCHEMA = T.StructType(
+    FEED_SCHEMA.fields
+    + [T.StructField("sentiment_label", T.StringType()), T.StructField("sentiment_score", T.DoubleType())]
+)
+
+
+def read_feed(spark: SparkSession, sink: str, scored: bool = False) -> DataFrame:
+    """The feed written so far (all batch folders), empty when no minute has closed."""
+    schema = SCORED_FEED_SCHEMA if scored else FEED_SCHEMA
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sink)
 
 
 def ordered_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,4 +123,4 @@ def scored_feed_stream_job(spark: SparkSession, tables_dir: str, factory: ModelF
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     rows = kept_stream(messages, tables.stream_listings(spark, tables_dir)).select(*FEED_COLUMNS)
     drain(start_ordered_feed(rows, run.sink(), run.checkpoint(), factory))
-    return read_feed(spark, run.sink())
+    return read_feed(spark, run.sink(), scored=True)

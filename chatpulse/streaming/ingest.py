@@ -17,7 +17,8 @@ from chatpulse.operators.messages import malformed_messages, prepare_messages, v
 from chatpulse.plans.feed import incoming_log_lines
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
-from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, start_folder_sink
+from chatpulse.sources.schemas import PREPARED_MESSAGE
+from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
 def kept_stream(messages: DataFrame, listings: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def ingest_chat_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     listings = tables.stream_listings(spark, tables_dir)
     drain(*start_ingest(messages, listings, run.sink("records"), run.sink("rejects"), run.checkpoint()))
-    return spark.read.parquet(run.sink("records"))
+    return read_sink(spark, run.sink("records"), PREPARED_MESSAGE)
 
 
 def start_incoming_log(messages: DataFrame, sink: str, checkpoint: str, clock: dt.datetime, trigger: Trigger = AVAILABLE_NOW):

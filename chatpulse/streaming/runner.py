@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chatpulse.session import work_dir
 
@@ -57,6 +58,11 @@ def start_batches(df: DataFrame, handler, checkpoint: str, trigger: Trigger = AV
     return trigger.apply(writer).start()
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows committed to a Parquet folder sink, read with the stream's schema (empty if none)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to finish; re-raise a query's failure."""
     for q in queries:
