@@ -12,11 +12,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``small`` for broadcast only after counting it.
 
-    The count runs on the small side alone. Above the limit the side is
+    The side is cached and counted once; the same cached rows are then
+    broadcast, so a directory or offset table is computed once per run even
+    when a stream joins it in every micro-batch. Above the limit the side is
     returned unchanged and Spark plans a shuffle join (with adaptive skew
     handling) instead.
     """
     if small.isStreaming:
         return small
-    n = small.count()
-    return F.broadcast(small) if n <= limit else small
+    kept = small.cache()
+    if kept.count() <= limit:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return small
