@@ -57,3 +57,14 @@ def test_directory_case_and_duplicates_do_not_matter(spark):
     from chatpulse.operators.directory import subscribed_messages
 
     assert sorted(r.id for r in subscribed_messages(messages, directory_channels(listings)).collect()) == ["1", "2"]
+
+
+def test_semi_join_without_broadcast_gives_the_same_rows(spark, sf01):
+    from chatpulse.operators.directory import directory_channels, subscribed_messages
+
+    messages = tables.chat_messages(spark, sf01)
+    channels = directory_channels(tables.stream_listings(spark, sf01))
+    shuffled = subscribed_messages(messages, channels, limit=0)
+    assert sorted(map(tuple, shuffled.select("id", "received_at").collect())) == sorted(
+        map(tuple, subscribed_messages(messages, channels).select("id", "received_at").collect())
+    )
