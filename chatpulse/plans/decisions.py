@@ -74,13 +74,15 @@ def replay_decisions_from_keys(records: DataFrame, seed: int = 0) -> DataFrame:
     return chat_to_decisions(timed, seed)
 
 
-def decisions_per_channel(records: DataFrame, seed: int = 0) -> DataFrame:
+def decisions_per_channel(records: DataFrame, seed: int = 0, watermark: str | None = None) -> DataFrame:
     """One decision per channel and minute, the channel recovered from the record key.
 
-    Records whose key has no channel form one null-channel group.
+    Records whose key has no channel form one null-channel group. A hot
+    channel costs nothing extra: the counts are combined per task before the
+    shuffle on (minute, channel).
     """
     labelled = label_records(records, seed).withColumn("channel", key_channel(decode_utf8("key")))
-    summary = dominant_sentiment(labelled, keys=("channel",), seeded=True)
+    summary = dominant_sentiment(labelled, keys=("channel",), watermark=watermark, seeded=True)
     identity = (F.coalesce(F.col("channel"), F.lit("")), F.col("window.start").cast("long"))
     decided = summary.withColumn("button", seeded_button(F.col("avg_sentiment"), seed, *identity))
     return flatten_window(decided).select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators.decisions import decisions_to_actions, malformed_decisions
 from chatpulse.sources import tables
+from chatpulse.sources.kafka import KafkaConnection, read_topic_stream
 from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
@@ -26,3 +27,17 @@ def decisions_to_actions_stream_job(spark: SparkSession, tables_dir: str) -> Dat
     records = tables.read_stream(spark, tables_dir, tables.DECISION_RECORDS)
     drain(*start_actions(records, run.sink("actions"), run.sink("rejects"), run.checkpoint()))
     return read_sink(spark, run.sink("actions"), decisions_to_actions(records).schema)
+
+
+def start_actions_from_topic(
+    spark: SparkSession,
+    conn: KafkaConnection,
+    topic: str,
+    actions_sink: str,
+    rejects_sink: str,
+    checkpoints: str,
+    trigger: Trigger = AVAILABLE_NOW,
+):
+    """The action job on the live decision topic, from the earliest retained offset."""
+    records = read_topic_stream(spark, conn, topic, "earliest")
+    return start_actions(records, actions_sink, rejects_sink, checkpoints, trigger)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators.sentiment import ModelFactory
 from chatpulse.operators.windows import WATERMARK_DELAY
-from chatpulse.plans.decisions import chat_to_decisions
+from chatpulse.plans.decisions import chat_to_decisions, decisions_per_channel
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 from chatpulse.sources.schemas import DECISION
@@ -36,3 +36,18 @@ def chat_to_decisions_stream_job(spark: SparkSession, tables_dir: str, seed: int
     records = tables.read_stream(spark, tables_dir, tables.CHAT_RECORDS)
     drain(start_decisions_to_folder(records, run.sink(), run.checkpoint(), seed))
     return read_sink(spark, run.sink(), DECISION)
+
+
+def channel_decision_stream(records: DataFrame, seed: int = 0, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Streaming per-channel decisions: one controller per channel and minute."""
+    return decisions_per_channel(records, seed, watermark=delay)
+
+
+def chat_to_decisions_per_channel_stream_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Per-channel decisions over the stored chat topic as a stream, run until idle."""
+    use_utc(spark)
+    run = new_run(spark, "chat_to_decisions_per_channel_stream")
+    records = tables.read_stream(spark, tables_dir, tables.CHAT_RECORDS)
+    out = channel_decision_stream(records, seed)
+    drain(start_folder_sink(out, run.sink(), run.checkpoint()))
+    return read_sink(spark, run.sink(), out.schema)

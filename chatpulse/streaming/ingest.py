@@ -17,6 +17,7 @@ from chatpulse.operators.messages import malformed_messages, prepare_messages, v
 from chatpulse.plans.feed import incoming_log_lines
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
+from chatpulse.sources.kafka import KafkaConnection, write_topic_stream
 from chatpulse.sources.schemas import PREPARED_MESSAGE
 from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
 
@@ -59,3 +60,16 @@ def incoming_log_stream_job(spark: SparkSession, tables_dir: str, clock: dt.date
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     drain(start_incoming_log(messages, run.sink(), run.checkpoint(), clock))
     return spark.read.text(run.sink()).select(F.col("value").alias("line"))
+
+
+def start_ingest_to_topic(messages: DataFrame, listings: DataFrame, conn: KafkaConnection, topic: str, rejects_sink: str, checkpoints: str):
+    """Publish keyed chat records to the chat topic; rejects go to a folder.
+
+    Spark's Kafka sink sets the record time itself, so readers take event
+    time from the ``<channel>-<millis>`` key (see ``records_event_time``).
+    """
+    records = prepare_messages(kept_stream(messages, listings))
+    return (
+        write_topic_stream(records, conn, topic, f"{checkpoints}/records"),
+        start_folder_sink(malformed_messages(messages), rejects_sink, f"{checkpoints}/rejects", trigger=Trigger(processing_time="10 seconds")),
+    )

@@ -125,3 +125,10 @@ def test_late_rows_and_restarts_follow_the_watermark(spark, scratch_dir):
         assert now - seen == expected_new[i], f"step {i + 1}"
         seen = now
     assert spark.read.parquet(sink).count() == 2
+
+
+def test_per_channel_stream_emits_the_closed_minutes_of_the_batch_job(spark, sf01):
+    limit = _closed_before(spark, sf01, tables.CHAT_RECORDS)
+    batch = decisions.chat_to_decisions_per_channel_job(spark, sf01).where(F.col("window_end") <= F.lit(limit))
+    stream = decisions_stream.chat_to_decisions_per_channel_stream_job(spark, sf01)
+    assert _rows(stream) == _rows(batch)
