@@ -58,6 +58,19 @@ def start_batches(df: DataFrame, handler, checkpoint: str, trigger: Trigger = AV
     return trigger.apply(writer).start()
 
 
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent micro-batches.
+
+    Spark counts after the map-side partial aggregation, so two late rows of
+    one minute and label may count once.
+    """
+    return sum(
+        op.get("numRowsDroppedByWatermark", 0)
+        for progress in query.recentProgress
+        for op in progress.get("stateOperators", [])
+    )
+
+
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows committed to a Parquet folder sink, read with the stream's schema (empty if none)."""
     return spark.read.schema(schema).parquet(path)

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.operators.windows import flatten_window, most_common_in_window
@@ -14,7 +13,7 @@ from chatpulse.streaming import decisions as decisions_stream
 from chatpulse.streaming import feed as feed_stream
 from chatpulse.streaming import ingest as ingest_stream
 from chatpulse.streaming import live
-from chatpulse.streaming.runner import drain, start_folder_sink
+from chatpulse.streaming.runner import drain, rows_dropped_by_watermark, start_folder_sink
 
 
 def _rows(df):
@@ -116,15 +115,19 @@ def test_late_rows_and_restarts_follow_the_watermark(spark, scratch_dir):
     expected_new = [set(), set(), {(31, "negative", 2)}, set(), {(32, "neutral", 2)}]
     schema = "timestamp timestamp, sentiment string"
     seen = set()
+    dropped = []
     for i, rows in enumerate(steps):
         _step_rows(spark, rows).coalesce(1).write.parquet(f"{source}/step={i}")
         stream = spark.readStream.schema(schema).parquet(source).drop("step")
         summary = flatten_window(most_common_in_window(stream, "sentiment", watermark="5 seconds"))
-        drain(start_folder_sink(summary, sink, cp))
+        query = start_folder_sink(summary, sink, cp)
+        drain(query)
+        dropped.append(rows_dropped_by_watermark(query))
         now = {(r.window_start.minute, r.avg_sentiment, r["count"]) for r in spark.read.parquet(sink).collect()}
         assert now - seen == expected_new[i], f"step {i + 1}"
         seen = now
     assert spark.read.parquet(sink).count() == 2
+    assert dropped[3] == 1
 
 
 def test_per_channel_stream_emits_the_closed_minutes_of_the_batch_job(spark, sf01):
