@@ -12,8 +12,11 @@ MISSING_TIMESTAMP = "missing timestamp"
 
 
 def not_echo() -> Column:
-    """True unless the message is flagged as the relay bot's own; a null flag keeps it."""
-    return ~F.coalesce(F.col("echo"), F.lit(False))
+    """True unless the message is flagged as the relay bot's own; a null flag keeps it.
+
+    Written as plain comparisons so the Parquet reader can push it down.
+    """
+    return F.col("echo").isNull() | (F.col("echo") == F.lit(False))
 
 
 def drop_echo(messages: DataFrame) -> DataFrame:
