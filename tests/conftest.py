@@ -44,3 +44,9 @@ def sf01():
 @pytest.fixture()
 def scratch_dir(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_dir(request):
+    """Each brute-force test runs on a regular and on an irregular copy of the tables."""
+    return os.path.join(data_root(), request.param)

@@ -41,14 +41,14 @@ def _brute(tables_dir):
     return actions, rejects
 
 
-def test_actions_and_rejects_match_python_json(spark, sf01):
-    want_actions, want_rejects = _brute(sf01)
+def test_actions_and_rejects_match_python_json(spark, any_dir):
+    want_actions, want_rejects = _brute(any_dir)
     got_actions = {
         (r.partition, r.offset): (r.window_key, r.avg_sentiment, r.button, r.key_press)
-        for r in plans.decisions_to_actions_job(spark, sf01).collect()
+        for r in plans.decisions_to_actions_job(spark, any_dir).collect()
     }
     got_rejects = {
-        (r.partition, r.offset): (r.key, r.value, r.reason) for r in plans.malformed_decisions_job(spark, sf01).collect()
+        (r.partition, r.offset): (r.key, r.value, r.reason) for r in plans.malformed_decisions_job(spark, any_dir).collect()
     }
     assert got_actions == want_actions
     assert got_rejects == want_rejects
@@ -84,9 +84,9 @@ def test_odd_payloads(spark):
     assert reasons == {4: "not an object", 5: "invalid json", 6: "null value"}
 
 
-def test_duplicate_audit_matches_brute_force(spark, sf01):
+def test_duplicate_audit_matches_brute_force(spark, any_dir):
     groups = defaultdict(list)
-    for r in _rows(sf01):
+    for r in _rows(any_dir):
         key = _dec(r["key"])
         if key is not None:
             groups[key].append((_dec(r["value"]), r["timestamp"]))
@@ -95,7 +95,7 @@ def test_duplicate_audit_matches_brute_force(spark, sf01):
         if len(items) >= 2:
             payloads = len({v for v, _ in items})
             want[key] = (len(items), payloads, payloads > 1)
-    got = {r.window_key: (r.copies, r.payloads, r.conflicting) for r in plans.duplicate_decisions_audit_job(spark, sf01).collect()}
+    got = {r.window_key: (r.copies, r.payloads, r.conflicting) for r in plans.duplicate_decisions_audit_job(spark, any_dir).collect()}
     assert got == want
 
 
@@ -107,13 +107,13 @@ def _within_rank_bounds(values, q, reported):
     return values[lo - 1] <= reported <= values[hi - 1]
 
 
-def test_delay_percentiles_within_rank_bounds(spark, sf01):
+def test_delay_percentiles_within_rank_bounds(spark, any_dir):
     import datetime as dt
     import re
 
     pattern = re.compile(r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})_(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})$")
     hours = defaultdict(list)
-    for r in _rows(sf01):
+    for r in _rows(any_dir):
         key = _dec(r["key"])
         m = pattern.match(key or "")
         if not m:
@@ -121,7 +121,7 @@ def test_delay_percentiles_within_rank_bounds(spark, sf01):
         end = dt.datetime.strptime(m.group(2), "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
         delay = (r["timestamp"] - end) // dt.timedelta(milliseconds=1)
         hours[end.replace(minute=0, second=0)].append(delay)
-    got = plans.decision_delay_percentiles_job(spark, sf01).collect()
+    got = plans.decision_delay_percentiles_job(spark, any_dir).collect()
     assert len(got) == len(hours)
     for row in got:
         values = hours[row.hour_start.replace(tzinfo=dt.timezone.utc)]

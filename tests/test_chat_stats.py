@@ -35,14 +35,14 @@ def test_late_arrival_with_many_partitions(spark, sf01):
     assert sum(r[3] for r in few.values()) > 0
 
 
-def test_approx_mode_within_error_bound(spark, sf01):
+def test_approx_mode_within_error_bound(spark, any_dir):
     windows = defaultdict(Counter)
-    for r in _messages(sf01):
+    for r in _messages(any_dir):
         if r["timestamp"] is None or r["content"] is None:
             continue
         start = r["timestamp"].replace(second=0, microsecond=0)
         windows[start][r["content"]] += 1
-    got = plans.approx_most_common_message_per_minute_job(spark, sf01).collect()
+    got = plans.approx_most_common_message_per_minute_job(spark, any_dir).collect()
     assert len(got) == len(windows)
     for row in got:
         counts = windows[row.window_start.replace(tzinfo=dt.timezone.utc)]
@@ -67,13 +67,13 @@ def test_approx_mode_with_tiny_summaries_still_bounded(spark, sf01):
         assert counts[row.avg_content] - n / 4 <= row["count"] <= counts[row.avg_content]
 
 
-def test_arrival_delay_percentiles_within_rank_bounds(spark, sf01):
+def test_arrival_delay_percentiles_within_rank_bounds(spark, any_dir):
     groups = defaultdict(list)
-    for r in _messages(sf01):
+    for r in _messages(any_dir):
         if r["channel"] is None or r["timestamp"] is None:
             continue
         groups[r["channel"]].append((r["received_at"] - r["timestamp"]) // dt.timedelta(milliseconds=1))
-    got = plans.arrival_delay_percentiles_job(spark, sf01).collect()
+    got = plans.arrival_delay_percentiles_job(spark, any_dir).collect()
     assert len(got) == len(groups)
     for row in got:
         values = sorted(groups[row.channel])

@@ -30,10 +30,10 @@ def test_random_sentiment_ignores_partitioning(spark, sf01):
         assert 0.28 < labels.count(label) / len(labels) < 0.39
 
 
-def test_order_by_event_time_is_total_and_matches_brute_force(spark, sf01):
-    rows = [r for r in _messages(sf01) if r["echo"] is not True and r["timestamp"] is not None]
+def test_order_by_event_time_is_total_and_matches_brute_force(spark, any_dir):
+    rows = [r for r in _messages(any_dir) if r["echo"] is not True and r["timestamp"] is not None]
     rows.sort(key=lambda r: (r["timestamp"], r["id"]))
-    got = plans.order_by_event_time_job(spark, sf01).orderBy("position").collect()
+    got = plans.order_by_event_time_job(spark, any_dir).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, len(rows) + 1))
     assert [(r.timestamp.replace(tzinfo=dt.timezone.utc), r.id) for r in got] == [(r["timestamp"], r["id"]) for r in rows]
 
@@ -53,8 +53,8 @@ def test_number_rows_grouped_with_hot_key(spark, parts):
         assert [k for _, k in items] == sorted(k for _, k in items)
 
 
-def test_scored_feed_positions_and_model(spark, sf01):
-    feed = plans.scored_feed_job(spark, sf01, keyword_factory).collect()
+def test_scored_feed_positions_and_model(spark, any_dir):
+    feed = plans.scored_feed_job(spark, any_dir, keyword_factory).collect()
     positions = sorted(r.position for r in feed)
     assert positions == list(range(1, len(feed) + 1))
     model = KeywordSentiment()
@@ -69,11 +69,11 @@ def test_scored_feed_positions_and_model(spark, sf01):
     assert keys == sorted(keys)
 
 
-def test_incoming_log_lines_match_python_format(spark, sf01):
+def test_incoming_log_lines_match_python_format(spark, any_dir):
     clock = dt.datetime(2026, 3, 9, 12, 0, 0, 123456, tzinfo=dt.timezone.utc)
     fmt = "%Y-%m-%d %H:%M:%S.%f"
     want = []
-    for r in _messages(sf01):
+    for r in _messages(any_dir):
         if r["echo"] is True:
             continue
         ts = "None" if r["timestamp"] is None else r["timestamp"].strftime(fmt)
@@ -81,7 +81,7 @@ def test_incoming_log_lines_match_python_format(spark, sf01):
             (r["id"], f"IN: CHAT_TIME_STAMP: {ts} CURRENT_TIME_STAMP: {clock.strftime(fmt)} "
              f"AUTHOR: {r['author']} CONTENT: {r['content']} ID: {r['id']}")
         )
-    got = [(r.id, r.line) for r in plans.incoming_log_lines_job(spark, sf01, clock).collect()]
+    got = [(r.id, r.line) for r in plans.incoming_log_lines_job(spark, any_dir, clock).collect()]
     assert sorted(got) == sorted(want)
 
 

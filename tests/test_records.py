@@ -17,9 +17,9 @@ def _dec(b):
     return None if b is None else bytes(b).decode("utf-8", "replace")
 
 
-def test_decode_matches_python_replacement(spark, sf01):
-    want = {(r["partition"], r["offset"]): (_dec(r["key"]), _dec(r["value"])) for r in _records(sf01)}
-    got = {(r.partition, r.offset): (r.key, r.value) for r in plans.decode_chat_records_job(spark, sf01).collect()}
+def test_decode_matches_python_replacement(spark, any_dir):
+    want = {(r["partition"], r["offset"]): (_dec(r["key"]), _dec(r["value"])) for r in _records(any_dir)}
+    got = {(r.partition, r.offset): (r.key, r.value) for r in plans.decode_chat_records_job(spark, any_dir).collect()}
     assert got == want
 
 
@@ -27,9 +27,9 @@ def test_event_time_matches_reference_sql(spark, sf01):
     assert_same_rows(plans.chat_records_event_time_job(spark, sf01), sf01, plans.CHAT_RECORDS_EVENT_TIME_SQL)
 
 
-def test_invalid_payloads_match_python(spark, sf01):
+def test_invalid_payloads_match_python(spark, any_dir):
     want = {}
-    for r in _records(sf01):
+    for r in _records(any_dir):
         v = r["value"]
         if v is None:
             continue
@@ -39,7 +39,7 @@ def test_invalid_payloads_match_python(spark, sf01):
             text = bytes(v).decode("utf-8", "replace")
             valid_fffd = bytes(v).decode("utf-8", "ignore").count("�")
             want[(r["partition"], r["offset"])] = (text, text.count("�") - valid_fffd)
-    got = {(r.partition, r.offset): (r.repaired, r.bad_sequences) for r in plans.invalid_payload_records_job(spark, sf01).collect()}
+    got = {(r.partition, r.offset): (r.repaired, r.bad_sequences) for r in plans.invalid_payload_records_job(spark, any_dir).collect()}
     assert want and got == want
 
 
@@ -47,13 +47,13 @@ def test_invalid_payloads_match_python(spark, sf01):
     "starts",
     [{}, {0: -2, 1: -1, 2: 5, 3: 10**12, 4: -5, 5: 0}, {0: 3}],
 )
-def test_from_offsets_matches_brute_force(spark, sf01, starts):
-    rows = _records(sf01)
+def test_from_offsets_matches_brute_force(spark, any_dir, starts):
+    rows = _records(any_dir)
     def keep(r):
         s = starts.get(r["partition"], -2)
         return s == -2 or (s != -1 and r["offset"] >= s)
     want = sorted((r["partition"], r["offset"]) for r in rows if keep(r))
-    got = sorted((r.partition, r.offset) for r in records_from_offsets(tables.chat_records(spark, sf01), starts).collect())
+    got = sorted((r.partition, r.offset) for r in records_from_offsets(tables.chat_records(spark, any_dir), starts).collect())
     assert got == want
 
 
