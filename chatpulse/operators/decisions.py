@@ -14,6 +14,7 @@ from chatpulse.functions.decisions import (
 )
 from chatpulse.functions.keys import window_key
 from chatpulse.functions.text import decode_utf8
+from chatpulse.session import accept_duplicate_json_keys
 
 NULL_VALUE = "null value"
 INVALID_JSON = "invalid json"
@@ -43,6 +44,7 @@ def encode_decisions(decisions: DataFrame) -> DataFrame:
 
 
 def _classified(records: DataFrame) -> DataFrame:
+    accept_duplicate_json_keys(records.sparkSession)
     value = decode_utf8("value")
     parsed = F.try_parse_json(value)
     kind = json_kind(parsed)

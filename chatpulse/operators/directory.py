@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.decisions import json_kind
 from chatpulse.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from chatpulse.session import accept_duplicate_json_keys
 
 NOT_JSON = "not json"
 NO_DATA_ARRAY = "no data array"
 
 
 def _parsed(listings: DataFrame) -> DataFrame:
+    accept_duplicate_json_keys(listings.sparkSession)
     body = F.try_parse_json(F.col("body"))
     data = F.try_variant_get(body, "$.data", "variant")
     usable = F.coalesce((json_kind(body) == "OBJECT") & (json_kind(data) == "ARRAY"), F.lit(False))

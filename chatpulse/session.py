@@ -20,6 +20,15 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def accept_duplicate_json_keys(spark: SparkSession) -> None:
+    """Parse JSON objects with repeated keys as standard readers do: the last value wins.
+
+    Spark otherwise treats such objects as unparsable. The flag is fixed when
+    an expression is analysed, so it is set before JSON columns are built.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 

@@ -67,6 +67,7 @@ def test_odd_payloads(spark):
         b'{"avg_sentiment":"neu',
         None,
         b'{"button":"a\xff"}',
+        b'{"button":"up","button":"B"}',
     ]
     df = spark.createDataFrame(
         [(b"k", v, "t", 0, i, None, 0) for i, v in enumerate(values)],
@@ -79,6 +80,7 @@ def test_odd_payloads(spark):
         2: (None, None, None),
         3: (None, None, None),
         7: (None, "a�", None),
+        8: (None, "B", "z"),
     }
     reasons = {r.offset: r.reason for r in malformed_decisions(df).collect()}
     assert reasons == {4: "not an object", 5: "invalid json", 6: "null value"}
