@@ -41,7 +41,7 @@ def arrival_delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataF
     return arrival_delay_percentiles(tables.chat_messages(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their own names) ---------------
+# Cross-check SQL (DuckDB, tables as views under their own names) ---------------
 
 
 def _mode_sql(column: str) -> str:

@@ -184,7 +184,7 @@ def chat_messages_to_actions_job(spark: SparkSession, tables_dir: str, seed: int
     )
 
 
-# Reference SQL (DuckDB, tables as views under their own names) ---------------
+# Cross-check SQL (DuckDB, tables as views under their own names) ---------------
 # Each statement restates one job's result independently of Spark; the tests
 # run both and compare the rows.
 

@@ -97,7 +97,7 @@ def scored_log_lines_job(spark: SparkSession, tables_dir: str, clock: dt.datetim
     return scored_log_lines(scored_feed_job(spark, tables_dir, factory), clock)
 
 
-# Reference SQL (DuckDB, tables as views under their own names) ---------------
+# Cross-check SQL (DuckDB, tables as views under their own names) ---------------
 
 RANDOM_SENTIMENT_SQL = """
 SELECT id, channel, timestamp, content,

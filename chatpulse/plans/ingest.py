@@ -63,7 +63,7 @@ def malformed_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_listings(tables.stream_listings(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their own names) ---------------
+# Cross-check SQL (DuckDB, tables as views under their own names) ---------------
 
 _ENTRIES_SQL = """
 entries AS (

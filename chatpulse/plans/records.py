@@ -35,7 +35,7 @@ def chat_records_from_offsets_job(
     return records_from_offsets(tables.chat_records(spark, tables_dir), starts or {}, EARLIEST)
 
 
-# Reference SQL (DuckDB). Keys of the chat topic are valid UTF-8, so decode() applies.
+# Cross-check SQL (DuckDB). Keys of the chat topic are valid UTF-8, so decode() applies.
 
 CHAT_RECORDS_EVENT_TIME_SQL = """
 WITH parsed AS (

@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_cross_check_sql(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01), sf01, sql)
 
 

@@ -13,7 +13,7 @@ def _messages(tables_dir):
     return pq.read_table(f"{tables_dir}/chat_messages.parquet").to_pylist()
 
 
-def test_random_sentiment_matches_reference_sql(spark, sf01):
+def test_random_sentiment_matches_cross_check_sql(spark, sf01):
     assert_same_rows(plans.random_sentiment_job(spark, sf01), sf01, plans.RANDOM_SENTIMENT_SQL)
 
 

@@ -23,7 +23,7 @@ def test_decode_matches_python_replacement(spark, any_dir):
     assert got == want
 
 
-def test_event_time_matches_reference_sql(spark, sf01):
+def test_event_time_matches_cross_check_sql(spark, sf01):
     assert_same_rows(plans.chat_records_event_time_job(spark, sf01), sf01, plans.CHAT_RECORDS_EVENT_TIME_SQL)
 
 

@@ -1,4 +1,4 @@
-"""The reference scenarios and one case per semantic rule, on small rows built here.
+"""Basic scenarios and one case per semantic rule, on small rows built here.
 
 All rows are made up for the tests.
 """
