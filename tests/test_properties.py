@@ -96,3 +96,18 @@ def test_numbering_is_a_permutation_in_key_order(spark, keys, parts):
     got = sorted((r.position, r.k) for r in number_rows(df, ["k"], num_partitions=parts).collect())
     assert [p for p, _ in got] == list(range(1, len(keys) + 1))
     assert [k for _, k in got] == sorted(keys)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 12), st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=60),
+    parts=st.integers(1, 7),
+)
+def test_exclusive_running_max_equals_brute_force(spark, rows, parts):
+    from chatpulse.operators.ordering import exclusive_running_max
+
+    df = spark.createDataFrame([(i, o, v) for i, (o, v) in enumerate(rows)], "i int, o int, v long")
+    got = {r.i: r.seen for r in exclusive_running_max(df, "o", "v", "seen", num_partitions=parts).collect()}
+    for i, (o, _) in enumerate(rows):
+        earlier = [v for (o2, v) in rows if o2 < o and v is not None]
+        assert got[i] == (max(earlier) if earlier else None)
