@@ -54,6 +54,6 @@ def json_string_field(variant: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def json_kind(variant: Column) -> Column:
-    """OBJECT, ARRAY, STRING, ... for a parsed JSON value."""
-    return F.regexp_extract(F.schema_of_variant(variant), r"^([A-Z]+)", 1)
+def is_json_object(variant: Column) -> Column:
+    """True when a parsed JSON value is an object (a cast, cheaper than describing its schema)."""
+    return F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.decisions import (
     button_to_key,
     encode_decision,
-    json_kind,
+    is_json_object,
     json_string_field,
     seeded_button,
 )
@@ -47,11 +47,10 @@ def _classified(records: DataFrame) -> DataFrame:
     accept_duplicate_json_keys(records.sparkSession)
     value = decode_utf8("value")
     parsed = F.try_parse_json(value)
-    kind = json_kind(parsed)
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(parsed.isNull(), F.lit(INVALID_JSON))
-        .when(kind != "OBJECT", F.lit(NOT_AN_OBJECT))
+        .when(~is_json_object(parsed), F.lit(NOT_AN_OBJECT))
     )
     return records.select(
         "partition",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.decisions import json_kind
 from chatpulse.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from chatpulse.session import accept_duplicate_json_keys
 
@@ -14,20 +13,24 @@ NO_DATA_ARRAY = "no data array"
 
 
 def _parsed(listings: DataFrame) -> DataFrame:
+    """Add ``_entries`` (the ``data`` array, when the body is an object holding one) and ``_problem``.
+
+    Only an object can have a ``data`` field, so one cast of that field to
+    an array both validates the body and yields the entries.
+    """
     accept_duplicate_json_keys(listings.sparkSession)
     body = F.try_parse_json(F.col("body"))
-    data = F.try_variant_get(body, "$.data", "variant")
-    usable = F.coalesce((json_kind(body) == "OBJECT") & (json_kind(data) == "ARRAY"), F.lit(False))
+    entries = F.try_variant_get(body, "$.data", "array<variant>")
     return listings.select(
         "*",
-        F.when(body.isNull(), F.lit(NOT_JSON)).when(~usable, F.lit(NO_DATA_ARRAY)).alias("_problem"),
-        F.when(usable, data).alias("_data"),
+        F.when(body.isNull(), F.lit(NOT_JSON)).when(entries.isNull(), F.lit(NO_DATA_ARRAY)).alias("_problem"),
+        entries.alias("_entries"),
     )
 
 
-def _text_field(element, name: str):
-    value = F.try_variant_get(element, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) != "VOID", F.try_variant_get(value, "$", "string"))
+def _text_field(entry, name: str):
+    """An entry's field as text; null when absent or JSON null."""
+    return F.try_variant_get(entry, f"$.{name}", "string")
 
 
 def channel_directory(listings: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def channel_directory(listings: DataFrame) -> DataFrame:
     entries = parsed.select(
         "response_id",
         "fetched_at",
-        F.posexplode(F.try_variant_get("_data", "$", "array<variant>")).alias("position", "_entry"),
+        F.posexplode("_entries").alias("position", "_entry"),
     )
     return entries.select(
         "response_id",
