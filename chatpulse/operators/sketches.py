@@ -64,16 +64,20 @@ def approx_most_common_in_window(
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Exact counts are buffered and pruned only when the buffer passes a
-        # row budget; pruning a merged buffer keeps the n / (k + 1) bound.
+        # threshold; pruning a merged buffer keeps the n / (k + 1) bound. The
+        # threshold doubles past what a pruning pass keeps, so summaries that
+        # cannot shrink (few values per window) are not re-pruned every batch.
         pending: list[pd.DataFrame] = []
         held = 0
+        threshold = budget
         for pdf in batches:
             batch = pdf.groupby(["_w", "_v"], sort=False, as_index=False).size().rename(columns={"size": "_n"})
             pending.append(batch)
             held += len(batch)
-            if held > budget:
+            if held > threshold:
                 summary = _reduce(pd.concat(pending, ignore_index=True), counters)
                 pending, held = [summary], len(summary)
+                threshold = max(budget, 2 * held)
         if pending:
             yield _reduce(pd.concat(pending, ignore_index=True), counters)
 
