@@ -68,28 +68,30 @@ def late_arrival_audit(messages: DataFrame, num_partitions: int | None = None) -
     then a distributed exclusive running max over ``received_at`` gives each
     its watermark; no step sees more than one range partition at once.
     """
+    minute_us = F.unix_micros(F.window("timestamp", MINUTE).start)
     rows = messages.where(F.col("timestamp").isNotNull()).select(
         F.unix_micros("received_at").alias("_recv"),
         F.unix_micros("timestamp").alias("_ts"),
-        F.window("timestamp", MINUTE).alias("window"),
+        minute_us.alias("_minute"),
         millis_between(F.col("received_at"), F.col("timestamp")).alias("_delay"),
     )
-    per_arrival = rows.groupBy("_recv", "window").agg(
+    per_arrival = rows.groupBy("_recv", "_minute").agg(
         F.count(F.lit(1)).alias("_n"), F.max("_ts").alias("_max_ts"), F.max("_delay").alias("_max_delay")
     )
+    # Only flat numeric columns enter the pandas scan, so Arrow hands it plain arrays.
     scanned = exclusive_running_max(per_arrival, "_recv", "_max_ts", "_seen", num_partitions)
-    window_end_us = F.unix_micros(F.col("window.end"))
-    late = F.col("_seen").isNotNull() & (window_end_us <= F.col("_seen") - F.lit(WATERMARK_DELAY_US))
+    minute_end_us = F.col("_minute") + F.lit(MINUTE_US)
+    late = F.col("_seen").isNotNull() & (minute_end_us <= F.col("_seen") - F.lit(WATERMARK_DELAY_US))
     return (
-        scanned.groupBy("window")
+        scanned.groupBy("_minute")
         .agg(
             F.sum("_n").alias("rows"),
             F.sum(F.when(late, F.col("_n")).otherwise(F.lit(0))).alias("late_rows"),
             F.max("_max_delay").alias("max_delay_ms"),
         )
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            F.timestamp_micros("_minute").alias("window_start"),
+            F.timestamp_micros(F.col("_minute") + F.lit(MINUTE_US)).alias("window_end"),
             F.col("rows").cast("long"),
             F.col("late_rows").cast("long"),
             F.col("max_delay_ms").cast("long"),

@@ -50,19 +50,17 @@ def stream_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` files as a stream with the declared schema.
+    """Read table ``name`` under ``folder`` as a stream with the declared schema.
 
-    The folder may hold other tables; only files named like the table are
-    picked up. New files dropped into the folder are read by later triggers.
+    The table may be one file ``<name>.parquet`` or a folder of that name
+    holding part files; the path is given as a glob so the file source
+    accepts either. In the folder layout, files added later are read by
+    later triggers.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 def read_stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

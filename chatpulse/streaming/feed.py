@@ -15,6 +15,7 @@ single task. Instead:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,7 +106,11 @@ SCORED_FEED_SCHEMA = T.StructType(
 def read_feed(spark: SparkSession, sink: str, scored: bool = False) -> DataFrame:
     """The feed written so far (all batch folders), empty when no minute has closed."""
     schema = SCORED_FEED_SCHEMA if scored else FEED_SCHEMA
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sink)
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sink)
+    except AnalysisException:
+        # No micro-batch has closed a minute yet, so the sink folder was never created.
+        return spark.createDataFrame([], schema)
 
 
 def ordered_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
