@@ -50,6 +50,7 @@ def _sorted_layout(df: DataFrame, keys: Sequence[str], num_partitions: int | Non
         .withColumn(_ROW, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_ROW), _LOCAL_BITS))
         .withColumn(_LOCAL, F.col(_ROW).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .drop(_TIE, _ROW)
     )
     return laid.checkpoint(eager=True)
 
@@ -79,7 +80,7 @@ def number_rows(
     )
     joined = laid.join(bounded_broadcast(offsets), [_PART, *group])
     numbered = joined.withColumn(out, F.col("_before") + F.col(_LOCAL) - F.col("_first") + 1)
-    return numbered.drop(_TIE, _ROW, _PART, _LOCAL, "_before", "_first")
+    return numbered.drop(_PART, _LOCAL, "_before", "_first")
 
 
 def exclusive_running_max(

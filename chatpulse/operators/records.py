@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.keys import key_channel, key_millis, millis_to_timestamp
-from chatpulse.functions.text import count_replacements, decode_utf8
+from chatpulse.functions.text import count_replacements, decode_utf8, is_valid_utf8
 
 EARLIEST = -2
 LATEST = -1
@@ -48,7 +48,7 @@ def invalid_payload_records(records: DataFrame) -> DataFrame:
     """Records whose value is not well-formed UTF-8, with the repaired text."""
     raw = F.col("value").cast("string")
     repaired = F.make_valid_utf8(raw)
-    return records.where(F.col("value").isNotNull() & ~F.is_valid_utf8(raw)).select(
+    return records.where(F.col("value").isNotNull() & ~is_valid_utf8("value")).select(
         "topic",
         "partition",
         "offset",

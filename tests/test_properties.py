@@ -111,3 +111,14 @@ def test_exclusive_running_max_equals_brute_force(spark, rows, parts):
     for i, (o, _) in enumerate(rows):
         earlier = [v for (o2, v) in rows if o2 < o and v is not None]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 179), st.sampled_from(LABELS)), max_size=40))
+def test_general_tie_audit_equals_the_single_aggregation_one(spark, rows):
+    from chatpulse.operators.windows import ties_of_known_values, tied_windows, window_value_counts
+
+    df = _frame(spark, rows)
+    general = sorted(map(tuple, tied_windows(window_value_counts(df, "v"), "v").collect()))
+    single = sorted(map(tuple, ties_of_known_values(df, "v", LABELS).collect()))
+    assert general == single
