@@ -52,13 +52,23 @@ def dominant_sentiment(
     return most_common_in_window(labelled, SENTIMENT, MINUTE, time_col, keys, watermark)
 
 
-def chat_to_decisions(records: DataFrame, seed: int = 0, factory: ModelFactory | None = None, watermark: str | None = None) -> DataFrame:
+def chat_to_decisions(
+    records: DataFrame,
+    seed: int = 0,
+    factory: ModelFactory | None = None,
+    watermark: str | None = None,
+    time_from_key: bool = False,
+) -> DataFrame:
     """Chat-topic records to decision records ``key, value``, one per non-empty minute.
 
     Without ``factory`` labels are seeded draws on the record identity; with
     one, the model labels the decoded text. ``watermark`` makes the job a
-    valid append-mode stream.
+    valid append-mode stream. ``time_from_key`` takes event time from
+    ``<channel>-<millis>`` keys where present (replayed history carries its
+    publish time as record time), else from the record.
     """
+    if time_from_key:
+        records = records.withColumn("timestamp", event_time_from_key(decode_utf8("key"), F.col("timestamp")))
     labelled = label_records(records, seed, factory)
     summary = dominant_sentiment(labelled, watermark=watermark, seeded=factory is None)
     return encode_decisions(decide(summary, seed))
@@ -70,8 +80,7 @@ def replay_decisions_from_keys(records: DataFrame, seed: int = 0) -> DataFrame:
     Replayed history carries its publish time as the record time; the key
     keeps the original event time, so windows are assigned from it.
     """
-    timed = records.withColumn("timestamp", event_time_from_key(decode_utf8("key"), F.col("timestamp")))
-    return chat_to_decisions(timed, seed)
+    return chat_to_decisions(records, seed, time_from_key=True)
 
 
 def decisions_per_channel(records: DataFrame, seed: int = 0, watermark: str | None = None) -> DataFrame:

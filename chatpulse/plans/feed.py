@@ -19,8 +19,10 @@ from chatpulse.sources import tables
 FEED_COLUMNS = ("id", "timestamp", "channel", "author", "content")
 
 
-def clock_column(clock: dt.datetime | None) -> Column:
-    """The processing clock: a fixed timestamp when given, else the job's start time."""
+def clock_column(clock: dt.datetime | Column | None) -> Column:
+    """The processing clock: a column, a fixed timestamp, or (by default) the job's start time."""
+    if isinstance(clock, Column):
+        return clock
     return F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
 
 
@@ -43,7 +45,7 @@ def scored_feed(messages: DataFrame, listings: DataFrame, factory: ModelFactory)
     )
 
 
-def incoming_log_lines(messages: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
+def incoming_log_lines(messages: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
     """One ``IN:`` line per non-echo message; works on streams too."""
     return drop_echo(messages).select(
         "id",
@@ -51,7 +53,7 @@ def incoming_log_lines(messages: DataFrame, clock: dt.datetime | None = None) ->
     )
 
 
-def scored_log_lines(feed: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
+def scored_log_lines(feed: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
     """One ``OUT:`` line per scored-feed row, in feed order."""
     result = render_result(F.col("sentiment_label"), F.col("sentiment_score"))
     return feed.select(

@@ -20,9 +20,19 @@ from chatpulse.sources.schemas import DECISION
 from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
-def decision_stream(records: DataFrame, seed: int = 0, factory: ModelFactory | None = None, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Streaming ``key, value`` decisions from streaming chat-topic records."""
-    return chat_to_decisions(records, seed, factory, watermark=delay)
+def decision_stream(
+    records: DataFrame,
+    seed: int = 0,
+    factory: ModelFactory | None = None,
+    delay: str = WATERMARK_DELAY,
+    time_from_key: bool = False,
+) -> DataFrame:
+    """Streaming ``key, value`` decisions from streaming chat-topic records.
+
+    With ``time_from_key`` the watermark and windows follow the event time
+    in the record keys instead of the record time.
+    """
+    return chat_to_decisions(records, seed, factory, watermark=delay, time_from_key=time_from_key)
 
 
 def start_decisions_to_folder(records: DataFrame, sink: str, checkpoint: str, seed: int = 0, trigger: Trigger = AVAILABLE_NOW, factory: ModelFactory | None = None):

@@ -135,3 +135,21 @@ def test_per_channel_stream_emits_the_closed_minutes_of_the_batch_job(spark, sf0
     batch = decisions.chat_to_decisions_per_channel_job(spark, sf01).where(F.col("window_end") <= F.lit(limit))
     stream = decisions_stream.chat_to_decisions_per_channel_stream_job(spark, sf01)
     assert _rows(stream) == _rows(batch)
+
+
+def test_decision_stream_with_key_time_matches_the_replay_job(spark, sf01):
+    stream = tables.read_stream(spark, sf01, tables.CHAT_RECORDS)
+    keyed = decisions_stream.decision_stream(stream, time_from_key=True)
+    from chatpulse.session import work_dir
+
+    root = work_dir(spark, "key-time-test")
+    drain(start_folder_sink(keyed, f"{root}/out", f"{root}/cp"))
+    got = _rows(spark.read.parquet(f"{root}/out"))
+    records = tables.chat_records(spark, sf01)
+    from chatpulse.functions.keys import event_time_from_key
+    from chatpulse.functions.text import decode_utf8
+
+    latest = records.select(event_time_from_key(decode_utf8("key"), F.col("timestamp")).alias("t")).agg(F.max("t")).first()[0]
+    limit = latest - dt.timedelta(seconds=5)
+    want = Counter(tuple(r) for r in decisions.replay_decisions_from_keys_job(spark, sf01).collect() if _end_of_key(r.key) <= limit)
+    assert got == want
