@@ -57,3 +57,19 @@ def json_string_field(variant: Column, field: str) -> Column:
 def is_json_object(variant: Column) -> Column:
     """True when a parsed JSON value is an object (a cast, cheaper than describing its schema)."""
     return F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
+
+
+def decode_decision(payload: Column) -> Column:
+    """``struct<avg_sentiment, button>`` from a decision payload's text.
+
+    Fields are taken only when they hold JSON strings; the struct is null
+    when the text is not a JSON object.
+    """
+    parsed = F.try_parse_json(payload)
+    return F.when(
+        is_json_object(parsed),
+        F.struct(
+            json_string_field(parsed, "avg_sentiment").alias("avg_sentiment"),
+            json_string_field(parsed, "button").alias("button"),
+        ),
+    )

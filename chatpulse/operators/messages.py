@@ -50,6 +50,11 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return drop_echo(messages).where(keyable())
 
 
+def split_malformed(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejects)``: keyable non-echo messages, and the others with a reason."""
+    return valid_messages(messages), malformed_messages(messages)
+
+
 def prepare_messages(messages: DataFrame) -> DataFrame:
     """Shape messages as chat-topic records: key, value (text), epoch-ms time, channel."""
     millis = epoch_millis("timestamp")

@@ -15,15 +15,16 @@ from chatpulse.operators.directory import (
     malformed_listings,
     subscribed_messages,
 )
-from chatpulse.operators.messages import drop_echo, malformed_messages, prepare_messages, valid_messages
+from chatpulse.operators.messages import drop_echo, malformed_messages, prepare_messages, split_malformed
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 
 
 def ingest_chat(messages: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(records, rejects)``: keyed chat-topic records and messages that cannot be keyed."""
-    kept = subscribed_messages(valid_messages(messages), directory_channels(listings))
-    return prepare_messages(kept), malformed_messages(messages)
+    valid, rejects = split_malformed(messages)
+    kept = subscribed_messages(valid, directory_channels(listings))
+    return prepare_messages(kept), rejects
 
 
 def write_ingest(records: DataFrame, rejects: DataFrame, out_dir: str) -> None:

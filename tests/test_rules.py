@@ -141,3 +141,16 @@ def test_credentials_are_escaped_and_hidden():
     assert 'password="p\\"a\\\\ss";' in jaas
     assert secret not in repr(conn)
     assert json.loads(source_options(conn, "chat", {0: -1, 1: 5})["startingOffsets"]) == {"chat": {"0": -1, "1": 5}}
+
+
+def test_decode_decision_reads_string_fields_only(spark):
+    from chatpulse.functions.decisions import decode_decision
+
+    # Made-up payloads, including a cut-off one.
+    df = spark.createDataFrame(
+        [('{"button":"A","avg_sentiment":"positive"}',), ('{"button":1}',), ("[1]",), ('{"avg',), (None,)], "v string"
+    )
+    got = [r.d for r in df.select(decode_decision(F.col("v")).alias("d")).collect()]
+    assert [None if d is None else (d.avg_sentiment, d.button) for d in got] == [
+        ("positive", "A"), (None, None), None, None, None
+    ]
