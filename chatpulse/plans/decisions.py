@@ -99,9 +99,13 @@ def decisions_per_channel(records: DataFrame, seed: int = 0, watermark: str | No
     )
 
 
-def sentiment_counts(records: DataFrame, seed: int = 0) -> DataFrame:
-    """Records per minute and label: ``window_start, window_end, sentiment, count``."""
-    counts = window_value_counts(label_records(records, seed), SENTIMENT)
+def sentiment_counts(records: DataFrame, seed: int = 0, factory: ModelFactory | None = None) -> DataFrame:
+    """Records per minute and label: ``window_start, window_end, sentiment, count``.
+
+    With ``factory`` the labels are the model's for the decoded text (null
+    text gives a null label), so the mix can be compared with the seeded draws.
+    """
+    counts = window_value_counts(label_records(records, seed, factory), SENTIMENT)
     return flatten_window(counts.select("window", F.col("__value").alias(SENTIMENT), F.col("__count").alias("count")))
 
 
@@ -179,6 +183,11 @@ def sentiment_counts_per_minute_job(spark: SparkSession, tables_dir: str, seed:
     return sentiment_counts(tables.chat_records(spark, tables_dir), seed)
 
 
+def model_sentiment_counts_per_minute_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
+    use_utc(spark)
+    return sentiment_counts(tables.chat_records(spark, tables_dir), factory=factory)
+
+
 def chat_messages_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     use_utc(spark)
     return chat_messages_to_decisions(

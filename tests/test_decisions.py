@@ -17,3 +17,25 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_cross_check_sql(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01), sf01, sql)
+
+
+def test_model_label_mix_matches_the_model_per_record(spark, sf01):
+    import datetime as dt
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from chatpulse.models import KeywordSentiment
+
+    model = KeywordSentiment()
+    want = Counter()
+    for r in pq.read_table(f"{sf01}/chat_records.parquet").to_pylist():
+        if r["timestamp"] is None:
+            continue
+        text = None if r["value"] is None else bytes(r["value"]).decode("utf-8", "replace")
+        label = None if text is None else model(text)[0]["label"]
+        want[(r["timestamp"].replace(second=0, microsecond=0), label)] += 1
+    got = Counter()
+    for row in plans.model_sentiment_counts_per_minute_job(spark, sf01).collect():
+        got[(row.window_start.replace(tzinfo=dt.timezone.utc), row.sentiment)] += row["count"]
+    assert got == want
