@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -83,8 +82,3 @@ def _start_condition(off: int):
     if off == LATEST:
         return F.lit(False)
     return F.col("offset") >= F.lit(int(off))
-
-
-def kafka_starting_offsets(topic: str, starts: Mapping[int, int]) -> str:
-    """The ``startingOffsets`` JSON for Spark's Kafka source."""
-    return json.dumps({topic: {str(int(p)): int(o) for p, o in starts.items()}})

@@ -154,3 +154,12 @@ def test_decode_decision_reads_string_fields_only(spark):
     assert [None if d is None else (d.avg_sentiment, d.button) for d in got] == [
         ("positive", "A"), (None, None), None, None, None
     ]
+
+
+def test_kafka_rows_keep_only_key_and_value_as_text(spark):
+    from chatpulse.sources.kafka import as_kafka_rows, starting_offsets
+
+    df = spark.createDataFrame([("c-1", "hi", 1, "c")], "key string, value string, timestamp long, channel string")
+    assert as_kafka_rows(df).columns == ["key", "value"]
+    assert starting_offsets("chat") == "latest"
+    assert json.loads(starting_offsets("chat", {2: -2})) == {"chat": {"2": -2}}
