@@ -153,3 +153,21 @@ def test_decision_stream_with_key_time_matches_the_replay_job(spark, sf01):
     limit = latest - dt.timedelta(seconds=5)
     want = Counter(tuple(r) for r in decisions.replay_decisions_from_keys_job(spark, sf01).collect() if _end_of_key(r.key) <= limit)
     assert got == want
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf01, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    tables.chat_records(spark, sf01).repartition(3).write.parquet(os.path.join(folder, "chat_records.parquet"))
+    from chatpulse.session import work_dir
+
+    root = work_dir(spark, "folder-table-test")
+    stream = tables.read_stream(spark, folder, tables.CHAT_RECORDS)
+    drain(decisions_stream.start_decisions_to_folder(stream, f"{root}/out", f"{root}/cp"))
+    from_folder = _rows(spark.read.parquet(f"{root}/out"))
+    assert from_folder == _rows(decisions_stream.chat_to_decisions_stream_job(spark, sf01))
+
+
+def test_feed_sink_reads_empty_before_any_minute_closes(spark, scratch_dir):
+    got = feed_stream.read_feed(spark, os.path.join(scratch_dir, "never-written"))
+    assert got.count() == 0
+    assert got.columns[:2] == ["window_start", "position"]
