@@ -22,6 +22,7 @@ JOB_MODULES = (decisions, ingest, records, actions, chat_stats, feed)
 
 
 def batch_jobs() -> dict:
+    """Every batch job by name (its function name without ``_job``)."""
     jobs = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -31,6 +32,7 @@ def batch_jobs() -> dict:
 
 
 def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int | None = None) -> None:
+    """Run one batch job and write its output (and rejects, where it has them) under ``out_dir``."""
     fn = batch_jobs()[job]
     kwargs = {"seed": seed} if seed is not None and "seed" in inspect.signature(fn).parameters else {}
     df = fn(spark, tables_dir, **kwargs)
@@ -46,6 +48,7 @@ def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry: ``list`` or ``run``."""
     parser = argparse.ArgumentParser(prog="chatpulse")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -53,6 +53,7 @@ def millis_to_timestamp(millis: Column | str) -> Column:
 
 
 def format_key_time(ts: Column | str) -> Column:
+    """A timestamp as ``YYYY-MM-DD HH:MM:SS`` in the session zone (UTC)."""
     return F.date_format(_c(ts), KEY_TIME_FORMAT)
 
 
@@ -69,6 +70,7 @@ def window_key_end(key_text: Column | str) -> Column:
 
 
 def window_key_start(key_text: Column | str) -> Column:
+    """The start bound of a well-formed window key as a timestamp, else null."""
     k = _c(key_text)
     start = F.when(k.rlike(WINDOW_KEY_PATTERN), F.regexp_extract(k, WINDOW_KEY_PATTERN, 1))
     return F.try_to_timestamp(start, F.lit(KEY_TIME_FORMAT))

@@ -57,6 +57,7 @@ class KeywordSentiment:
 
 
 def keyword_factory() -> Callable[[str], list[dict]]:
+    """Factory for :class:`KeywordSentiment`, built on each worker."""
     return KeywordSentiment()
 
 

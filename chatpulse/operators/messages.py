@@ -33,6 +33,7 @@ def reject_reason() -> Column:
 
 
 def keyable() -> Column:
+    """True when a message has both a channel and an event time."""
     return F.col("channel").isNotNull() & F.col("timestamp").isNotNull()
 
 

@@ -16,17 +16,21 @@ def actions_and_rejects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def decisions_to_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key press for each readable decision record."""
     return decisions_to_actions(tables.decision_records(spark, tables_dir))
 
 
 def malformed_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision records whose payload is missing or not a JSON object."""
     return malformed_decisions(tables.decision_records(spark, tables_dir))
 
 
 def duplicate_decisions_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window keys published more than once and whether the copies disagree."""
     return duplicate_decisions_audit(tables.decision_records(spark, tables_dir))
 
 
 def decision_delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly approximate percentiles of publish time minus window end."""
     use_utc(spark)
     return decision_delay_percentiles(tables.decision_records(spark, tables_dir))

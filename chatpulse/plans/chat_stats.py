@@ -17,26 +17,32 @@ def most_common_per_minute(messages: DataFrame, column: str, watermark: str | No
 
 
 def most_common_message_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most repeated whole message per minute."""
     return most_common_per_minute(tables.chat_messages(spark, tables_dir), "content")
 
 
 def most_active_author_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author with most messages per minute."""
     return most_common_per_minute(tables.chat_messages(spark, tables_dir), "author")
 
 
 def channel_counts_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per channel and minute."""
     return count_per_window(tables.chat_messages(spark, tables_dir), "channel")
 
 
 def approx_most_common_message_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most repeated message per minute from bounded summaries."""
     return approx_most_common_in_window(tables.chat_messages(spark, tables_dir), "content")
 
 
 def late_arrival_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per minute that a 5-second-watermark stream would drop, by arrival order."""
     return late_arrival_audit(tables.chat_messages(spark, tables_dir))
 
 
 def arrival_delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-channel receive delay: share over 5 s and approximate percentiles."""
     use_utc(spark)
     return arrival_delay_percentiles(tables.chat_messages(spark, tables_dir))
 

@@ -148,47 +148,56 @@ def chat_messages_to_actions(messages: DataFrame, listings: DataFrame, seed: int
 
 
 def chat_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Seeded label per chat-topic record, dominant label per minute, one encoded decision (key, JSON value) per non-empty minute."""
     use_utc(spark)
     return chat_to_decisions(tables.chat_records(spark, tables_dir), seed)
 
 
 def chat_to_decisions_with_model_job(spark: SparkSession, tables_dir: str, seed: int = 0, factory: ModelFactory = keyword_factory) -> DataFrame:
+    """The same with a user model labelling the decoded text."""
     use_utc(spark)
     return chat_to_decisions(tables.chat_records(spark, tables_dir), seed, factory)
 
 
 def chat_to_decisions_per_channel_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """One decision per channel (from the record key) and minute."""
     use_utc(spark)
     return decisions_per_channel(tables.chat_records(spark, tables_dir), seed)
 
 
 def replay_decisions_from_keys_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Decisions with event time taken from ``<channel>-<millis>`` keys, for replayed history."""
     use_utc(spark)
     return replay_decisions_from_keys(tables.chat_records(spark, tables_dir), seed)
 
 
 def dominant_sentiment_per_minute_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Winning label and its count per minute."""
     use_utc(spark)
     labelled = label_records(tables.chat_records(spark, tables_dir), seed)
     return flatten_window(dominant_sentiment(labelled, seeded=True))
 
 
 def tied_windows_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Minutes where labels tie for the top count, with the label the tie rule picks."""
     use_utc(spark)
     return tied_sentiment_windows(tables.chat_records(spark, tables_dir), seed)
 
 
 def sentiment_counts_per_minute_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Records per minute and label."""
     use_utc(spark)
     return sentiment_counts(tables.chat_records(spark, tables_dir), seed)
 
 
 def model_sentiment_counts_per_minute_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
+    """Records per minute and label when a user model labels the text."""
     use_utc(spark)
     return sentiment_counts(tables.chat_records(spark, tables_dir), factory=factory)
 
 
 def chat_messages_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Raw chat through the ingest rules to encoded decisions, labels seeded by message id."""
     use_utc(spark)
     return chat_messages_to_decisions(
         tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir), seed
@@ -196,6 +205,7 @@ def chat_messages_to_decisions_job(spark: SparkSession, tables_dir: str, seed: i
 
 
 def chat_messages_to_actions_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """The same as plain columns plus the key each decision presses."""
     use_utc(spark)
     return chat_messages_to_actions(
         tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir), seed

@@ -68,33 +68,40 @@ def write_lines(lines: DataFrame, out_dir: str) -> None:
 
 
 def random_sentiment_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Seeded label per message."""
     rows = tables.chat_messages(spark, tables_dir).select("id", "channel", "timestamp", "content")
     return random_sentiment(rows, seed)
 
 
 def add_sentiment_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
+    """Model label per message."""
     return add_sentiment(tables.chat_messages(spark, tables_dir).select("id", "content"), factory)
 
 
 def add_scored_sentiment_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
+    """Model label and score per message, all fields kept."""
     return add_scored_sentiment(tables.chat_messages(spark, tables_dir), factory)
 
 
 def order_by_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-echo messages numbered by (time, id)."""
     return order_by_event_time(tables.chat_messages(spark, tables_dir))
 
 
 def scored_feed_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
+    """Listed-channel messages in time order with the model's result."""
     use_utc(spark)
     return scored_feed(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir), factory)
 
 
 def incoming_log_lines_job(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None) -> DataFrame:
+    """One ``IN:`` log line per non-echo message."""
     use_utc(spark)
     return incoming_log_lines(tables.chat_messages(spark, tables_dir), clock)
 
 
 def scored_log_lines_job(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None, factory: ModelFactory = keyword_factory) -> DataFrame:
+    """One ``OUT:`` log line per scored-feed message."""
     use_utc(spark)
     return scored_log_lines(scored_feed_job(spark, tables_dir, factory), clock)
 

@@ -34,33 +34,40 @@ def write_ingest(records: DataFrame, rejects: DataFrame, out_dir: str) -> None:
 
 
 def ingest_chat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed chat-topic records from raw chat (echoes dropped, unlisted channels skipped)."""
     use_utc(spark)
     records, _ = ingest_chat(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir))
     return records
 
 
 def malformed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-echo messages without channel or time, with the reason."""
     return malformed_messages(tables.chat_messages(spark, tables_dir))
 
 
 def drop_echo_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw chat without the relay bot's own messages."""
     return drop_echo(tables.chat_messages(spark, tables_dir))
 
 
 def subscribed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw chat restricted to listed channels (semi join)."""
     listings = tables.stream_listings(spark, tables_dir)
     return subscribed_messages(tables.chat_messages(spark, tables_dir), directory_channels(listings))
 
 
 def channel_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entry of each parsable directory response."""
     return channel_directory(tables.stream_listings(spark, tables_dir)).drop("fetched_at")
 
 
 def directory_channels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lower-cased channel names with entry counts and first fetch time."""
     return directory_channels(tables.stream_listings(spark, tables_dir))
 
 
 def malformed_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory responses with no channel list, with the reason."""
     return malformed_listings(tables.stream_listings(spark, tables_dir))
 
 

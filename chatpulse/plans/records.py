@@ -17,14 +17,17 @@ from chatpulse.sources import tables
 
 
 def decode_chat_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chat-topic records with key and value decoded and repaired."""
     return decode_records(tables.chat_records(spark, tables_dir))
 
 
 def chat_records_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel and event time recovered from record keys."""
     return records_event_time(tables.chat_records(spark, tables_dir))
 
 
 def invalid_payload_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose value is not valid UTF-8, with the repaired text."""
     return invalid_payload_records(tables.chat_records(spark, tables_dir))
 
 

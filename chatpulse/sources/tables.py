@@ -25,6 +25,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -34,18 +35,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def chat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw chat messages."""
     return read_table(spark, tables_dir, CHAT_MESSAGES)
 
 
 def chat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the chat topic."""
     return read_table(spark, tables_dir, CHAT_RECORDS)
 
 
 def decision_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the decision topic."""
     return read_table(spark, tables_dir, DECISION_RECORDS)
 
 
 def stream_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live-channel directory responses."""
     return read_table(spark, tables_dir, STREAM_LISTINGS)
 
 

@@ -15,6 +15,7 @@ from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, r
 
 
 def start_actions(records: DataFrame, actions_sink: str, rejects_sink: str, checkpoints: str, trigger: Trigger = AVAILABLE_NOW):
+    """Two queries over decision records: actions and rejects, each with its own checkpoint."""
     return (
         start_folder_sink(decisions_to_actions(records), actions_sink, f"{checkpoints}/actions", trigger=trigger),
         start_folder_sink(malformed_decisions(records), rejects_sink, f"{checkpoints}/rejects", trigger=trigger),

@@ -12,10 +12,12 @@ from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, r
 
 
 def start_most_common_message(messages: DataFrame, sink: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW, delay: str = WATERMARK_DELAY):
+    """Append each closed minute's most repeated message to a folder sink."""
     return start_folder_sink(most_common_per_minute(messages, "content", watermark=delay), sink, checkpoint, trigger=trigger)
 
 
 def most_common_message_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most repeated message per minute as a stream."""
     use_utc(spark)
     run = new_run(spark, "most_common_message_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)

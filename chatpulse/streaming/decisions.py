@@ -36,6 +36,7 @@ def decision_stream(
 
 
 def start_decisions_to_folder(records: DataFrame, sink: str, checkpoint: str, seed: int = 0, trigger: Trigger = AVAILABLE_NOW, factory: ModelFactory | None = None):
+    """Append decisions from streaming records to a folder sink, checkpointed at ``checkpoint``."""
     return start_folder_sink(decision_stream(records, seed, factory), sink, checkpoint, trigger=trigger)
 
 

@@ -114,6 +114,7 @@ def read_feed(spark: SparkSession, sink: str, scored: bool = False) -> DataFrame
 
 
 def ordered_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each closed minute's messages with their position in it."""
     use_utc(spark)
     run = new_run(spark, "ordered_feed_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
@@ -123,6 +124,7 @@ def ordered_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_feed_stream_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
+    """The same for listed channels, with the model's result."""
     use_utc(spark)
     run = new_run(spark, "scored_feed_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)

@@ -28,6 +28,7 @@ def live_decisions(messages: DataFrame, listings: DataFrame, seed: int = 0, dela
 
 
 def start_live(messages: DataFrame, listings: DataFrame, decisions_sink: str, rejects_sink: str, checkpoints: str, seed: int = 0, trigger: Trigger = AVAILABLE_NOW):
+    """Two queries over raw chat: decisions and rejects, each with its own checkpoint."""
     return (
         start_folder_sink(live_decisions(messages, listings, seed), decisions_sink, f"{checkpoints}/decisions", trigger=trigger),
         start_folder_sink(malformed_messages(messages), rejects_sink, f"{checkpoints}/rejects", trigger=trigger),

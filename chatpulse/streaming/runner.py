@@ -98,4 +98,5 @@ class RunFolders:
 
 
 def new_run(spark: SparkSession, name: str) -> RunFolders:
+    """Folders for a new run of ``name`` under the shared work root."""
     return RunFolders(work_dir(spark, name))
