@@ -15,6 +15,8 @@ single task. Instead:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from chatpulse.operators.messages import not_echo
 from chatpulse.operators.ordering import number_rows
 from chatpulse.operators.sentiment import ModelFactory, add_scored_sentiment
 from chatpulse.operators.windows import MINUTE, WATERMARK_DELAY
-from chatpulse.plans.feed import FEED_COLUMNS
+from chatpulse.plans.feed import FEED_COLUMNS, clock_column, scored_log_lines
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 from chatpulse.streaming.ingest import kept_stream
@@ -64,7 +66,7 @@ def number_closed_minutes(batch: DataFrame) -> DataFrame:
     return number_rows(rows, ["timestamp", "id"], group=["window_start"])
 
 
-def _batch_writer(sink: str, factory: ModelFactory | None):
+def _batch_writer(sink: str, factory: ModelFactory | None, clock=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         numbered = number_closed_minutes(batch)
         columns = ["window_start", "position", *FEED_COLUMNS]
@@ -76,6 +78,10 @@ def _batch_writer(sink: str, factory: ModelFactory | None):
             )
         else:
             numbered = numbered.select(*columns)
+        if clock is not None:
+            lines = scored_log_lines(numbered, clock).orderBy("position")
+            lines.select("line").write.mode("overwrite").text(f"{sink}/batch_id={batch_id}")
+            return
         numbered.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return handle
@@ -103,6 +109,11 @@ SCORED_FEED_SCHEMA = T.StructType(
 )
 
 
+def start_scored_log(rows: DataFrame, sink: str, checkpoint: str, factory: ModelFactory, clock, trigger: Trigger = AVAILABLE_NOW):
+    """Write each closed minute's ``OUT:`` lines, in feed order, as text under ``sink``."""
+    return start_batches(closed_minutes(rows), _batch_writer(sink, factory, clock_column(clock)), checkpoint, trigger)
+
+
 def read_feed(spark: SparkSession, sink: str, scored: bool = False) -> DataFrame:
     """The feed written so far (all batch folders), empty when no minute has closed."""
     schema = SCORED_FEED_SCHEMA if scored else FEED_SCHEMA
@@ -123,6 +134,20 @@ def ordered_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, run.sink())
 
 
+def scored_log_stream_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory, clock: dt.datetime | None = None) -> DataFrame:
+    """``OUT:`` lines of each closed minute's scored listed-channel messages, as a text stream; the clock is fixed per run."""
+    use_utc(spark)
+    clock = clock or dt.datetime.now(dt.timezone.utc)
+    run = new_run(spark, "scored_log_stream")
+    messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
+    rows = kept_stream(messages, tables.stream_listings(spark, tables_dir)).select(*FEED_COLUMNS)
+    drain(start_scored_log(rows, run.sink(), run.checkpoint(), factory, clock))
+    try:
+        return spark.read.option("recursiveFileLookup", "true").text(run.sink()).select(F.col("value").alias("line"))
+    except AnalysisException:
+        return spark.createDataFrame([], "line string")
+
+
 def scored_feed_stream_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
     """The same for listed channels, with the model's result."""
     use_utc(spark)

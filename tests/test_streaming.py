@@ -171,3 +171,14 @@ def test_feed_sink_reads_empty_before_any_minute_closes(spark, scratch_dir):
     got = feed_stream.read_feed(spark, os.path.join(scratch_dir, "never-written"))
     assert got.count() == 0
     assert got.columns[:2] == ["window_start", "position"]
+
+
+def test_scored_log_stream_writes_the_closed_minutes_lines(spark, sf01):
+    clock = dt.datetime(2026, 3, 9, 12, 0, tzinfo=dt.timezone.utc)
+    kept = decisions.kept_messages(tables.chat_messages(spark, sf01), tables.stream_listings(spark, sf01))
+    limit = kept.agg(F.max("timestamp")).first()[0] - dt.timedelta(seconds=5)
+    feed_rows = feed.scored_feed_job(spark, sf01)
+    closed = feed_rows.where(F.date_trunc("minute", "timestamp") + F.expr("INTERVAL 1 MINUTE") <= F.lit(limit))
+    want = _rows(feed.scored_log_lines(closed, clock).select("line"))
+    got = _rows(feed_stream.scored_log_stream_job(spark, sf01, clock=clock))
+    assert got == want
