@@ -119,7 +119,8 @@ def model_label(factory: ModelFactory, text: Column, batched: bool = False) -> C
         for texts in batches:
             yield _distinct_results(model, texts, batched).map(_label_of)
 
-    return label(text)
+    # Repairing in the JVM keeps invalid bytes out of the Python workers; valid text is unchanged.
+    return label(F.make_valid_utf8(text))
 
 
 def model_result(factory: ModelFactory, text: Column, batched: bool = False) -> Column:
@@ -133,7 +134,7 @@ def model_result(factory: ModelFactory, text: Column, batched: bool = False) ->
             frame = pd.DataFrame({"label": found.map(_label_of), "score": found.map(_score_of)})
             yield frame
 
-    scored = result(text)
+    scored = result(F.make_valid_utf8(text))
     return F.when(text.isNotNull(), scored)
 
 
