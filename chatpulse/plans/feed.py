@@ -53,11 +53,13 @@ def incoming_log_lines(messages: DataFrame, clock: dt.datetime | Column | None =
     )
 
 
-def scored_log_lines(feed: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
-    """One ``OUT:`` line per scored-feed row, in feed order."""
+def scored_log_lines(
+    feed: DataFrame, clock: dt.datetime | Column | None = None, keep: tuple[str, ...] = ("position",)
+) -> DataFrame:
+    """One ``OUT:`` line per scored-feed row, with the ``keep`` columns that give its feed order."""
     result = render_result(F.col("sentiment_label"), F.col("sentiment_score"))
     return feed.select(
-        "position",
+        *keep,
         scored_line(F.col("timestamp"), clock_column(clock), F.col("author"), F.col("content"), F.col("id"), result).alias("line"),
     )
 

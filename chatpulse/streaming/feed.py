@@ -79,7 +79,8 @@ def _batch_writer(sink: str, factory: ModelFactory | None, clock=None):
         else:
             numbered = numbered.select(*columns)
         if clock is not None:
-            lines = scored_log_lines(numbered, clock).orderBy("position")
+            order = ("window_start", "position")
+            lines = scored_log_lines(numbered, clock, keep=order).orderBy(*order)
             lines.select("line").write.mode("overwrite").text(f"{sink}/batch_id={batch_id}")
             return
         numbered.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")

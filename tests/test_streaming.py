@@ -182,3 +182,23 @@ def test_scored_log_stream_writes_the_closed_minutes_lines(spark, sf01):
     want = _rows(feed.scored_log_lines(closed, clock).select("line"))
     got = _rows(feed_stream.scored_log_stream_job(spark, sf01, clock=clock))
     assert got == want
+
+
+def test_scored_log_files_follow_minute_then_position(spark, sf01, scratch_dir):
+    import glob
+
+    from chatpulse.models import keyword_factory
+
+    clock = dt.datetime(2026, 3, 9, 12, 0, tzinfo=dt.timezone.utc)
+    messages = tables.read_stream(spark, sf01, tables.CHAT_MESSAGES)
+    rows = ingest_stream.kept_stream(messages, tables.stream_listings(spark, sf01)).select(*feed.FEED_COLUMNS)
+    sink = os.path.join(scratch_dir, "log")
+    drain(feed_stream.start_scored_log(rows, sink, os.path.join(scratch_dir, "cp"), keyword_factory, clock))
+    lines = []
+    for batch_dir in sorted(glob.glob(f"{sink}/batch_id=*"), key=lambda p: int(p.rsplit("=", 1)[1])):
+        for part in sorted(glob.glob(f"{batch_dir}/part-*")):
+            with open(part, encoding="utf-8") as handle:
+                lines.extend(handle.read().splitlines())
+    stamps = [line.split(" CURRENT_TIME_STAMP")[0].removeprefix("OUT: CHAT_TIME_STAMP: ") for line in lines]
+    assert len(lines) > 100
+    assert stamps == sorted(stamps)
