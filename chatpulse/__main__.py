@@ -38,7 +38,8 @@ def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int
     df = fn(spark, tables_dir, **kwargs)
     df.write.mode("overwrite").parquet(f"{out_dir}/{job}")
     if "line" in df.columns:
-        feed.write_lines(df, f"{out_dir}/{job}_lines")
+        order = ("position",) if "position" in df.columns else ()
+        feed.write_lines(df, f"{out_dir}/{job}_lines", order)
     if job == "ingest_chat":
         rejects = ingest.malformed_messages(tables.chat_messages(spark, tables_dir))
         rejects.write.mode("overwrite").parquet(f"{out_dir}/{job}_rejects")

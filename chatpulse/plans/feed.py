@@ -64,8 +64,14 @@ def scored_log_lines(
     )
 
 
-def write_lines(lines: DataFrame, out_dir: str) -> None:
-    """Write the ``line`` column as a text folder."""
+def write_lines(lines: DataFrame, out_dir: str, order: tuple[str, ...] = ()) -> None:
+    """Write the ``line`` column as a text folder, part files following ``order`` when given.
+
+    The sort is a distributed range sort; reading the part files in name
+    order gives the lines in that order.
+    """
+    if order:
+        lines = lines.orderBy(*order)
     lines.select("line").write.mode("overwrite").text(out_dir)
 
 

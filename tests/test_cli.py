@@ -15,3 +15,15 @@ def test_run_writes_output_and_rejects(spark, sf001, scratch_dir):
     assert spark.read.parquet(os.path.join(scratch_dir, "ingest_chat_rejects")).columns[-1] == "reason"
     lines = spark.read.text(os.path.join(scratch_dir, "incoming_log_lines_lines"))
     assert lines.first().value.startswith("IN: CHAT_TIME_STAMP: ")
+
+
+def test_scored_log_is_written_in_feed_order(spark, sf001, scratch_dir):
+    import glob
+
+    run(spark, "scored_log_lines", sf001, scratch_dir)
+    lines = []
+    for part in sorted(glob.glob(os.path.join(scratch_dir, "scored_log_lines_lines", "part-*"))):
+        with open(part, encoding="utf-8") as handle:
+            lines.extend(handle.read().splitlines())
+    stamps = [line.split(" CURRENT_TIME_STAMP")[0] for line in lines]
+    assert len(lines) > 10 and stamps == sorted(stamps)
