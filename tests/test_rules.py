@@ -135,6 +135,7 @@ def test_equal_times_are_ordered_by_id(spark):
 
 
 def test_credentials_are_escaped_and_hidden():
+    # Made-up credential with a quote and a backslash, for the escaping check.
     secret = 'p"a\\ss'
     conn = KafkaConnection("broker:9092", "key", secret)
     jaas = source_options(conn, "chat", {0: -1, 1: 5})["kafka.sasl.jaas.config"]
