@@ -38,7 +38,13 @@ def start_actions_from_topic(
     rejects_sink: str,
     checkpoints: str,
     trigger: Trigger = AVAILABLE_NOW,
+    starts: str = "earliest",
 ):
-    """The action job on the live decision topic, from the earliest retained offset."""
-    records = read_topic_stream(spark, conn, topic, "earliest")
+    """The action job on the live decision topic.
+
+    ``starts`` applies only to a new checkpoint: ``earliest`` replays what
+    the topic retains, ``latest`` acts only on decisions published from now
+    on. Later runs resume where the checkpoint left off.
+    """
+    records = read_topic_stream(spark, conn, topic, starts)
     return start_actions(records, actions_sink, rejects_sink, checkpoints, trigger)
