@@ -4,7 +4,8 @@
     python -m chatpulse run <job> <tables_dir> <out_dir> [--seed N]
 
 Outputs are Parquet folders; jobs with a ``line`` column also write a text
-folder. Ingest and action jobs write their rejects beside their output.
+folder. ``ingest_chat`` writes ``records`` and ``rejects`` folders; the
+action job writes its rejects beside its output.
 """
 
 from __future__ import annotations
@@ -33,6 +34,15 @@ def batch_jobs() -> dict:
 
 def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int | None = None) -> None:
     """Run one batch job and write its output (and rejects, where it has them) under ``out_dir``."""
+    if job == "ingest_chat":
+        records, rejects = ingest.ingest_chat(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir))
+        ingest.write_ingest(records, rejects, f"{out_dir}/{job}")
+        return
+    if job == "decisions_to_actions":
+        done, rejects = actions.actions_and_rejects(tables.decision_records(spark, tables_dir))
+        done.write.mode("overwrite").parquet(f"{out_dir}/{job}")
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/{job}_rejects")
+        return
     fn = batch_jobs()[job]
     kwargs = {"seed": seed} if seed is not None and "seed" in inspect.signature(fn).parameters else {}
     df = fn(spark, tables_dir, **kwargs)
@@ -40,12 +50,6 @@ def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int
     if "line" in df.columns:
         order = ("position",) if "position" in df.columns else ()
         feed.write_lines(df, f"{out_dir}/{job}_lines", order)
-    if job == "ingest_chat":
-        rejects = ingest.malformed_messages(tables.chat_messages(spark, tables_dir))
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/{job}_rejects")
-    if job == "decisions_to_actions":
-        rejects = actions.malformed_decisions(tables.decision_records(spark, tables_dir))
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/{job}_rejects")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -11,8 +11,10 @@ def test_every_batch_job_is_listed():
 def test_run_writes_output_and_rejects(spark, sf001, scratch_dir):
     run(spark, "ingest_chat", sf001, scratch_dir)
     run(spark, "incoming_log_lines", sf001, scratch_dir)
-    assert spark.read.parquet(os.path.join(scratch_dir, "ingest_chat")).count() > 0
-    assert spark.read.parquet(os.path.join(scratch_dir, "ingest_chat_rejects")).columns[-1] == "reason"
+    assert spark.read.parquet(os.path.join(scratch_dir, "ingest_chat", "records")).count() > 0
+    assert spark.read.parquet(os.path.join(scratch_dir, "ingest_chat", "rejects")).columns[-1] == "reason"
+    run(spark, "decisions_to_actions", sf001, scratch_dir)
+    assert spark.read.parquet(os.path.join(scratch_dir, "decisions_to_actions_rejects")).columns[-1] == "reason"
     lines = spark.read.text(os.path.join(scratch_dir, "incoming_log_lines_lines"))
     assert lines.first().value.startswith("IN: CHAT_TIME_STAMP: ")
 
