@@ -202,3 +202,22 @@ def test_scored_log_files_follow_minute_then_position(spark, sf01, scratch_dir):
     stamps = [line.split(" CURRENT_TIME_STAMP")[0].removeprefix("OUT: CHAT_TIME_STAMP: ") for line in lines]
     assert len(lines) > 100
     assert stamps == sorted(stamps)
+
+
+def test_continuous_trigger_drains_and_stops_cleanly(spark, sf01, scratch_dir):
+    from chatpulse.streaming.runner import Trigger
+
+    messages = tables.read_stream(spark, sf01, tables.CHAT_MESSAGES)
+    queries = ingest_stream.start_ingest(
+        messages,
+        tables.stream_listings(spark, sf01),
+        f"{scratch_dir}/records",
+        f"{scratch_dir}/rejects",
+        f"{scratch_dir}/cp",
+        trigger=Trigger(processing_time="1 second"),
+    )
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+        assert query.exception() is None
+    assert _rows(spark.read.parquet(f"{scratch_dir}/records")) == _rows(ingest.ingest_chat_job(spark, sf01))
