@@ -122,3 +122,55 @@ def test_general_tie_audit_equals_the_single_aggregation_one(spark, rows):
     general = sorted(map(tuple, tied_windows(window_value_counts(df, "v"), "v").collect()))
     single = sorted(map(tuple, ties_of_known_values(df, "v", LABELS).collect()))
     assert general == single
+
+
+@SETTINGS
+@given(
+    channel=st.text(alphabet=st.sampled_from("ab-9_ü"), min_size=0, max_size=8),
+    millis=st.integers(0, 4_102_444_800_000),
+)
+def test_message_key_round_trip(spark, channel, millis):
+    from chatpulse.functions.keys import key_channel, key_millis, message_key
+
+    df = spark.createDataFrame([(channel, millis)], "c string, m long")
+    row = df.select(message_key("c", "m").alias("k")).select(
+        "k", key_channel("k").alias("c2"), key_millis("k").alias("m2")
+    ).first()
+    assert (row.c2, row.m2) == (channel, millis)
+
+
+@SETTINGS
+@given(data=st.lists(st.binary(max_size=12), min_size=1, max_size=20))
+def test_utf8_repair_matches_python(spark, data):
+    from chatpulse.functions.text import count_replacements, decode_utf8
+
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(data)], "i int, b binary")
+    got = {
+        r.i: (r.t, r.n)
+        for r in df.select("i", decode_utf8("b").alias("t"), count_replacements(F.col("b").cast("string")).alias("n")).collect()
+    }
+    for i, b in enumerate(data):
+        text = b.decode("utf-8", "replace")
+        added = text.count("�") - b.decode("utf-8", "ignore").count("�")
+        assert got[i] == (text, added)
+
+
+@SETTINGS
+@given(
+    offsets=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 30)), min_size=1, max_size=40, unique=True),
+    starts=st.dictionaries(st.integers(0, 3), st.one_of(st.just(-2), st.just(-1), st.integers(0, 35)), max_size=4),
+)
+def test_offset_starts_equal_brute_force(spark, offsets, starts):
+    from chatpulse.operators.records import records_from_offsets
+
+    df = spark.createDataFrame(
+        [(None, None, "chat", p, o, None, 0) for p, o in offsets],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    got = sorted((r.partition, r.offset) for r in records_from_offsets(df, starts).collect())
+
+    def keep(p, o):
+        s = starts.get(p, -2)
+        return s == -2 or (s != -1 and o >= s)
+
+    assert got == sorted((p, o) for p, o in offsets if keep(p, o))
