@@ -109,6 +109,22 @@ def sentiment_counts(records: DataFrame, seed: int = 0, factory: ModelFactory |
     return flatten_window(counts.select("window", F.col("__value").alias(SENTIMENT), F.col("__count").alias("count")))
 
 
+def channel_sentiment_per_hour(records: DataFrame, seed: int = 0) -> DataFrame:
+    """Records per channel (from the record key), hour and label.
+
+    One hash aggregation with a map-side partial step; a hot channel is
+    combined per task before the shuffle.
+    """
+    labelled = label_records(records, seed).withColumn("channel", key_channel(decode_utf8("key")))
+    counts = window_value_counts(labelled, SENTIMENT, duration="1 hour", keys=("channel",))
+    return counts.select(
+        "channel",
+        F.col("window.start").alias("hour_start"),
+        F.col("__value").alias(SENTIMENT),
+        F.col("__count").alias("count"),
+    )
+
+
 def tied_sentiment_windows(records: DataFrame, seed: int = 0) -> DataFrame:
     """Minutes where two or more labels share the top count, with the label the tie rule picks."""
     tied = ties_of_known_values(label_records(records, seed), SENTIMENT, SENTIMENTS)
@@ -178,6 +194,12 @@ def dominant_sentiment_per_minute_job(spark: SparkSession, tables_dir: str, seed
     return flatten_window(dominant_sentiment(labelled, seeded=True))
 
 
+def channel_sentiment_per_hour_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Seeded-label mix per channel and hour of the chat topic."""
+    use_utc(spark)
+    return channel_sentiment_per_hour(tables.chat_records(spark, tables_dir), seed)
+
+
 def tied_windows_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Minutes where labels tie for the top count, with the label the tie rule picks."""
     use_utc(spark)

@@ -39,3 +39,28 @@ def test_model_label_mix_matches_the_model_per_record(spark, sf01):
     for row in plans.model_sentiment_counts_per_minute_job(spark, sf01).collect():
         got[(row.window_start.replace(tzinfo=dt.timezone.utc), row.sentiment)] += row["count"]
     assert got == want
+
+
+def test_channel_sentiment_per_hour_matches_brute_force(spark, any_dir):
+    import datetime as dt
+    import hashlib
+    import re
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    labels = ["positive", "negative", "neutral"]
+    want = Counter()
+    for r in pq.read_table(f"{any_dir}/chat_records.parquet").to_pylist():
+        if r["timestamp"] is None:
+            continue
+        ident = f"0|{r['topic']}|{r['partition']}|{r['offset']}"
+        label = labels[int(hashlib.md5(ident.encode()).hexdigest()[:8], 16) % 3]
+        key = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+        m = re.match(r"(?s)^(.*)-([0-9]+)$", key or "")
+        channel = m.group(1) if m else None
+        want[(channel, r["timestamp"].replace(minute=0, second=0, microsecond=0), label)] += 1
+    got = Counter()
+    for row in plans.channel_sentiment_per_hour_job(spark, any_dir).collect():
+        got[(row.channel, row.hour_start.replace(tzinfo=dt.timezone.utc), row.sentiment)] += row["count"]
+    assert got == want
