@@ -29,3 +29,19 @@ def test_scored_log_is_written_in_feed_order(spark, sf001, scratch_dir):
             lines.extend(handle.read().splitlines())
     stamps = [line.split(" CURRENT_TIME_STAMP")[0] for line in lines]
     assert len(lines) > 10 and stamps == sorted(stamps)
+
+
+def test_stream_once_over_a_folder(spark, sf01, scratch_dir):
+    import argparse
+
+    from chatpulse.__main__ import stream
+    from chatpulse.plans import decisions
+    from chatpulse.sources import tables
+
+    source = os.path.join(scratch_dir, "incoming")
+    tables.chat_records(spark, sf01).write.parquet(source)
+    args = argparse.Namespace(job="decisions", source_dir=source, out_dir=os.path.join(scratch_dir, "out"), once=True, interval="1 second", seed=None)
+    for query in stream(spark, args):
+        query.awaitTermination()
+    written = spark.read.parquet(os.path.join(scratch_dir, "out", "decisions"))
+    assert 0 < written.count() <= decisions.chat_to_decisions_job(spark, sf01).count()
