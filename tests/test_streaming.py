@@ -221,3 +221,18 @@ def test_continuous_trigger_drains_and_stops_cleanly(spark, sf01, scratch_dir):
         query.stop()
         assert query.exception() is None
     assert _rows(spark.read.parquet(f"{scratch_dir}/records")) == _rows(ingest.ingest_chat_job(spark, sf01))
+
+
+def test_model_decision_stream_emits_the_closed_minutes_of_the_batch_job(spark, sf01):
+    from chatpulse.models import keyword_factory
+    from chatpulse.session import work_dir
+
+    root = work_dir(spark, "model-stream-test")
+    stream = tables.read_stream(spark, sf01, tables.CHAT_RECORDS)
+    drain(decisions_stream.start_decisions_to_folder(stream, f"{root}/out", f"{root}/cp", factory=keyword_factory))
+    limit = _closed_before(spark, sf01, tables.CHAT_RECORDS)
+    batch = [
+        r for r in decisions.chat_to_decisions_with_model_job(spark, sf01, factory=keyword_factory).collect()
+        if _end_of_key(r.key) <= limit
+    ]
+    assert _rows(spark.read.parquet(f"{root}/out")) == Counter(map(tuple, batch))
