@@ -11,8 +11,8 @@ from chatpulse.operators.ordering import exclusive_running_max
 from chatpulse.operators.windows import MINUTE
 
 PERCENTILES = (0.50, 0.95, 0.99)
-# Sketch accuracy of percentile_approx: rank error at most n / 10000.
-PERCENTILE_ACCURACY = 10_000
+# Sketch accuracy of percentile_approx: rank error at most n / 1000, well inside a 1% rank tolerance.
+PERCENTILE_ACCURACY = 1_000
 LATE_AFTER_MS = 5_000
 WATERMARK_DELAY_US = 5_000_000
 MINUTE_US = 60_000_000
