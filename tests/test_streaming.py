@@ -236,3 +236,21 @@ def test_model_decision_stream_emits_the_closed_minutes_of_the_batch_job(spark,
         if _end_of_key(r.key) <= limit
     ]
     assert _rows(spark.read.parquet(f"{root}/out")) == Counter(map(tuple, batch))
+
+
+def test_restart_on_a_finished_checkpoint_repeats_nothing(spark, sf01):
+    from chatpulse.session import work_dir
+
+    root = work_dir(spark, "restart-test")
+    messages = tables.read_stream(spark, sf01, tables.CHAT_MESSAGES)
+    rows = messages.where(F.col("timestamp").isNotNull()).select(*feed.FEED_COLUMNS)
+    for attempt in range(2):
+        drain(chat_stats_stream.start_most_common_message(messages, f"{root}/mode", f"{root}/cp-mode"))
+        drain(feed_stream.start_ordered_feed(rows, f"{root}/feed", f"{root}/cp-feed"))
+        mode = spark.read.parquet(f"{root}/mode")
+        ordered = feed_stream.read_feed(spark, f"{root}/feed")
+        if attempt == 0:
+            first = (_rows(mode), _rows(ordered))
+    assert (_rows(mode), _rows(ordered)) == first
+    assert mode.count() == mode.select("window_start").distinct().count()
+    assert ordered.count() == ordered.select("window_start", "position").distinct().count()
