@@ -111,3 +111,9 @@ def test_add_sentiment_calls_model_once_per_text_and_skips_nulls(spark):
     df = spark.createDataFrame([("1", "a"), ("2", None), ("3", "nolabel"), ("4", "a")], "id string, content string")
     got = {r.id: r.sentiment for r in add_sentiment(df.coalesce(1), factory).collect()}
     assert got == {"1": "A", "2": None, "3": None, "4": "A"}
+
+
+def test_total_order_is_reproducible_across_recomputation(spark, sf01):
+    first = {(r.position, r.id, r.timestamp) for r in plans.order_by_event_time_job(spark, sf01).collect()}
+    second = {(r.position, r.id, r.timestamp) for r in plans.order_by_event_time_job(spark, sf01).collect()}
+    assert first == second
