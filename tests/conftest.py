@@ -16,7 +16,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="chatpulse-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .appName("chatpulse-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -117,3 +117,24 @@ def test_total_order_is_reproducible_across_recomputation(spark, sf01):
     first = {(r.position, r.id, r.timestamp) for r in plans.order_by_event_time_job(spark, sf01).collect()}
     second = {(r.position, r.id, r.timestamp) for r in plans.order_by_event_time_job(spark, sf01).collect()}
     assert first == second
+
+
+def _failing_once_factory():
+    from pyspark import TaskContext
+
+    model = KeywordSentiment()
+
+    def call(text):
+        ctx = TaskContext.get()
+        if ctx is not None and ctx.partitionId() == 0 and ctx.attemptNumber() == 0:
+            # A made-up task failure, to check that the retried task gives the same rows.
+            raise RuntimeError("task failure injected by the test")
+        return model(text)
+
+    return call
+
+
+def test_scored_feed_survives_a_failed_task(spark, sf01):
+    clean = sorted(map(tuple, plans.scored_feed_job(spark, sf01, keyword_factory).collect()))
+    retried = sorted(map(tuple, plans.scored_feed_job(spark, sf01, _failing_once_factory).collect()))
+    assert retried == clean
