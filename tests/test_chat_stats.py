@@ -84,3 +84,25 @@ def test_arrival_delay_percentiles_within_rank_bounds(spark, any_dir):
             lo = min(max(math.ceil((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert values[lo - 1] <= v <= values[hi - 1]
+
+
+def test_late_arrival_audit_survives_a_failed_task(spark, sf01):
+    import pandas as pd
+    from pyspark import TaskContext
+    from pyspark.sql import functions as F
+
+    from chatpulse.operators.audits import late_arrival_audit
+    from chatpulse.sources import tables
+
+    @F.pandas_udf("boolean")
+    def keep_all(ids: pd.Series) -> pd.Series:
+        ctx = TaskContext.get()
+        if ctx is not None and ctx.partitionId() == 0 and ctx.attemptNumber() == 0:
+            # A made-up task failure, to check that the retried task gives the same rows.
+            raise RuntimeError("task failure injected by the test")
+        return ids.notna() | ids.isna()
+
+    messages = tables.chat_messages(spark, sf01)
+    clean = sorted(map(tuple, late_arrival_audit(messages, 5).collect()))
+    retried = sorted(map(tuple, late_arrival_audit(messages.where(keep_all("id")), 5).collect()))
+    assert retried == clean
