@@ -348,3 +348,35 @@ SELECT to_timestamp(w / 1000000) AS window_start, to_timestamp(w / 1000000 + 60)
        CASE button WHEN 'A' THEN 'x' WHEN 'B' THEN 'z' ELSE button END AS key_press
 FROM buttons"""
 )
+
+_CHANNEL_LABELS_SQL = """
+labelled AS (
+  SELECT timestamp AS ts,
+         CASE WHEN regexp_matches(decode(key), '^(.*)-([0-9]+)$')
+              THEN regexp_extract(decode(key), '^(.*)-([0-9]+)$', 1) END AS channel,
+         ['positive', 'negative', 'neutral'][
+           (('0x' || substr(md5('0|' || topic || '|' || "partition" || '|' || "offset"), 1, 8))::BIGINT % 3) + 1
+         ] AS sentiment
+  FROM chat_records WHERE timestamp IS NOT NULL
+)"""
+
+CHAT_TO_DECISIONS_PER_CHANNEL_SQL = "WITH" + _CHANNEL_LABELS_SQL + """,
+counts AS (SELECT channel, epoch_us(ts) // 60000000 AS m, sentiment, count(*) AS n FROM labelled GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY channel, m ORDER BY n DESC, sentiment DESC) AS r FROM counts
+),
+best AS (
+  SELECT channel, m, sentiment AS avg_sentiment, n AS count,
+         (CASE sentiment WHEN 'positive' THEN ['up', 'right', 'A']
+                         WHEN 'negative' THEN ['down', 'left', 'B']
+                         ELSE ['up', 'right', 'A', 'down', 'left', 'B'] END) AS pool
+  FROM ranked WHERE r = 1
+)
+SELECT channel, to_timestamp(m * 60) AS window_start, to_timestamp(m * 60 + 60) AS window_end,
+       avg_sentiment, count,
+       pool[(('0x' || substr(md5('0|' || coalesce(channel, '') || '|' || (m * 60)), 1, 8))::BIGINT % len(pool)) + 1] AS button
+FROM best"""
+
+CHANNEL_SENTIMENT_PER_HOUR_SQL = "WITH" + _CHANNEL_LABELS_SQL + """
+SELECT channel, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour_start, sentiment, count(*) AS count
+FROM labelled GROUP BY ALL"""

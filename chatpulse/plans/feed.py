@@ -17,6 +17,9 @@ from chatpulse.session import use_utc
 from chatpulse.sources import tables
 
 FEED_COLUMNS = ("id", "timestamp", "channel", "author", "content")
+# Feed order: event time, then id; the remaining columns (nulls first) only
+# break ties, so positions are reproducible and rows still tied are identical.
+FEED_ORDER = ("timestamp", "id", "channel", "author", "content")
 
 
 def clock_column(clock: dt.datetime | Column | None) -> Column:
@@ -29,13 +32,13 @@ def clock_column(clock: dt.datetime | Column | None) -> Column:
 def order_by_event_time(messages: DataFrame) -> DataFrame:
     """Non-echo messages with an event time, numbered 1..n by (timestamp, id)."""
     rows = drop_echo(messages).where(F.col("timestamp").isNotNull()).select(*FEED_COLUMNS)
-    return number_rows(rows, ["timestamp", "id"]).select("position", *FEED_COLUMNS)
+    return number_rows(rows, list(FEED_ORDER)).select("position", *FEED_COLUMNS)
 
 
 def scored_feed(messages: DataFrame, listings: DataFrame, factory: ModelFactory) -> DataFrame:
     """Kept messages in event-time order, each with the classifier's first result."""
     rows = kept_messages(messages, listings).select(*FEED_COLUMNS)
-    numbered = number_rows(rows, ["timestamp", "id"])
+    numbered = number_rows(rows, list(FEED_ORDER))
     scored = add_scored_sentiment(numbered, factory)
     return scored.select(
         "position",
@@ -120,3 +123,9 @@ RANDOM_SENTIMENT_SQL = """
 SELECT id, channel, timestamp, content,
        ['positive', 'negative', 'neutral'][(('0x' || substr(md5('0|' || id), 1, 8))::BIGINT % 3) + 1] AS sentiment
 FROM chat_messages"""
+
+ORDER_BY_EVENT_TIME_SQL = """
+SELECT row_number() OVER (
+         ORDER BY timestamp, id, channel NULLS FIRST, author NULLS FIRST, content NULLS FIRST
+       ) AS position, id, timestamp, channel, author, content
+FROM chat_messages WHERE echo IS NOT TRUE AND timestamp IS NOT NULL"""

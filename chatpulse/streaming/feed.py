@@ -27,7 +27,7 @@ from chatpulse.operators.messages import not_echo
 from chatpulse.operators.ordering import number_rows
 from chatpulse.operators.sentiment import ModelFactory, add_scored_sentiment
 from chatpulse.operators.windows import MINUTE, WATERMARK_DELAY
-from chatpulse.plans.feed import FEED_COLUMNS, clock_column, scored_log_lines
+from chatpulse.plans.feed import FEED_COLUMNS, FEED_ORDER, clock_column, scored_log_lines
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 from chatpulse.streaming.ingest import kept_stream
@@ -56,14 +56,14 @@ def closed_minutes(rows: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
 
 
 def number_closed_minutes(batch: DataFrame) -> DataFrame:
-    """Expand copies and number each window's rows by (timestamp, id)."""
+    """Expand copies and number each window's rows in feed order (time, then id)."""
     rows = batch.select(
         F.col("window.start").alias("window_start"),
         F.timestamp_micros(F.col(_TS_US)).alias("timestamp"),
         *_OTHER_COLUMNS,
         F.explode(F.sequence(F.lit(1), F.col(_COPIES).cast("int"))).alias("_copy"),
     ).drop("_copy")
-    return number_rows(rows, ["timestamp", "id"], group=["window_start"])
+    return number_rows(rows, list(FEED_ORDER), group=["window_start"])
 
 
 def _batch_writer(sink: str, factory: ModelFactory | None, clock=None):

@@ -11,6 +11,8 @@ CASES = [
     (plans.replay_decisions_from_keys_job, plans.REPLAY_DECISIONS_FROM_KEYS_SQL),
     (plans.chat_messages_to_decisions_job, plans.CHAT_MESSAGES_TO_DECISIONS_SQL),
     (plans.chat_messages_to_actions_job, plans.CHAT_MESSAGES_TO_ACTIONS_SQL),
+    (plans.chat_to_decisions_per_channel_job, plans.CHAT_TO_DECISIONS_PER_CHANNEL_SQL),
+    (plans.channel_sentiment_per_hour_job, plans.CHANNEL_SENTIMENT_PER_HOUR_SQL),
 ]
 
 

@@ -17,6 +17,10 @@ def test_random_sentiment_matches_cross_check_sql(spark, sf01):
     assert_same_rows(plans.random_sentiment_job(spark, sf01), sf01, plans.RANDOM_SENTIMENT_SQL)
 
 
+def test_order_by_event_time_matches_cross_check_sql(spark, any_dir):
+    assert_same_rows(plans.order_by_event_time_job(spark, any_dir), any_dir, plans.ORDER_BY_EVENT_TIME_SQL)
+
+
 def test_random_sentiment_ignores_partitioning(spark, sf01):
     from chatpulse.operators.sentiment import random_sentiment
     from chatpulse.sources import tables
