@@ -17,6 +17,8 @@ from chatpulse.session import work_dir
 
 SIMILARITY = 0.8
 MAX_SWEEPS = 100
+#: Orders tried in one sweep; each compares an item with two others of its bucket.
+ORDERS = 4
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -100,13 +102,13 @@ def similar_classes(
             "class_id", F.coalesce("class_id", "id")
         )
         split = placed.groupBy("key").agg(F.min("class_id").alias("p"), F.max("class_id").alias("q")).where("p < q")
-        order = F.xxhash64("id", F.lit(sweep))
+        orders = [F.xxhash64("id", F.lit(sweep), F.lit(k)) for k in range(ORDERS)]
         mixed = placed.join(split.select("key"), "key")
+        item = F.struct("id", "class_id")
         ends = mixed.groupBy("key").agg(
-            F.min_by(F.struct("id", "class_id"), order).alias("lo"),
-            F.max_by(F.struct("id", "class_id"), order).alias("hi"),
+            F.array(*(pick(item, order) for order in orders for pick in (F.min_by, F.max_by))).alias("others")
         )
-        across = mixed.join(ends, "key").select("id", "class_id", F.explode(F.array("lo", "hi")).alias("other"))
+        across = mixed.join(ends, "key").select("id", "class_id", F.explode("others").alias("other"))
         fresh = (
             across.where("class_id != other.class_id")
             .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.llm.linking import stored
 from chatpulse.llm.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -49,16 +50,13 @@ def frequent_lines(docs: DataFrame, share: float = LINE_SHARE, least: int = LINE
     )
 
 
-def quality_rules(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts of every text, its cleaned text and the verdict.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source``, which is taken as the
-    host; a null source is a host of its own. Returns doc_id, n_words,
-    word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
-    ``clean_text``, the text without boilerplate lines. A null text has no words and fails.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("source").alias("host"))
-    common = frequent_lines(texts).withColumnRenamed("host", "_host")
+def _judged(docs: DataFrame) -> DataFrame:
+    """Counts, cleaned text and verdict, with the whole input row as ``document``."""
+    texts = docs.select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("source").alias("host"), F.struct("*").alias("document")
+    )
+    # Stored, so that Spark knows its size: a small table is broadcast and no text is shuffled.
+    common = stored(frequent_lines(texts).withColumnRenamed("host", "_host"), "lines")
     rows = texts.join(common, F.col("host").eqNullSafe(F.col("_host")), "left")
     rows = rows.withColumn("words", _words(F.col("text"))).withColumn("lines", F.split("text", "\n"))
     rows = rows.withColumn("n_words", F.size("words").cast("long"))
@@ -92,6 +90,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("clean_text", clean)
     rows = rows.select(
         "doc_id",
+        "document",
         "n_words",
         (F.length("text") - F.regexp_count("text", F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
@@ -109,6 +108,25 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     return rows.withColumn("kept", kept).drop("_left")
 
 
+def quality_rules(docs: DataFrame) -> DataFrame:
+    """Word, symbol and repetition counts of every text, its cleaned text and the verdict.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``, which is taken as the
+    host; a null source is a host of its own. Returns doc_id, n_words,
+    word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
+    ``clean_text``, the text without boilerplate lines. A null text has no words and fails.
+    """
+    return _judged(docs).drop("document")
+
+
+def passing_documents(docs: DataFrame) -> DataFrame:
+    """The documents that pass, with cleaned texts and the columns of ``docs``."""
+    # A row number in the filter keeps Spark from computing all counts a second time inside a pushed-down filter.
+    rows = _judged(docs).withColumn("_row", F.monotonically_increasing_id()).where("kept AND _row >= 0")
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return rows.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
+
+
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every stored document."""
     return quality_rules(read_table(spark, tables_dir, "documents")).drop("clean_text")
