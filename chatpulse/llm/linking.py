@@ -18,7 +18,7 @@ from chatpulse.session import work_dir
 SIMILARITY = 0.8
 MAX_SWEEPS = 100
 #: Orders tried in one sweep; each compares an item with two others of its bucket.
-ORDERS = 4
+ORDERS = 8
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:

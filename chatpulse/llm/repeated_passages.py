@@ -23,7 +23,7 @@ from chatpulse.llm.words import SHINGLE_WORDS, Words, lists, mix, slices, words
 
 MIN_WORDS = 20
 RECALL = 0.99
-ROWS = 2
+ROWS = 5
 
 
 def bands_for(similarity: float, recall: float, rows: int) -> int:
