@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatpulse.functions.draws import pick, seeded_hash
+from chatpulse.functions.text import parse_whole_json
 
 # Controller buttons for each sentiment; any other label draws from both pools.
 POSITIVE_BUTTONS = ("up", "right", "A")
@@ -22,11 +23,10 @@ def _lit_array(values) -> Column:
 
 def button_pool(sentiment: Column) -> Column:
     """The buttons a label may press, matched case-sensitively."""
-    lit_array = _lit_array
     return (
-        F.when(sentiment == "positive", lit_array(POSITIVE_BUTTONS))
-        .when(sentiment == "negative", lit_array(NEGATIVE_BUTTONS))
-        .otherwise(lit_array(ALL_BUTTONS))
+        F.when(sentiment == "positive", _lit_array(POSITIVE_BUTTONS))
+        .when(sentiment == "negative", _lit_array(NEGATIVE_BUTTONS))
+        .otherwise(_lit_array(ALL_BUTTONS))
     )
 
 
@@ -65,7 +65,7 @@ def decode_decision(payload: Column) -> Column:
     Fields are taken only when they hold JSON strings; the struct is null
     when the text is not a JSON object.
     """
-    parsed = F.try_parse_json(payload)
+    parsed = parse_whole_json(payload)
     return F.when(
         is_json_object(parsed),
         F.struct(

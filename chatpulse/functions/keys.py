@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 # Wall-clock format of window bounds inside a decision key.
 KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A message key: channel, a hyphen, epoch milliseconds. The channel may hold hyphens.
-MESSAGE_KEY_PATTERN = r"(?s)^(.*)-([0-9]+)$"
+MESSAGE_KEY_PATTERN = r"(?s)^(.*)-([0-9]+)\z"
 # A decision key: window start and end joined by an underscore.
 WINDOW_KEY_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"_([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})$"
+    r"_([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 )
 # Epoch milliseconds that still fit Spark's microsecond timestamps.
 MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775

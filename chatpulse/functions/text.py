@@ -35,3 +35,14 @@ def count_replacements(raw_text: Column) -> Column:
     """
     masked = F.make_valid_utf8(F.replace(raw_text, F.lit(REPLACEMENT), F.lit("\u0000")))
     return (F.length(masked) - F.length(F.replace(masked, F.lit(REPLACEMENT), F.lit("")))).cast("int")
+
+
+def parse_whole_json(text: Column) -> Column:
+    """A JSON text as a variant, null unless the whole text is one JSON value.
+
+    The parser stops after the first value. Text behind it shows when the same
+    text is read as the only element of an array and as a field of an object.
+    """
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(alone) == 1) & field.isNotNull(), F.try_parse_json(text))

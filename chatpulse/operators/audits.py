@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.keys import window_key_end
+from chatpulse.functions.keys import window_key_end, window_key_start
 from chatpulse.functions.text import decode_utf8
 from chatpulse.operators.ordering import exclusive_running_max
 from chatpulse.operators.windows import MINUTE
@@ -37,7 +37,8 @@ def decision_delay_percentiles(records: DataFrame) -> DataFrame:
     Percentiles come from mergeable sketches (``percentile_approx``), so a
     busy hour is summarised per task before the shuffle.
     """
-    end = window_key_end(decode_utf8("key"))
+    key = decode_utf8("key")
+    end = F.when(window_key_start(key).isNotNull(), window_key_end(key))
     delays = records.select(end.alias("_end"), millis_between(F.col("timestamp"), end).alias("_delay"))
     per_hour = (
         delays.where(F.col("_end").isNotNull())

@@ -13,7 +13,7 @@ from chatpulse.functions.decisions import (
     seeded_button,
 )
 from chatpulse.functions.keys import window_key
-from chatpulse.functions.text import decode_utf8
+from chatpulse.functions.text import decode_utf8, parse_whole_json
 from chatpulse.session import accept_duplicate_json_keys
 
 NULL_VALUE = "null value"
@@ -46,7 +46,7 @@ def encode_decisions(decisions: DataFrame) -> DataFrame:
 def _classified(records: DataFrame) -> DataFrame:
     accept_duplicate_json_keys(records.sparkSession)
     value = decode_utf8("value")
-    parsed = F.try_parse_json(value)
+    parsed = parse_whole_json(value)
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(parsed.isNull(), F.lit(INVALID_JSON))

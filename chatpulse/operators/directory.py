@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.functions.text import parse_whole_json
 from chatpulse.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from chatpulse.session import accept_duplicate_json_keys
 
@@ -19,7 +20,7 @@ def _parsed(listings: DataFrame) -> DataFrame:
     an array both validates the body and yields the entries.
     """
     accept_duplicate_json_keys(listings.sparkSession)
-    body = F.try_parse_json(F.col("body"))
+    body = parse_whole_json(F.col("body"))
     entries = F.try_variant_get(body, "$.data", "array<variant>")
     return listings.select(
         "*",

@@ -10,13 +10,12 @@ table has one row per partition, a proven bound, and is broadcast back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chatpulse.operators.joins import bounded_broadcast
 from chatpulse.session import ensure_checkpoint_dir
@@ -75,10 +74,15 @@ def number_rows(
         F.count(F.lit(1)).alias("_n"), F.min(_LOCAL).alias("_first")
     )
     before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # Renamed and compared null-safely, so that a null group keeps its rows.
+    keys = [_PART, *group]
     offsets = spans.select(
-        _PART, *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+        *(F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)),
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    joined = laid.join(bounded_broadcast(offsets), [_PART, *group])
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)))
+    joined = laid.join(bounded_broadcast(offsets), same).drop(*(f"_key{i}" for i in range(len(keys))))
     numbered = joined.withColumn(out, F.col("_before") + F.col(_LOCAL) - F.col("_first") + 1)
     return numbered.drop(_PART, _LOCAL, "_before", "_first")
 
@@ -90,59 +94,22 @@ def exclusive_running_max(
     out: str,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = max of numeric ``value`` over rows with a strictly smaller ``order``.
+    """Add ``out`` = max of ``value`` over rows with a strictly smaller ``order``, a long.
 
     Rows equal in ``order`` never see each other; ``out`` is null when no
-    earlier row has a value. The input should hold few rows per ``order``
-    value (pre-aggregate first): partitions are cut on ``order`` alone so
-    equal values stay together. Each partition receives the maximum of all
-    earlier partitions and finishes the scan with vectorised numpy.
-    ``value`` must be a long or double below 2**53 in magnitude.
+    earlier row has a value. Partitions are cut on ``order`` alone, so equal
+    values stay together; each runs its own window and then takes in the
+    maximum of all earlier partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
     laid = (
         df.repartitionByRange(_partitions(df, num_partitions), order)
-        .sortWithinPartitions(order)
         .withColumn(_PART, F.spark_partition_id().cast("long"))
         .checkpoint(eager=True)
     )
-    per_part = laid.groupBy(_PART).agg(F.max(value).cast("double").alias("_pmax"))
+    per_part = laid.groupBy(_PART).agg(F.max(value).alias("_pmax"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_part.select(_PART, F.max("_pmax").over(before).alias("_carry"))
-    joined = laid.join(bounded_broadcast(carry), _PART, "left")
-    schema = T.StructType([*joined.schema.fields, T.StructField(out, T.DoubleType())])
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        for pdf in batches:
-            if not pdf.empty:
-                yield _scan_batch(pdf, order, value, out, state)
-
-    scanned = joined.mapInPandas(scan, schema)
-    return scanned.withColumn(out, F.col(out).cast(df.schema[value].dataType)).drop(_PART, "_carry")
-
-
-def _scan_batch(pdf: pd.DataFrame, order: str, value: str, out: str, state: dict) -> pd.DataFrame:
-    """One Arrow batch of a partition's scan; ``state`` carries the scan across batches."""
-    part = pdf[_PART].iloc[0]
-    if state.get("part") != part:
-        carry = pdf["_carry"].iloc[0]
-        state.update(part=part, done=np.nan if pd.isna(carry) else float(carry), key=None, pending=np.nan)
-    per_key = pdf.groupby(order, sort=False)[value].max()
-    keys = per_key.index
-    vals = per_key.to_numpy(dtype="float64", na_value=np.nan)
-    done, pending = state["done"], state["pending"]
-    if state["key"] is not None and keys[0] == state["key"]:
-        vals[0] = np.fmax(vals[0], pending)
-    else:
-        done = np.fmax(done, pending)
-    prefix = np.fmax.accumulate(vals)
-    excl = np.empty_like(prefix)
-    excl[0] = np.nan
-    excl[1:] = prefix[:-1]
-    excl = np.fmax(excl, done)
-    state.update(done=excl[-1], key=keys[-1], pending=vals[-1])
-    result = pd.Series(excl, index=keys)
-    pdf = pdf.copy()
-    pdf[out] = pdf[order].map(result)
-    return pdf
+    earlier = Window.partitionBy(_PART).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    scanned = laid.withColumn(out, F.max(value).over(earlier)).join(bounded_broadcast(carry), _PART, "left")
+    return scanned.withColumn(out, F.greatest(out, "_carry")).drop(_PART, "_carry")

@@ -1,42 +1,14 @@
-"""Approximate windowed mode with bounded state per window.
-
-Each task keeps a Misra-Gries summary of at most ``k`` counters per window
-over its share of the rows (pandas inside ``mapInPandas``); summaries are
-then merged by summing counters per (window, value), a normal Spark
-aggregation over at most ``k`` rows per window and task. A counter
-undercounts its value by at most n / (k + 1) in total, so the reported value
-is within that of the true maximum count and its count is within that of
-the value's true count.
-"""
+"""Approximate windowed mode with bounded state per window."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chatpulse.operators.windows import MINUTE
 
-# Counters per window and task: error at most n / 201, under 0.5% of a window's rows.
-DEFAULT_COUNTERS = 200
-# Buffered (window, value) rows per task before a pruning pass.
-PRUNE_BUDGET = 500_000
-
-
-def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries reduction: per window, subtract the (k+1)-th largest counter, keep positives."""
-    counts = counts.groupby(["_w", "_v"], sort=False, as_index=False)["_n"].sum()
-    counts = counts.sort_values(["_w", "_n"], ascending=[True, False], kind="stable")
-    rank = counts.groupby("_w", sort=False).cumcount()
-    over = counts.loc[rank == k, ["_w", "_n"]].rename(columns={"_n": "_cut"})
-    if over.empty:
-        return counts
-    counts = counts.merge(over, on="_w", how="left")
-    counts["_n"] = counts["_n"] - counts["_cut"].fillna(0).astype("int64")
-    return counts.loc[counts["_n"] > 0, ["_w", "_v", "_n"]]
+# Distinct values a window's summary keeps counters for.
+TRACKED_ITEMS = 1_000
 
 
 def approx_most_common_in_window(
@@ -44,50 +16,19 @@ def approx_most_common_in_window(
     column: str,
     duration: str = MINUTE,
     time_col: str = "timestamp",
-    counters: int = DEFAULT_COUNTERS,
-    budget: int = PRUNE_BUDGET,
+    tracked: int = TRACKED_ITEMS,
 ) -> DataFrame:
     """Approximate mode of ``column`` per window: ``window_start, window_end, avg_<column>, count``.
 
-    Null times and null values are ignored.
+    Spark's frequent-items summary is built per task and merged, so a window's
+    state is bounded by ``tracked`` values. Null times and null values are ignored.
     """
-    rows = df.where(F.col(time_col).isNotNull() & F.col(column).isNotNull()).select(
-        F.unix_micros(F.window(time_col, duration).start).alias("_w"), F.col(column).alias("_v")
-    )
-    schema = T.StructType(
-        [
-            T.StructField("_w", T.LongType()),
-            T.StructField("_v", T.StringType()),
-            T.StructField("_n", T.LongType()),
-        ]
-    )
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Exact counts are buffered and pruned only when the buffer passes a
-        # threshold; pruning a merged buffer keeps the n / (k + 1) bound. The
-        # threshold doubles past what a pruning pass keeps, so summaries that
-        # cannot shrink (few values per window) are not re-pruned every batch.
-        pending: list[pd.DataFrame] = []
-        held = 0
-        threshold = budget
-        for pdf in batches:
-            batch = pdf.groupby(["_w", "_v"], sort=False, as_index=False).size().rename(columns={"size": "_n"})
-            pending.append(batch)
-            held += len(batch)
-            if held > threshold:
-                summary = _reduce(pd.concat(pending, ignore_index=True), counters)
-                pending, held = [summary], len(summary)
-                threshold = max(budget, 2 * held)
-        if pending:
-            yield _reduce(pd.concat(pending, ignore_index=True), counters)
-
-    partial = rows.mapInPandas(summarise, schema)
-    merged = partial.groupBy("_w", "_v").agg(F.sum("_n").alias("_n"))
-    best = merged.groupBy("_w").agg(F.max(F.struct("_n", "_v")).alias("_best"))
-    start = F.timestamp_micros(F.col("_w"))
+    rows = df.where(F.col(time_col).isNotNull() & F.col(column).isNotNull())
+    top = F.call_function("approx_top_k", F.col(column), F.lit(1), F.lit(tracked))
+    best = rows.groupBy(F.window(time_col, duration).alias("_w")).agg(F.get(top, F.lit(0)).alias("_top"))
     return best.select(
-        start.alias("window_start"),
-        F.window(start, duration).end.alias("window_end"),
-        F.col("_best._v").alias(f"avg_{column}"),
-        F.col("_best._n").alias("count"),
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        F.col("_top.item").alias(f"avg_{column}"),
+        F.col("_top.count").alias("count"),
     )

@@ -51,20 +51,19 @@ def test_approx_mode_within_error_bound(spark, any_dir):
         assert abs(row["count"] - counts[row.avg_content]) <= 0.01 * n
 
 
-def test_approx_mode_with_tiny_summaries_still_bounded(spark, sf01):
+def test_approx_mode_of_long_windows_is_within_one_percent(spark, sf01):
     from chatpulse.operators.sketches import approx_most_common_in_window
     from chatpulse.sources import tables
 
-    got = approx_most_common_in_window(tables.chat_messages(spark, sf01), "content", counters=3, budget=50).collect()
+    got = approx_most_common_in_window(tables.chat_messages(spark, sf01), "content", "1 day").collect()
     windows = defaultdict(Counter)
     for r in _messages(sf01):
         if r["timestamp"] is not None and r["content"] is not None:
-            windows[r["timestamp"].replace(second=0, microsecond=0)][r["content"]] += 1
+            windows[r["timestamp"].replace(hour=0, minute=0, second=0, microsecond=0)][r["content"]] += 1
+    assert len(got) == len(windows)
     for row in got:
         counts = windows[row.window_start.replace(tzinfo=dt.timezone.utc)]
-        n = sum(counts.values())
-        assert counts[row.avg_content] >= max(counts.values()) - n / 4
-        assert counts[row.avg_content] - n / 4 <= row["count"] <= counts[row.avg_content]
+        assert counts[row.avg_content] >= max(counts.values()) - 0.01 * sum(counts.values())
 
 
 def test_arrival_delay_percentiles_within_rank_bounds(spark, any_dir):
