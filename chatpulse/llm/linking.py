@@ -2,15 +2,18 @@
 
 Items that share a band key are candidates. Each is compared with the first and
 the last item of its bucket, which settles buckets of up to three items and
-joins the members of a dense group. Buckets whose items still lie in different
-classes are gone through again in other orders until no further link turns up.
+joins the members of a dense group. Items of buckets that still hold several
+classes are dealt anew by their rarest elements: two sets can only be similar if
+they share one of these, while a passage that thousands of unlike items have in
+common is not among them. Those buckets are gone through in several orders until
+no further link turns up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.session import work_dir
@@ -78,6 +81,36 @@ def _pairs(members: DataFrame) -> DataFrame:
     return ends.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _rare_buckets(sets: DataFrame, similarity: float) -> DataFrame:
+    """Each set (id, elements) under its rarest elements (key, id, near), so many that similar sets share one.
+
+    Sets of Jaccard similarity s have s * size elements in common, so they cannot
+    differ in all of the first (1 - s) * size + 1 by any fixed order. The smaller
+    of the two has 2s / (1 + s) of its elements in common, so it finds a shared one
+    sooner. ``near`` marks those places; a pair needs to be compared only where at
+    least one of the two is near.
+    """
+    each = sets.select("id", F.explode("elements").alias("key"))
+    known = each.groupBy("key").agg(F.count("*").alias("sets"))
+    ordered = each.join(known, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("all"))
+
+    def reach(share: float) -> Column:
+        return F.size("all") - F.ceil(F.size("all") * share - 1e-9).cast("int") + 1
+
+    rare = ordered.select(
+        "id", reach(2 * similarity / (1 + similarity)).alias("soon"), F.posexplode(F.slice("all", 1, reach(similarity))).alias("at", "rare")
+    )
+    rare = rare.where("rare.sets > 1").select("rare.key", "id", F.expr("at < soon").alias("near"))
+    return rare.join(rare.groupBy("key").agg(F.count("*").alias("n"), F.max("near").alias("any")).where("n > 1 and any").select("key"), "key")
+
+
+def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes, with their class_id."""
+    placed = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    split = placed.groupBy("key").agg(F.min("class_id").alias("p"), F.max("class_id").alias("q")).where("p < q")
+    return placed.join(split.select("key"), "key")
+
+
 def similar_classes(
     keys: DataFrame,
     elements_of: Callable[[DataFrame], DataFrame],
@@ -96,14 +129,12 @@ def similar_classes(
     met = members.select("id").distinct()
     sets = stored(elements_of(met), "elements")
     links = stored(exact_links(pairs, sets, similarity), "links")
+    classes = components(links)
+    mixed = _placed(members, classes).select("id").distinct()
+    members = stored(_rare_buckets(sets.join(mixed, "id", "left_semi"), similarity), "buckets")
     for sweep in range(1, MAX_SWEEPS):
-        classes = components(links)
-        placed = members.select("key", "id").join(classes, "id", "left").withColumn(
-            "class_id", F.coalesce("class_id", "id")
-        )
-        split = placed.groupBy("key").agg(F.min("class_id").alias("p"), F.max("class_id").alias("q")).where("p < q")
-        orders = [F.xxhash64("id", F.lit(sweep), F.lit(k)) for k in range(ORDERS)]
-        mixed = placed.join(split.select("key"), "key")
+        mixed = _placed(members, classes)
+        orders = [F.when(F.col("near"), F.xxhash64("id", F.lit(sweep), F.lit(k))) for k in range(ORDERS)]
         item = F.struct("id", "class_id")
         ends = mixed.groupBy("key").agg(
             F.array(*(pick(item, order) for order in orders for pick in (F.min_by, F.max_by))).alias("others")
@@ -116,10 +147,9 @@ def similar_classes(
             .join(pairs, ["a", "b"], "left_anti")
         )
         fresh = stored(fresh, "pairs")
-        if fresh.isEmpty():
-            return classes
         more = stored(exact_links(fresh, sets, similarity), "links")
         if more.isEmpty():
-            return classes
-        pairs, links = pairs.union(fresh), links.union(more)
-    return components(links)
+            break
+        pairs = pairs.union(fresh)
+        classes = components(classes.toDF("a", "b").union(more))
+    return classes
