@@ -148,14 +148,15 @@ def add_scored_sentiment(df: DataFrame, factory: ModelFactory, text_col: str = "
     return df.withColumn(out, model_result(factory, F.col(text_col), batched))
 
 
-def label_records(records: DataFrame, seed: int = 0, factory: ModelFactory | None = None, out: str = "sentiment") -> DataFrame:
+def label_records(records: DataFrame, seed: int = 0, factory: ModelFactory | None = None, out: str = "sentiment", batched: bool = False) -> DataFrame:
     """Label broker records: decoded ``value`` text plus a sentiment.
 
     Without a model the label is the seeded draw on the record's identity
     (topic, partition, offset); with one it is the model's label for the
-    text, decoded as UTF-8 with invalid bytes repaired.
+    text, decoded as UTF-8 with invalid bytes repaired. A ``batched`` model
+    takes a list of texts and returns a result for each.
     """
     decoded = records.withColumn("value", decode_utf8("value"))
     if factory is None:
         return random_sentiment(decoded, seed, ("topic", "partition", "offset"), out)
-    return decoded.withColumn(out, model_label(factory, F.col("value")))
+    return decoded.withColumn(out, model_label(factory, F.col("value"), batched))

@@ -58,6 +58,7 @@ def chat_to_decisions(
     factory: ModelFactory | None = None,
     watermark: str | None = None,
     time_from_key: bool = False,
+    batched: bool = False,
 ) -> DataFrame:
     """Chat-topic records to decision records ``key, value``, one per non-empty minute.
 
@@ -65,11 +66,12 @@ def chat_to_decisions(
     one, the model labels the decoded text. ``watermark`` makes the job a
     valid append-mode stream. ``time_from_key`` takes event time from
     ``<channel>-<millis>`` keys where present (replayed history carries its
-    publish time as record time), else from the record.
+    publish time as record time), else from the record. A ``batched`` model
+    takes a list of texts at a time.
     """
     if time_from_key:
         records = records.withColumn("timestamp", event_time_from_key(decode_utf8("key"), F.col("timestamp")))
-    labelled = label_records(records, seed, factory)
+    labelled = label_records(records, seed, factory, batched=batched)
     summary = dominant_sentiment(labelled, watermark=watermark, seeded=factory is None)
     return encode_decisions(decide(summary, seed))
 

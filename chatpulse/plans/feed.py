@@ -35,11 +35,11 @@ def order_by_event_time(messages: DataFrame) -> DataFrame:
     return number_rows(rows, list(FEED_ORDER)).select("position", *FEED_COLUMNS)
 
 
-def scored_feed(messages: DataFrame, listings: DataFrame, factory: ModelFactory) -> DataFrame:
+def scored_feed(messages: DataFrame, listings: DataFrame, factory: ModelFactory, batched: bool = False) -> DataFrame:
     """Kept messages in event-time order, each with the classifier's first result."""
     rows = kept_messages(messages, listings).select(*FEED_COLUMNS)
     numbered = number_rows(rows, list(FEED_ORDER))
-    scored = add_scored_sentiment(numbered, factory)
+    scored = add_scored_sentiment(numbered, factory, batched=batched)
     return scored.select(
         "position",
         *FEED_COLUMNS,

@@ -26,13 +26,14 @@ def decision_stream(
     factory: ModelFactory | None = None,
     delay: str = WATERMARK_DELAY,
     time_from_key: bool = False,
+    batched: bool = False,
 ) -> DataFrame:
     """Streaming ``key, value`` decisions from streaming chat-topic records.
 
     With ``time_from_key`` the watermark and windows follow the event time
     in the record keys instead of the record time.
     """
-    return chat_to_decisions(records, seed, factory, watermark=delay, time_from_key=time_from_key)
+    return chat_to_decisions(records, seed, factory, watermark=delay, time_from_key=time_from_key, batched=batched)
 
 
 def start_decisions_to_folder(records: DataFrame, sink: str, checkpoint: str, seed: int = 0, trigger: Trigger = AVAILABLE_NOW, factory: ModelFactory | None = None):

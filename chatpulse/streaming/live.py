@@ -8,6 +8,8 @@ topic from Kafka at the latest offsets and runs without end.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators.decisions import encode_decisions
@@ -53,8 +55,15 @@ def start_chat_to_decisions_live(
     checkpoint: str,
     seed: int = 0,
     trigger_interval: str | None = None,
+    starts: Mapping[int, int] | str = "latest",
+    time_from_key: bool = True,
 ):
-    """The shipped deployment: chat topic from the latest offsets to the decision topic, without end."""
+    """The shipped deployment: chat topic to the decision topic, without end.
+
+    ``starts`` is an offset per partition, or where to start in all of them. Spark
+    publishes records with the time of publishing, so minutes follow the event
+    time in the keys unless ``time_from_key`` is off.
+    """
     use_utc(spark)
-    records = read_topic_stream(spark, conn, chat_topic, "latest")
-    return write_topic_stream(decision_stream(records, seed), conn, decision_topic, checkpoint, trigger_interval)
+    records = read_topic_stream(spark, conn, chat_topic, starts)
+    return write_topic_stream(decision_stream(records, seed, time_from_key=time_from_key), conn, decision_topic, checkpoint, trigger_interval)
