@@ -31,6 +31,18 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _rows(*pairs: tuple[str, str]) -> Column:
+    """Several rows (u, v) from one, each given by two expressions."""
+    return F.inline(F.array(*(F.struct(F.expr(u).alias("u"), F.expr(v).alias("v")) for u, v in pairs)))
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether each larger end (u) has one smaller end (v) that is nobody's larger end, so v is the class."""
+    places = edges.select(_rows(("u", "1"), ("v", "0")))
+    above = places.groupBy("u").agg(F.sum("v").alias("above"), F.min("v").alias("least"))
+    return above.where("above > 1 or above = 1 and least = 0").agg(F.count("*")).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): each linked id with the smallest id it reaches (id, class_id).
 
@@ -40,22 +52,12 @@ def components(links: DataFrame) -> DataFrame:
     edges = stored(
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "edges"
     )
-    state = None
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        edges = stored(
-            small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", "m"))
-            .distinct(),
-            "edges",
-        )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    while not _is_settled(edges):
+        both = edges.select(_rows(("u", "v"), ("v", "u")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("v"), F.least("u", "m").alias("m"))
+        large = edges.join(least, "v").select("u", F.col("m").alias("v"))
+        small = large.join(large.groupBy("u").agg(F.min("v").alias("m")), "u").select(_rows(("u", "m"), ("v", "m")))
+        edges = stored(small.where("u != v").distinct(), "edges")
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("class_id")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("class_id")).union(roots)
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chatpulse.llm import fixity, language_id, mixing, near_documents, near_vectors, packing, quality_rules
+from chatpulse.llm import fixity, language_id, linking, mixing, near_documents, near_vectors, packing, quality_rules
 from chatpulse.llm import repeated_passages, transcripts
 from chatpulse.llm.quality_classifier import score_quality
 
@@ -56,6 +56,19 @@ def test_dart_signatures_agree_as_often_as_the_weighted_similarity():
     assert abs((sketch[0] == sketch[1]).mean() - shared / union) < 0.03
 
 
+def test_components_reach_the_smallest_id_along_any_links(spark):
+    rng = random.Random(4)
+    links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (3, 2), (2, 3), (3, 2)]
+    links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)]
+    least = {i: i for pair in links if pair[0] != pair[1] for i in pair}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    got = linking.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len(least) and {r.id: r.class_id for r in got} == least
+
+
 def test_a_passage_inside_other_text_is_found_in_the_later_document(docs, texts):
     rows = repeated_passages.repeated_passages(docs).collect()
     assert {(r.doc_id, r.kept_doc_id) for r in rows} == {(1, 0), (2, 0), (7, 6)}
