@@ -21,7 +21,7 @@ from chatpulse.session import work_dir
 SIMILARITY = 0.8
 MAX_SWEEPS = 100
 #: Orders tried in one sweep; each compares an item with two others of its bucket.
-ORDERS = 8
+ORDERS = 16
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -106,11 +106,11 @@ def _rare_buckets(sets: DataFrame, similarity: float) -> DataFrame:
     return rare.join(rare.groupBy("key").agg(F.count("*").alias("n"), F.max("near").alias("any")).where("n > 1 and any").select("key"), "key")
 
 
-def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several classes, with their class_id."""
+def _mixed(members: DataFrame, classes: DataFrame, *gathered: Column) -> DataFrame:
+    """Members of the buckets that hold several classes, with their class_id and what is gathered from the bucket."""
     placed = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    split = placed.groupBy("key").agg(F.min("class_id").alias("p"), F.max("class_id").alias("q")).where("p < q")
-    return placed.join(split.select("key"), "key")
+    buckets = placed.groupBy("key").agg(F.min("class_id").alias("p"), F.max("class_id").alias("q"), *gathered)
+    return placed.join(buckets.where("p < q").drop("p", "q"), "key")
 
 
 def similar_classes(
@@ -132,16 +132,13 @@ def similar_classes(
     sets = stored(elements_of(met), "elements")
     links = stored(exact_links(pairs, sets, similarity), "links")
     classes = components(links)
-    mixed = _placed(members, classes).select("id").distinct()
+    mixed = _mixed(members, classes).select("id").distinct()
     members = stored(_rare_buckets(sets.join(mixed, "id", "left_semi"), similarity), "buckets")
     for sweep in range(1, MAX_SWEEPS):
-        mixed = _placed(members, classes)
         orders = [F.when(F.col("near"), F.xxhash64("id", F.lit(sweep), F.lit(k))) for k in range(ORDERS)]
         item = F.struct("id", "class_id")
-        ends = mixed.groupBy("key").agg(
-            F.array(*(pick(item, order) for order in orders for pick in (F.min_by, F.max_by))).alias("others")
-        )
-        across = mixed.join(ends, "key").select("id", "class_id", F.explode("others").alias("other"))
+        others = F.array(*(pick(item, order) for order in orders for pick in (F.min_by, F.max_by))).alias("others")
+        across = _mixed(members, classes, others).select("id", "class_id", F.explode("others").alias("other"))
         fresh = (
             across.where("class_id != other.class_id")
             .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"))
