@@ -11,7 +11,11 @@
 Folder streams read Parquet files of the table's schema as they land in
 ``source_dir`` and keep sinks and checkpoints under ``out_dir``.
 
-Outputs are Parquet folders; jobs with a ``line`` column also write a text
+``--once`` handles what has arrived and stops. Add ``--more-to-come`` to all runs but
+the last: minutes completed by a run's last rows are then written by the next run, and
+the runs together write what a single one without a stop would.
+
+Outputs are new Parquet folders; jobs with a ``line`` column also write a text
 folder. ``ingest_chat`` writes ``records`` and ``rejects`` folders; the
 action job writes its rejects beside its output.
 """
@@ -42,19 +46,13 @@ def batch_jobs() -> dict:
 
 def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int | None = None) -> None:
     """Run one batch job and write its output (and rejects, where it has them) under ``out_dir``."""
-    if job == "ingest_chat":
-        records, rejects = ingest.ingest_chat(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir))
-        ingest.write_ingest(records, rejects, f"{out_dir}/{job}")
-        return
-    if job == "decisions_to_actions":
-        done, rejects = actions.actions_and_rejects(tables.decision_records(spark, tables_dir))
-        done.write.mode("overwrite").parquet(f"{out_dir}/{job}")
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/{job}_rejects")
-        return
     fn = batch_jobs()[job]
-    kwargs = {"seed": seed} if seed is not None and "seed" in inspect.signature(fn).parameters else {}
-    df = fn(spark, tables_dir, **kwargs)
-    df.write.mode("overwrite").parquet(f"{out_dir}/{job}")
+    takes = inspect.signature(fn).parameters
+    kwargs = {"seed": seed} if seed is not None and "seed" in takes else {}
+    if "out_dir" in takes:
+        df = fn(spark, tables_dir, out_dir=f"{out_dir}/{job}", **kwargs)
+    else:
+        df = tables.written(fn(spark, tables_dir, **kwargs), f"{out_dir}/{job}")
     if "line" in df.columns:
         order = ("position",) if "position" in df.columns else ()
         feed.write_lines(df, f"{out_dir}/{job}_lines", order)
@@ -67,9 +65,9 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> list:
     from chatpulse.streaming import decisions as decisions_stream
     from chatpulse.streaming import ingest as ingest_stream
     from chatpulse.streaming import live
-    from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger
+    from chatpulse.streaming.runner import Trigger
 
-    trigger = AVAILABLE_NOW if args.once else Trigger(processing_time=args.interval)
+    trigger = Trigger(more_to_come=args.more_to_come) if args.once else Trigger(processing_time=args.interval)
     out = args.out_dir
     if args.job == "decisions":
         source = tables.read_stream_folder(spark, args.source_dir, tables.CHAT_RECORDS)
@@ -108,6 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     streamer.add_argument("--listings")
     streamer.add_argument("--interval", default="10 seconds")
     streamer.add_argument("--once", action="store_true")
+    streamer.add_argument("--more-to-come", action="store_true")
     streamer.add_argument("--seed", type=int, default=None)
     streamer.add_argument("--bootstrap")
     streamer.add_argument("--chat-topic")

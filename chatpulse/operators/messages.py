@@ -9,6 +9,7 @@ from chatpulse.functions.keys import epoch_millis, message_key
 
 MISSING_CHANNEL = "missing channel"
 MISSING_TIMESTAMP = "missing timestamp"
+CHAT_TOPIC = "chat-messages"
 
 
 def not_echo() -> Column:
@@ -56,6 +57,36 @@ def split_malformed(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid_messages(messages), malformed_messages(messages)
 
 
+def topic_records(messages: DataFrame, topic: str = CHAT_TOPIC) -> DataFrame:
+    """Messages as a reader of the chat topic sees them, with event time as record time, plus the channel.
+
+    The offset is a hash of the message rather than a position: a message that
+    is written again gets the same identity, and so the same seeded label.
+    """
+    identity = F.xxhash64("id", "received_at", "channel", "timestamp", "content")
+    millis = epoch_millis("timestamp")
+    return messages.select(
+        message_key("channel", millis).cast("binary").alias("key"),
+        F.col("content").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.shiftrightunsigned(identity, 1).alias("offset"),
+        F.timestamp_millis(millis).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.col("channel"),
+    )
+
+
+def prepared_from_records(records: DataFrame) -> DataFrame:
+    """The columns of ``prepare_messages`` from written ``topic_records``."""
+    return records.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.unix_millis("timestamp").alias("timestamp"),
+        "channel",
+    )
+
+
 def prepare_messages(messages: DataFrame) -> DataFrame:
     """Shape messages as chat-topic records: key, value (text), epoch-ms time, channel."""
     millis = epoch_millis("timestamp")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators.audits import decision_delay_percentiles
 from chatpulse.operators.decisions import decisions_to_actions, duplicate_decisions_audit, malformed_decisions
-from chatpulse.session import use_utc
+from chatpulse.session import use_utc, work_dir
 from chatpulse.sources import tables
 
 
@@ -15,9 +15,12 @@ def actions_and_rejects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decisions_to_actions(records), malformed_decisions(records)
 
 
-def decisions_to_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key press for each readable decision record."""
-    return decisions_to_actions(tables.decision_records(spark, tables_dir))
+def decisions_to_actions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Key press for each readable decision record, written to ``out_dir``; the others go to ``<out_dir>_rejects``."""
+    out_dir = out_dir or work_dir(spark, "decisions_to_actions")
+    actions, rejects = actions_and_rejects(tables.decision_records(spark, tables_dir))
+    rejects.write.parquet(f"{out_dir}_rejects")
+    return tables.written(actions, out_dir)
 
 
 def malformed_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The flagship job reads the chat topic's records, labels each, finds the
 dominant label per event-time minute and publishes one decision per
-non-empty minute. The plan is a scan, two partial-then-final hash
-aggregations and projections: no Python, no sort, and two shuffles whose
-size is bounded by minutes x labels, whatever the number of records.
+non-empty minute. With seeded labels the plan is a scan, one partial-then-final
+hash aggregation and projections: no Python, no sort, and one shuffle whose
+size is bounded by minutes x tasks. A model's labels take a second aggregation.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from chatpulse.operators.windows import (
     ties_of_known_values,
     window_value_counts,
 )
-from chatpulse.session import use_utc
+from chatpulse.session import use_utc, work_dir
 from chatpulse.sources import tables
 
 SENTIMENT = "sentiment"
@@ -165,16 +165,23 @@ def chat_messages_to_actions(messages: DataFrame, listings: DataFrame, seed: int
 # Jobs over the stored tables -------------------------------------------------
 
 
-def chat_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """Seeded label per chat-topic record, dominant label per minute, one encoded decision (key, JSON value) per non-empty minute."""
+def chat_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Seeded label per chat-topic record, dominant label per minute, one encoded decision (key, JSON value) per non-empty minute.
+
+    The decisions are written to ``out_dir``, by default a new work folder, and read back.
+    """
     use_utc(spark)
-    return chat_to_decisions(tables.chat_records(spark, tables_dir), seed)
+    decisions = chat_to_decisions(tables.chat_records(spark, tables_dir), seed)
+    return tables.written(decisions, out_dir or work_dir(spark, "chat_to_decisions"))
 
 
-def chat_to_decisions_with_model_job(spark: SparkSession, tables_dir: str, seed: int = 0, factory: ModelFactory = keyword_factory) -> DataFrame:
+def chat_to_decisions_with_model_job(
+    spark: SparkSession, tables_dir: str, seed: int = 0, factory: ModelFactory = keyword_factory, out_dir: str | None = None
+) -> DataFrame:
     """The same with a user model labelling the decoded text."""
     use_utc(spark)
-    return chat_to_decisions(tables.chat_records(spark, tables_dir), seed, factory)
+    decisions = chat_to_decisions(tables.chat_records(spark, tables_dir), seed, factory)
+    return tables.written(decisions, out_dir or work_dir(spark, "chat_to_decisions_with_model"))
 
 
 def chat_to_decisions_per_channel_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -220,12 +227,13 @@ def model_sentiment_counts_per_minute_job(spark: SparkSession, tables_dir: str,
     return sentiment_counts(tables.chat_records(spark, tables_dir), factory=factory)
 
 
-def chat_messages_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """Raw chat through the ingest rules to encoded decisions, labels seeded by message id."""
+def chat_messages_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Raw chat through the ingest rules to encoded decisions, labels seeded by message id; written like the others."""
     use_utc(spark)
-    return chat_messages_to_decisions(
+    decisions = chat_messages_to_decisions(
         tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir), seed
     )
+    return tables.written(decisions, out_dir or work_dir(spark, "chat_messages_to_decisions"))
 
 
 def chat_messages_to_actions_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:

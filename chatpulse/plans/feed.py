@@ -13,7 +13,7 @@ from chatpulse.operators.messages import drop_echo
 from chatpulse.operators.ordering import number_rows
 from chatpulse.operators.sentiment import ModelFactory, add_scored_sentiment, add_sentiment, random_sentiment
 from chatpulse.plans.decisions import kept_messages
-from chatpulse.session import use_utc
+from chatpulse.session import use_utc, work_dir
 from chatpulse.sources import tables
 
 FEED_COLUMNS = ("id", "timestamp", "channel", "author", "content")
@@ -75,7 +75,7 @@ def write_lines(lines: DataFrame, out_dir: str, order: tuple[str, ...] = ()) ->
     """
     if order:
         lines = lines.orderBy(*order)
-    lines.select("line").write.mode("overwrite").text(out_dir)
+    lines.select("line").write.text(out_dir)
 
 
 def random_sentiment_job(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -99,10 +99,13 @@ def order_by_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_by_event_time(tables.chat_messages(spark, tables_dir))
 
 
-def scored_feed_job(spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory) -> DataFrame:
-    """Listed-channel messages in time order with the model's result."""
+def scored_feed_job(
+    spark: SparkSession, tables_dir: str, factory: ModelFactory = keyword_factory, out_dir: str | None = None
+) -> DataFrame:
+    """Listed-channel messages in time order with the model's result, written to ``out_dir`` or a new work folder."""
     use_utc(spark)
-    return scored_feed(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir), factory)
+    scored = scored_feed(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir), factory)
+    return tables.written(scored, out_dir or work_dir(spark, "scored_feed"))
 
 
 def incoming_log_lines_job(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None) -> DataFrame:
@@ -111,10 +114,17 @@ def incoming_log_lines_job(spark: SparkSession, tables_dir: str, clock: dt.datet
     return incoming_log_lines(tables.chat_messages(spark, tables_dir), clock)
 
 
-def scored_log_lines_job(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None, factory: ModelFactory = keyword_factory) -> DataFrame:
-    """One ``OUT:`` log line per scored-feed message."""
+def scored_log_lines_job(
+    spark: SparkSession,
+    tables_dir: str,
+    clock: dt.datetime | None = None,
+    factory: ModelFactory = keyword_factory,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """One ``OUT:`` log line per scored-feed message, written to ``out_dir`` or a new work folder."""
     use_utc(spark)
-    return scored_log_lines(scored_feed_job(spark, tables_dir, factory), clock)
+    scored = scored_feed(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir), factory)
+    return tables.written(scored_log_lines(scored, clock), out_dir or work_dir(spark, "scored_log_lines"))
 
 
 # Cross-check SQL (DuckDB, tables as views under their own names) ---------------

@@ -15,29 +15,35 @@ from chatpulse.operators.directory import (
     malformed_listings,
     subscribed_messages,
 )
-from chatpulse.operators.messages import drop_echo, malformed_messages, prepare_messages, split_malformed
-from chatpulse.session import use_utc
+from chatpulse.operators.messages import (
+    drop_echo,
+    malformed_messages,
+    prepared_from_records,
+    split_malformed,
+    topic_records,
+)
+from chatpulse.session import use_utc, work_dir
 from chatpulse.sources import tables
 
 
 def ingest_chat(messages: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(records, rejects)``: keyed chat-topic records and messages that cannot be keyed."""
+    """``(records, rejects)``: chat-topic records and messages that cannot be keyed."""
     valid, rejects = split_malformed(messages)
     kept = subscribed_messages(valid, directory_channels(listings))
-    return prepare_messages(kept), rejects
-
+    return topic_records(kept), rejects
 
-def write_ingest(records: DataFrame, rejects: DataFrame, out_dir: str) -> None:
-    """Write records and rejects as two Parquet folders under ``out_dir``."""
-    records.write.mode("overwrite").parquet(f"{out_dir}/records")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
 
+def ingest_chat_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keyed chat-topic records from raw chat (echoes dropped, unlisted channels skipped).
 
-def ingest_chat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed chat-topic records from raw chat (echoes dropped, unlisted channels skipped)."""
+    Writes ``records``, which the decision jobs can read, and ``rejects`` under
+    ``out_dir`` (by default a new work folder) and returns the written records.
+    """
     use_utc(spark)
-    records, _ = ingest_chat(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir))
-    return records
+    out_dir = out_dir or work_dir(spark, "ingest_chat")
+    records, rejects = ingest_chat(tables.chat_messages(spark, tables_dir), tables.stream_listings(spark, tables_dir))
+    rejects.write.parquet(f"{out_dir}/rejects")
+    return prepared_from_records(tables.written(records, f"{out_dir}/records"))
 
 
 def malformed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,15 +62,8 @@ STREAM_LISTING = T.StructType(
     ]
 )
 
-# A chat-topic record as the ingest job shapes it.
-PREPARED_MESSAGE = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("channel", T.StringType()),
-    ]
-)
+# A chat-topic record as the ingest job writes it to a folder: readers of the topic skip the channel.
+INGESTED_RECORD = T.StructType([*BROKER_RECORD.fields, T.StructField("channel", T.StringType())])
 
 # A decision record: window key and JSON payload.
 DECISION = T.StructType(

@@ -74,3 +74,9 @@ def read_stream_folder(spark: SparkSession, folder: str, name: str, max_files_pe
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and read them back, so that later steps do not compute them again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.operators.directory import directory_channels, subscribed_messages
-from chatpulse.operators.messages import malformed_messages, prepare_messages, valid_messages
+from chatpulse.operators.messages import (
+    malformed_messages,
+    prepare_messages,
+    prepared_from_records,
+    topic_records,
+    valid_messages,
+)
 from chatpulse.plans.feed import incoming_log_lines
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 from chatpulse.sources.kafka import KafkaConnection, write_topic_stream
-from chatpulse.sources.schemas import PREPARED_MESSAGE
+from chatpulse.sources.schemas import INGESTED_RECORD
 from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
@@ -28,8 +34,8 @@ def kept_stream(messages: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def start_ingest(messages: DataFrame, listings: DataFrame, records_sink: str, rejects_sink: str, checkpoints: str, trigger: Trigger = AVAILABLE_NOW):
-    """Two queries over one source: keyed records and rejects, each with its own checkpoint."""
-    records = prepare_messages(kept_stream(messages, listings))
+    """Two queries over one source: chat-topic records and rejects, each with its own checkpoint."""
+    records = topic_records(kept_stream(messages, listings))
     rejects = malformed_messages(messages)
     return (
         start_folder_sink(records, records_sink, f"{checkpoints}/records", trigger=trigger),
@@ -44,7 +50,7 @@ def ingest_chat_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     listings = tables.stream_listings(spark, tables_dir)
     drain(*start_ingest(messages, listings, run.sink("records"), run.sink("rejects"), run.checkpoint()))
-    return read_sink(spark, run.sink("records"), PREPARED_MESSAGE)
+    return prepared_from_records(read_sink(spark, run.sink("records"), INGESTED_RECORD))
 
 
 def start_incoming_log(messages: DataFrame, sink: str, checkpoint: str, clock: dt.datetime, trigger: Trigger = AVAILABLE_NOW):

@@ -17,18 +17,38 @@ from pyspark.sql.types import StructType
 from chatpulse.session import work_dir
 
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 @dataclass(frozen=True)
 class Trigger:
-    """When micro-batches run: ``available_now`` drains what exists and stops."""
+    """When micro-batches run: ``available_now`` drains what exists and stops.
+
+    A run normally ends with a batch without data that closes the minutes its last
+    rows completed. That also moves the watermark on, so rows of a later run could
+    be dropped that a run without a stop would have kept. ``more_to_come`` leaves
+    the closing to the next run.
+    """
 
     available_now: bool = True
     processing_time: str | None = None
+    more_to_come: bool = False
 
     def apply(self, writer):
         if self.processing_time:
             return writer.trigger(processingTime=self.processing_time)
         return writer.trigger(availableNow=True)
 
+    def start(self, spark: SparkSession, writer, *path: str) -> StreamingQuery:
+        """Start the query; it keeps the settings that the session has at this moment."""
+        before = spark.conf.get(EMPTY_BATCHES)
+        if self.more_to_come:
+            spark.conf.set(EMPTY_BATCHES, "false")
+        try:
+            return self.apply(writer).start(*path)
+        finally:
+            spark.conf.set(EMPTY_BATCHES, before)
+
 
 AVAILABLE_NOW = Trigger()
 
@@ -45,7 +65,7 @@ def start_folder_sink(
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return trigger.apply(writer).start(path)
+    return trigger.start(df.sparkSession, writer, path)
 
 
 def start_batches(df: DataFrame, handler, checkpoint: str, trigger: Trigger = AVAILABLE_NOW, output_mode: str = "append") -> StreamingQuery:
@@ -55,7 +75,7 @@ def start_batches(df: DataFrame, handler, checkpoint: str, trigger: Trigger = AV
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
     )
-    return trigger.apply(writer).start()
+    return trigger.start(df.sparkSession, writer)
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:

@@ -2,6 +2,7 @@
 
 from chatpulse.models import keyword_factory
 from chatpulse.plans import decisions, feed, ingest
+from chatpulse.sources import tables
 
 
 def _plan(df) -> str:
@@ -13,7 +14,7 @@ def _python_nodes(plan: str) -> int:
 
 
 def test_flagship_reads_four_columns_and_shuffles_once(spark, sf01):
-    plan = _plan(decisions.chat_to_decisions_job(spark, sf01))
+    plan = _plan(decisions.chat_to_decisions(tables.chat_records(spark, sf01)))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan
@@ -21,18 +22,20 @@ def test_flagship_reads_four_columns_and_shuffles_once(spark, sf01):
 
 
 def test_seeded_labels_and_buttons_stay_in_the_jvm(spark, sf01):
-    for job in (decisions.chat_messages_to_decisions_job, decisions.chat_to_decisions_per_channel_job, feed.random_sentiment_job):
+    raw = decisions.chat_messages_to_decisions(tables.chat_messages(spark, sf01), tables.stream_listings(spark, sf01))
+    assert _python_nodes(_plan(raw)) == 0
+    for job in (decisions.chat_to_decisions_per_channel_job, feed.random_sentiment_job):
         assert _python_nodes(_plan(job(spark, sf01))) == 0
 
 
 def test_model_labels_use_one_arrow_python_step(spark, sf01):
-    plan = _plan(decisions.chat_to_decisions_with_model_job(spark, sf01, factory=keyword_factory))
+    plan = _plan(decisions.chat_to_decisions(tables.chat_records(spark, sf01), factory=keyword_factory))
     assert plan.count("ArrowEvalPython") == 1
     assert "BatchEvalPython" not in plan
 
 
 def test_ingest_never_shuffles_the_chat(spark, sf01):
-    plan = _plan(ingest.ingest_chat_job(spark, sf01))
+    plan = _plan(ingest.ingest_chat(tables.chat_messages(spark, sf01), tables.stream_listings(spark, sf01))[0])
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "Exchange hashpartitioning" not in plan
     assert "IsNotNull(channel)" in plan and "IsNotNull(timestamp)" in plan

@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from chatpulse.operators.windows import flatten_window, most_common_in_window
+from chatpulse.operators.messages import prepared_from_records
 from chatpulse.plans import actions, chat_stats, decisions, feed, ingest
 from chatpulse.sources import tables
 from chatpulse.streaming import actions as actions_stream
@@ -13,7 +14,7 @@ from chatpulse.streaming import decisions as decisions_stream
 from chatpulse.streaming import feed as feed_stream
 from chatpulse.streaming import ingest as ingest_stream
 from chatpulse.streaming import live
-from chatpulse.streaming.runner import drain, rows_dropped_by_watermark, start_folder_sink
+from chatpulse.streaming.runner import Trigger, drain, rows_dropped_by_watermark, start_folder_sink
 
 
 def _rows(df):
@@ -90,12 +91,40 @@ def test_stateless_stream_restart_neither_loses_nor_repeats(spark, sf01, scratch
         part.write.parquet(f"{source}/part={i}")
         stream = tables.read_stream_folder(spark, source, tables.CHAT_MESSAGES).drop("part")
         drain(*ingest_stream.start_ingest(stream, listings, f"{scratch_dir}/records", f"{scratch_dir}/rejects", f"{scratch_dir}/cp"))
-    got = _rows(spark.read.parquet(f"{scratch_dir}/records"))
+    got = _rows(prepared_from_records(spark.read.parquet(f"{scratch_dir}/records")))
     assert got == _rows(ingest.ingest_chat_job(spark, sf01))
     rejects = _rows(spark.read.parquet(f"{scratch_dir}/rejects"))
     assert rejects == _rows(ingest.malformed_messages_job(spark, sf01))
 
 
+def test_ingested_folder_feeds_the_decision_stream_in_the_right_minutes(spark, sf01, scratch_dir):
+    ingest.ingest_chat_job(spark, sf01, out_dir=f"{scratch_dir}/chat")
+    records = tables.read_stream_folder(spark, f"{scratch_dir}/chat/records", tables.CHAT_RECORDS)
+    drain(decisions_stream.start_decisions_to_folder(records, f"{scratch_dir}/out", f"{scratch_dir}/cp"))
+    kept = decisions.kept_messages(tables.chat_messages(spark, sf01), tables.stream_listings(spark, sf01))
+    times = [r.timestamp for r in kept.select("timestamp").collect()]
+    closed = {t.replace(second=0, microsecond=0) for t in times}
+    closed = {t for t in closed if t + dt.timedelta(seconds=65) <= max(times)}
+    got = [r.key.split("_")[0] for r in spark.read.parquet(f"{scratch_dir}/out").collect()]
+    assert sorted(got) == sorted(spark.createDataFrame([(t,) for t in closed], "t timestamp").selectExpr("cast(t as string) t").toPandas().t)
+
+
+def test_restarted_decisions_equal_those_of_a_run_without_a_stop(spark, scratch_dir):
+    # Made-up records: each part brings rows 20 seconds older than the newest of the part before.
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    for part in range(4):
+        rows = [("t", 0, part * 90 + i, start + dt.timedelta(seconds=part * 70 + i), None, b"x") for i in range(90)]
+        for run in ("whole", "parts"):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/{run}/part={part}")
+        source = spark.readStream.schema(schema).parquet(f"{scratch_dir}/parts").drop("part")
+        drain(decisions_stream.start_decisions_to_folder(source, f"{scratch_dir}/b", f"{scratch_dir}/cp-b", trigger=Trigger(more_to_come=part < 3)))
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/whole").drop("part")
+    drain(decisions_stream.start_decisions_to_folder(source, f"{scratch_dir}/a", f"{scratch_dir}/cp-a"))
+    whole = _rows(spark.read.parquet(f"{scratch_dir}/a"))
+    assert whole == _rows(spark.read.parquet(f"{scratch_dir}/b")) and len(whole) == 4
+
+
 def _step_rows(spark, rows):
     return spark.createDataFrame(
         [(dt.datetime(2024, 2, 17, 18, m, s, tzinfo=dt.timezone.utc), label) for m, s, label in rows],
