@@ -249,7 +249,7 @@ def test_continuous_trigger_drains_and_stops_cleanly(spark, sf01, scratch_dir):
         query.processAllAvailable()
         query.stop()
         assert query.exception() is None
-    assert _rows(spark.read.parquet(f"{scratch_dir}/records")) == _rows(ingest.ingest_chat_job(spark, sf01))
+    assert _rows(prepared_from_records(spark.read.parquet(f"{scratch_dir}/records"))) == _rows(ingest.ingest_chat_job(spark, sf01))
 
 
 def test_model_decision_stream_emits_the_closed_minutes_of_the_batch_job(spark, sf01):
