@@ -5,23 +5,26 @@ the last item of its bucket, which settles buckets of up to three items and
 joins the members of a dense group. Items of buckets that still hold several
 classes are dealt anew by their rarest elements: two sets can only be similar if
 they share one of these, while a passage that thousands of unlike items have in
-common is not among them. Those buckets are gone through in several orders until
-no further link turns up.
+common is not among them. In those buckets every pair of two classes is looked
+at, in blocks, through short outlines of the sets. An outline never hides a
+similar pair, and the few pairs it lets through are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.llm.words import mix
 from chatpulse.session import work_dir
 
 SIMILARITY = 0.8
-MAX_SWEEPS = 100
-#: Orders tried in one sweep; each compares an item with two others of its bucket.
-ORDERS = 16
+#: A fuller bucket is looked at in blocks of about this many items, each pair of blocks on its own.
+BLOCK = 1024
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -106,13 +109,91 @@ def _rare_buckets(sets: DataFrame, similarity: float) -> DataFrame:
     return rare.join(rare.groupBy("key").agg(F.count("*").alias("n"), F.max("near").alias("any")).where("n > 1 and any").select("key"), "key")
 
 
-def _mixed(members: DataFrame, classes: DataFrame, *gathered: Column) -> DataFrame:
-    """Members of the buckets that hold several classes, with their class_id and what is gathered from the bucket."""
+def _mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes, with their class_id and the bucket's size n."""
     placed = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    buckets = placed.groupBy("key").agg(F.min("class_id").alias("p"), F.max("class_id").alias("q"), *gathered)
+    buckets = placed.groupBy("key").agg(F.min("class_id").alias("p"), F.max("class_id").alias("q"), F.count("*").alias("n"))
     return placed.join(buckets.where("p < q").drop("p", "q"), "key")
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each set (id, elements) its size and outline: a bit per hashed place, set where an odd number of elements fall.
+
+    Two outlines differ in at most as many bits as the sets differ in elements.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
+            first = part.column("elements").offsets.to_numpy()
+            values = part.column("elements").values.to_numpy()[first[0] : first[-1]].view(np.uint64)
+            size = np.diff(first).astype(np.int64)
+            width = 2 ** np.ceil(np.log2(np.maximum(64, 2 * size))).astype(np.int64)
+            end = np.cumsum(width)
+            inside = mix(values) & np.repeat(width - 1, size).astype(np.uint64)
+            odd = np.bincount(np.repeat(end - width, size) + inside.astype(np.int64), minlength=end[-1]) & 1
+            offsets = np.concatenate([[0], end // 8]).astype(np.int32)
+            bits = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(odd))])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(size), bits], ["id", "size", "bits"])
+
+
+def _possible(items: dict[str, np.ndarray], bits: list[bytes], similarity: float, nearest: bool) -> Iterator[np.ndarray]:
+    """Pairs of places in one bucket whose classes differ and whose outlines allow the similarity."""
+    classes, sizes, own = items["class_id"], items["size"], items["own"]
+    widths = np.array([8 * len(b) for b in bits])
+    names, counts = np.unique(classes, return_counts=True)
+    apart = classes != names[counts.argmax()]
+    for width in np.unique(widths):
+        # Similar sets have outlines of equal width or one twice as wide, which is folded.
+        mine = np.flatnonzero((widths == width) | (widths == 2 * width))
+        folded = np.zeros((len(mine), width // 8), np.uint8)
+        for row, i in enumerate(mine):
+            folded[row] = np.bitwise_xor.reduce(np.frombuffer(bits[i], np.uint8).reshape(-1, width // 8))
+        signs = 1 - 2 * np.unpackbits(folded, axis=1).astype(np.float32)
+        rest = np.flatnonzero(apart[mine])
+        for at in range(0, len(rest), 512):
+            left = rest[at : at + 512]
+            i, j = mine[left][:, None], mine[None, :]
+            differ = (width - signs[left] @ signs.T) / 2
+            allowed = (classes[i] != classes[j]) & ((widths[i] == width) | (widths[j] == width))
+            allowed &= differ <= (1 - similarity) / (1 + similarity) * (sizes[i] + sizes[j]) + 1e-3
+            allowed &= np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j]) - 1e-6
+            if not own.all():  # two blocks of a fuller bucket: pairs inside a block are looked at elsewhere
+                allowed &= own[i] != own[j]
+            if nearest:
+                best = np.where(allowed, differ, np.inf).argmin(1)
+                some = np.flatnonzero(allowed[np.arange(len(left)), best])
+                yield np.stack([mine[left[some]], mine[best[some]]])
+            else:
+                x, y = np.nonzero(allowed)
+                yield np.stack([mine[left[x]], mine[y]])
+
+
+def _look(batches: Iterator[pa.RecordBatch], similarity: float, nearest: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = batch.column("items")
+        edges, fields = column.offsets.to_numpy(), column.values
+        numbers = {k: fields.field(k).to_numpy(zero_copy_only=False) for k in ("id", "class_id", "size", "own")}
+        for a, b in zip(edges[:-1], edges[1:]):
+            items = {k: v[a:b] for k, v in numbers.items()}
+            for x, y in _possible(items, fields.field("bits").slice(a, b - a).to_pylist(), similarity, nearest):
+                if len(x):
+                    ids = items["id"][x], items["id"][y]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ids)), pa.array(np.maximum(*ids))], ["a", "b"])
+
+
+def _possible_pairs(mixed: DataFrame, outlines: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of different classes in one bucket that may be similar: all, or only each item's nearest."""
+    blocks = F.ceil(F.col("n") / BLOCK)
+    placed = mixed.join(outlines, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    side, other = F.least("block", "with").alias("side"), F.greatest("block", "with").alias("other")
+    item = F.struct("id", "class_id", "size", "bits", (F.col("block") == F.least("block", "with")).alias("own"))
+    buckets = placed.groupBy("key", side, other).agg(F.collect_list(item).alias("items"), F.min("class_id").alias("p"), F.max("class_id").alias("q"))
+    return buckets.where("p < q").select("items").mapInArrow(
+        lambda batches: _look(batches, similarity, nearest), "a long, b long"
+    ).distinct()
+
+
 def similar_classes(
     keys: DataFrame,
     elements_of: Callable[[DataFrame], DataFrame],
@@ -127,28 +208,18 @@ def similar_classes(
     spread = keys.select("id", F.explode("keys").alias("key"))
     ends = spread.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
     members = stored(spread.join(ends, "key"), "buckets")
-    pairs = stored(_pairs(members), "pairs")
+    pairs = _pairs(members)
     met = members.select("id").distinct()
     sets = stored(elements_of(met), "elements")
     links = stored(exact_links(pairs, sets, similarity), "links")
     classes = components(links)
     mixed = _mixed(members, classes).select("id").distinct()
     members = stored(_rare_buckets(sets.join(mixed, "id", "left_semi"), similarity), "buckets")
-    for sweep in range(1, MAX_SWEEPS):
-        orders = [F.when(F.col("near"), F.xxhash64("id", F.lit(sweep), F.lit(k))) for k in range(ORDERS)]
-        item = F.struct("id", "class_id")
-        others = F.array(*(pick(item, order) for order in orders for pick in (F.min_by, F.max_by))).alias("others")
-        across = _mixed(members, classes, others).select("id", "class_id", F.explode("others").alias("other"))
-        fresh = (
-            across.where("class_id != other.class_id")
-            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"))
-            .distinct()
-            .join(pairs, ["a", "b"], "left_anti")
-        )
-        fresh = stored(fresh, "pairs")
+    outlines = stored(sets.join(mixed, "id", "left_semi").mapInArrow(_outlines, "id long, size long, bits binary"), "outlines")
+    # Each item's nearest of another class joins most of what belongs together, so few pairs are left for the full look.
+    for nearest in (True, False):
+        fresh = stored(_possible_pairs(_mixed(members, classes), outlines, similarity, nearest), "pairs")
         more = stored(exact_links(fresh, sets, similarity), "links")
-        if more.isEmpty():
-            break
-        pairs = pairs.union(fresh)
-        classes = components(classes.toDF("a", "b").union(more))
+        if not more.isEmpty():
+            classes = components(classes.toDF("a", "b").union(more))
     return classes

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chatpulse.llm import fixity, language_id, linking, mixing, near_documents, near_vectors, packing, quality_rules
 from chatpulse.llm import repeated_passages, transcripts
@@ -69,6 +70,17 @@ def test_components_reach_the_smallest_id_along_any_links(spark):
     assert len(got) == len(least) and {r.id: r.class_id for r in got} == least
 
 
+def test_single_links_in_a_large_bucket_of_unlike_items_are_found(spark):
+    rng = random.Random(5)
+    sets = [rng.sample(range(60), 30) for _ in range(4000)]
+    for i in range(8):
+        sets[3000 + i] = sets[i][1:] + [next(x for x in range(60) if x not in sets[i])]
+    rows = spark.createDataFrame(list(enumerate(sets)), "id long, elements array<long>")
+    keys = rows.select("id", F.array(F.lit(1).cast("long")).alias("keys"))
+    classes = linking.similar_classes(keys, lambda met: rows.join(met, "id", "left_semi")).where("id != class_id")
+    assert {(r.id, r.class_id) for r in classes.collect()} == {(3000 + i, i) for i in range(8)}
+
+
 def test_a_passage_inside_other_text_is_found_in_the_later_document(docs, texts):
     rows = repeated_passages.repeated_passages(docs).collect()
     assert {(r.doc_id, r.kept_doc_id) for r in rows} == {(1, 0), (2, 0), (7, 6)}
