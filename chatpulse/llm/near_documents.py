@@ -1,10 +1,11 @@
-"""Near-duplicate documents by weighted minwise signatures made of darts.
+"""Near-duplicate documents by minwise signatures made of darts.
 
 Every word shingle owns a region of weight by time in which darts fall at fixed,
 hashed places. A document throws the darts that land inside its shingles'
 weights and keeps the earliest one of each coordinate; two documents agree in a
-coordinate with a chance equal to their weighted Jaccard similarity. A long
-document needs no more darts than a short one. Coordinates are joined into bands,
+coordinate with a chance equal to their weighted Jaccard similarity. All shingles
+weigh the same here, so that is the similarity of the plain sets, by which links
+are defined. A long document needs no more darts than a short one. Coordinates are joined into bands,
 and documents that meet in a band are compared exactly.
 """
 
@@ -25,19 +26,13 @@ from chatpulse.llm.tables import read_table
 BANDS, ROWS = 24, 5
 
 
-def weighted_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, their weights, and where each text's start.
-
-    A shingle weighs 1 + ln(occurrences): repetition counts, but cannot outweigh the rest.
-    """
+def distinct_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, and where each text's start."""
     found, first = shingles(words(column))
     text = np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(first))
-    packed = np.sort((text << np.uint64(48)) | (found >> np.uint64(16)))
-    new = np.flatnonzero(np.concatenate([[True], packed[1:] != packed[:-1]])) if len(packed) else np.zeros(0, int)
-    times = np.diff(np.append(new, len(packed)))
-    distinct = packed[new]
+    distinct = np.unique((text << np.uint64(48)) | (found >> np.uint64(16)))
     at = np.searchsorted(distinct >> np.uint64(48), np.arange(len(column) + 1, dtype=np.uint64))
-    return distinct & np.uint64(2**48 - 1), 1 + np.log(times), at
+    return distinct & np.uint64(2**48 - 1), at
 
 
 def _uniform(seed: np.ndarray, stream: int) -> np.ndarray:
@@ -92,16 +87,16 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        elements, weights, first = weighted_shingles(part.column("text"))
+        elements, first = distinct_shingles(part.column("text"))
         some = np.diff(first) > 0
-        keys = band_keys(dart_signatures(elements, weights, first, bands * rows), bands)[some]
+        keys = band_keys(dart_signatures(elements, np.ones(len(elements)), first, bands * rows), bands)[some]
         keys = lists(keys.reshape(-1), np.concatenate([[0], np.cumsum(some * bands)]))
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("content"), keys], ["doc_id", "content", "keys"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        elements, _, first = weighted_shingles(part.column("text"))
+        elements, first = distinct_shingles(part.column("text"))
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists(elements, first)], ["id", "elements"])
 
 

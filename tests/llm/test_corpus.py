@@ -57,6 +57,12 @@ def test_dart_signatures_agree_as_often_as_the_weighted_similarity():
     assert abs((sketch[0] == sketch[1]).mean() - shared / union) < 0.03
 
 
+def test_a_text_is_near_its_own_repetition(spark):
+    rows = [(20 * k + i, " ".join([prose(100 + i, 150)] * (k + 1))) for k in range(3) for i in range(20)]
+    got = near_documents.near_duplicate_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i % 20 for i, _ in rows}
+
+
 def test_components_reach_the_smallest_id_along_any_links(spark):
     rng = random.Random(4)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (3, 2), (2, 3), (3, 2)]
