@@ -53,13 +53,16 @@ def fit_speakers(lines: DataFrame) -> dict[str, np.ndarray]:
     """Log probabilities of first roles, role changes and observations, counted from lines with a known ``role``."""
     known = observed(lines.where(F.col("role").isin(*ROLES)))
     before = F.lag("role").over(Window.partitionBy("conv_id", F.expr(f"line div {CHUNK_LINES}")).orderBy("line"))
-    counts = known.withColumn("before", before).groupBy("before", "role", "gap", "seen").count().collect()
+    opens = F.col("line") < CHUNK_LINES
+    counts = known.select(before.alias("before"), "role", "gap", "seen", opens.alias("opens"))
+    counts = counts.groupBy("before", "role", "gap", "seen", "opens").count().collect()
     first, change, seen = np.ones(3), np.ones((2, 3, 3)), np.full((3, 4 * LENGTHS), 0.1)
     for row in counts:
         role = ROLES.index(row.role)
         seen[role, row.seen] += row["count"]
         if row.before is None:
-            first[role] += row["count"]
+            # The first line of a later chunk does not begin a conversation.
+            first[role] += row["count"] * row.opens
         else:
             change[row.gap, ROLES.index(row.before), role] += row["count"]
     return {
