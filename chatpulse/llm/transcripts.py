@@ -154,7 +154,7 @@ def speakers(lines: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
 def chat_turns(lines: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """Transcripts as canonical turns: (conv_id, first_line, role, text, rendered).
 
-    A turn is a run of lines of one speaker, without the marker. ``rendered``
+    A turn is a run of lines of one speaker, without the marker and the blank lines after it. ``rendered``
     frames it as ``<|role|>``, the text and ``<|end|>``, each on lines of their own.
     """
     spoken = stored(speakers(lines, model).select("conv_id", "line", "text", "speaker"), "speakers")
@@ -167,5 +167,5 @@ def chat_turns(lines: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     turns = marked.groupBy("conv_id", "first_line").agg(
         F.first("speaker").alias("role"), F.array_sort(F.collect_list(F.struct("line", text.alias("text")))).alias("lines")
     )
-    turns = turns.select("conv_id", "first_line", "role", F.array_join("lines.text", "\n").alias("text"))
+    turns = turns.select("conv_id", "first_line", "role", F.regexp_replace(F.array_join("lines.text", "\n"), r"\n\s*$", "").alias("text"))
     return turns.withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n")))
