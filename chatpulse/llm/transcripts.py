@@ -158,11 +158,22 @@ def chat_turns(lines: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     frames it as ``<|role|>``, the text and ``<|end|>``, each on lines of their own.
     """
     spoken = stored(speakers(lines, model).select("conv_id", "line", "text", "speaker"), "speakers")
-    order = Window.partitionBy("conv_id").orderBy("line")
-    change = F.coalesce(F.col("speaker") != F.lag("speaker").over(order), F.lit(True))
-    marked = spoken.withColumn("change", change)
-    first = F.last(F.when(F.col("change"), F.col("line")), ignorenulls=True)
-    marked = marked.withColumn("first_line", first.over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Turn starts are found chunk by chunk; only each chunk's last speaker and last start are carried to the next.
+    spoken = spoken.withColumn("chunk", F.expr(f"line div {CHUNK_LINES}"))
+    inside = Window.partitionBy("conv_id", "chunk").orderBy("line")
+    changed = spoken.withColumn("start", F.when(F.col("speaker") != F.lag("speaker").over(inside), F.col("line")))
+    chunks = changed.groupBy("conv_id", "chunk").agg(
+        F.min_by("speaker", "line").alias("opening"), F.max_by("speaker", "line").alias("closing"),
+        F.min("line").alias("begin"), F.max("start").alias("latest"),
+    )
+    order = Window.partitionBy("conv_id").orderBy("chunk")
+    opens = F.coalesce(F.col("opening") != F.lag("closing").over(order), F.lit(True))
+    chunks = chunks.withColumn("own", F.when(opens, F.col("begin")))
+    before = F.last(F.coalesce("latest", "own"), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.select("conv_id", "chunk", F.coalesce("own", before).alias("carried"))
+    first = F.last("start", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    marked = changed.withColumn("first", first).join(chunks, ["conv_id", "chunk"])
+    marked = marked.withColumn("first_line", F.coalesce("first", "carried"))
     text = F.regexp_replace(F.coalesce("text", F.lit("")), MARKER, "")
     turns = marked.groupBy("conv_id", "first_line").agg(
         F.first("speaker").alias("role"), F.array_sort(F.collect_list(F.struct("line", text.alias("text")))).alias("lines")

@@ -214,6 +214,17 @@ def test_unmarked_turns_get_their_speaker_in_chunks_too(spark, monkeypatch):
     assert [t.role for t in turns] == ["user", "assistant"] * 4 and turns[0].text == prose(0, 4)
 
 
+def test_turns_go_on_over_chunk_borders(spark, monkeypatch):
+    # Made-up speakers of 40 lines, in turns that end inside chunks, at their borders and after several of them.
+    said = ["user"] * 3 + ["assistant"] * 11 + ["user"] * 1 + ["assistant"] * 1 + ["user"] * 24
+    lines = spark.createDataFrame([(1, i, str(i), s) for i, s in enumerate(said)], "conv_id long, line long, text string, speaker string")
+    monkeypatch.setattr(transcripts, "CHUNK_LINES", 3)
+    monkeypatch.setattr(transcripts, "speakers", lambda rows, model: rows)
+    turns = transcripts.chat_turns(lines, {}).orderBy("first_line").collect()
+    assert [(t.first_line, t.role) for t in turns] == [(0, "user"), (3, "assistant"), (14, "user"), (15, "assistant"), (16, "user")]
+    assert "\n".join(t.text for t in turns) == "\n".join(map(str, range(40)))
+
+
 @pytest.mark.parametrize("operator", [
     near_documents.near_duplicate_documents, repeated_passages.repeated_passages, quality_rules.quality_rules,
     mixing.mix_sources, mixing.mixed_documents, lambda d: packing.pack_documents(d),
