@@ -3,8 +3,9 @@
 A filter is a direction; a vector belongs to every filter whose direction it
 points towards by more than a threshold. Directions are all pairs of two small
 codebooks, one per half of the coordinates, so a vector's filters are listed from
-two short tables of products. Vectors of cosine 0.98 pass mostly the same filters
-and meet there; all who meet are compared exactly. The code grows with the number
+two short tables of products. A vector far from all codewords of one code passes
+none of its filters, so several independent codes are used. Vectors of cosine 0.98
+pass mostly the same filters and meet there; all who meet are compared exactly. The code grows with the number
 of vectors, so a filter holds about as many at any size.
 """
 
@@ -22,7 +23,8 @@ from chatpulse.llm.linking import components, stored
 from chatpulse.llm.tables import read_table
 
 COSINE = 0.98
-#: Filters that an average vector passes. A pair at the least cosine shares about two thirds of them.
+CODES = 20
+#: Filters that an average vector passes over all codes. A pair at the least cosine shares about two thirds of them.
 FILTERS_PASSED = 40
 #: A fuller filter is compared in blocks of about this many vectors, each pair of blocks on its own.
 BLOCK = 1024
@@ -33,16 +35,22 @@ def passed_filters(vectors: np.ndarray, codewords: int) -> tuple[np.ndarray, np.
     """Row and filter number of every filter that each unit vector passes, by row, then filter."""
     dims = vectors.shape[1]
     half = (dims + 1) // 2
-    rng = np.random.default_rng([SEED, dims, codewords])
-    # A rotation spreads each vector evenly over both halves.
-    turned = vectors @ np.linalg.qr(rng.standard_normal((dims, dims)))[0]
-    books = [rng.standard_normal((codewords, width)) for width in (half, dims - half)]
-    left = turned[:, :half] @ books[0].T
-    right = turned[:, half:] @ books[1].T if dims > half else np.zeros((len(turned), codewords))
-    least = -NormalDist().inv_cdf(min(0.5, FILTERS_PASSED / codewords**2))
-    row, first = np.nonzero(left >= least - right.max(1, keepdims=True))
-    hit, second = np.nonzero(left[row, first][:, None] + right[row] >= least)
-    return row[hit], first[hit] * codewords + second
+    least = -NormalDist().inv_cdf(min(0.5, FILTERS_PASSED / CODES / codewords**2))
+    rows, filters = [], []
+    for code in range(CODES):
+        rng = np.random.default_rng([SEED, dims, codewords, code])
+        # A rotation spreads each vector evenly over both halves.
+        turned = vectors @ np.linalg.qr(rng.standard_normal((dims, dims)))[0]
+        books = [rng.standard_normal((codewords, width)) for width in (half, dims - half)]
+        left = turned[:, :half] @ books[0].T
+        right = turned[:, half:] @ books[1].T if dims > half else np.zeros((len(turned), codewords))
+        row, first = np.nonzero(left >= least - right.max(1, keepdims=True))
+        hit, second = np.nonzero(left[row, first][:, None] + right[row] >= least)
+        rows.append(row[hit])
+        filters.append((code * codewords + first[hit]) * codewords + second)
+    row, passed = np.concatenate(rows), np.concatenate(filters)
+    order = np.argsort(row, kind="stable")
+    return row[order], passed[order]
 
 
 def _filters(batches: Iterator[pa.RecordBatch], codewords: int) -> Iterator[pa.RecordBatch]:

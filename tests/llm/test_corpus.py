@@ -176,6 +176,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(241, 246))
 
 
+def test_close_vectors_share_a_filter():
+    rng = np.random.default_rng(3)
+    one, other = rng.standard_normal((2, 20000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other = 0.98 * one + math.sqrt(1 - 0.98**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    passed = [set(zip(*(x.tolist() for x in near_vectors.passed_filters(v, 64)))) for v in (one, other)]
+    assert len({row for row, _ in passed[0] & passed[1]}) >= 0.9995 * len(one)
+
+
 def test_classifiers_learn_from_small_samples(spark):
     rows = [(i, prose(i, 30) if i % 2 else prose(i, 30).upper() + " ###", "a" if i % 2 else "b") for i in range(200)]
     docs = spark.createDataFrame([*rows, (200, None, "a"), (201, "12 34", None)], "doc_id long, text string, lang string")
