@@ -80,12 +80,14 @@ class Runs:
             self._push(merged, level + 1)
 
     def merged(self, names: list[str] | None = None) -> DataFrame:
-        """One row per line of some runs, by default of all."""
-        rows = None
-        for name in names if names is not None else [x for level in self.levels for x in level]:
-            run = self.spark.table(name)
-            rows = run if rows is None else rows.union(run)
-        return rows.groupBy("line").agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
+        """One row per line of some runs, by default of all, read side by side in the order of their lines."""
+        first, *others = names if names is not None else [x for level in self.levels for x in level]
+        rows = self.spark.table(first)
+        for name in others:
+            other = self.spark.table(name).toDF("line", "more", "other").hint("merge")
+            documents = F.coalesce("documents", F.lit(0)) + F.coalesce("more", F.lit(0))
+            rows = rows.join(other, "line", "full").select("line", documents.alias("documents"), F.coalesce("keeper", "other").alias("keeper"))
+        return rows
 
     def _drop(self, names: list[str]) -> None:
         for name in names:
