@@ -4,18 +4,21 @@ Counts are kept as sorted streams of phrases, as an external-memory estimator of
 n-gram models keeps them: a phrase's left part is looked up in prefix order and its
 right part in suffix order, by merge joins that walk two sorted streams in step.
 
-A phrase can only be frequent if its words and its pairs of words are. So words are
-counted first, then pairs of frequent words, then longer runs of frequent pairs. What
-is frequent is passed on as a bitmap of fixed size, which may let a rare phrase
-through but never hides a frequent one; exact counts decide.
+A phrase can only be frequent if its words, pairs and triples are. So words are counted
+first, then pairs of frequent words, then triples of frequent pairs. Pairs and triples
+are only counted by their hashed place, and what is frequent is passed on as a bitmap of
+fixed size. That may let a rare phrase through but never hides a frequent one; the
+phrases that are left are counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 UNKNOWN = "und"
-#: Places in the bitmap of frequent words or pairs: 8 MB.
+#: Places in the bitmap of frequent words, pairs or triples: 8 MB each.
 PLACES = 2**26
 #: A language's phrases are first ranked in so many groups, so that no task sorts them all.
 RANKING_GROUPS = 64
@@ -67,71 +70,84 @@ def _phrases(found: Words, first: np.ndarray, length: np.ndarray) -> pa.Array:
     )
 
 
-def _count(
-    batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None, known: int, least: int, most: int
-) -> Iterator[pa.RecordBatch]:
-    """Count the longest run of at most ``most`` words from each word on, if it has ``least``.
+@dataclass
+class Part:
+    """Some texts cut into words, with a hash of the run of 1, 2 and 3 words that begins at each word."""
 
-    All words of a run, or all its pairs where ``known`` is 2, have their place set in ``frequent``.
-    ``place`` is that of the run itself, where it is a word or a pair.
-    """
-    for part in slices(batches):
-        found, piece = _split(part.column("text"))
+    found: Words
+    languages: list[str]
+    spoken: np.ndarray
+    hashes: list[np.ndarray]
+    possible: list[np.ndarray]
+
+    def places(self, size: int) -> np.ndarray:
+        return (self.hashes[size - 1] % np.uint64(PLACES)).astype(np.int64)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], frequent: list[np.ndarray]) -> Iterator[Part]:
+    """Cut texts into words; ``possible[k]`` tells where a run of k + 1 words begins whose shorter runs are all frequent."""
+    for batch in slices(batches):
+        found, piece = _split(batch.column("text"))
         if not len(piece):
             continue
-        langs = part.column("lang").dictionary_encode()
+        langs = batch.column("lang").dictionary_encode()
         names = langs.dictionary.to_pylist()
         spoken = langs.indices.to_numpy()[found.text_of]
-        salt = np.array([hash_of(name) for name in names], np.uint64)
-        single = mix(found.hashes() ^ salt[spoken])
-        pair = mix(single * np.uint64(3) + np.roll(single, -1))
+        hashes = [mix(found.hashes() ^ np.array([_number(name) for name in names], np.uint64)[spoken])]
+        for size in (1, 2):
+            hashes.append(mix(hashes[-1] * np.uint64(3) + np.roll(hashes[0], -size)))
+        part = Part(found, names, spoken, hashes, [np.ones(len(piece), bool)])
         joined = np.append(piece[1:] == piece[:-1], False)
-        if frequent is not None:
-            at = ((single if known == 1 else pair) % np.uint64(PLACES)).astype(np.int64)
-            some = (frequent[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            joined &= some & np.roll(some, -1) if known == 1 else some
-        length = np.ones(len(piece), np.int64)
-        reach = joined
-        for _ in range(most - 1):
-            length += reach
-            reach = joined & np.append(reach[1:], False)
-        first = np.flatnonzero(length >= least)
+        for size, bits in enumerate(frequent, 1):
+            at = part.places(size)
+            part.possible[-1] &= (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            part.possible.append(part.possible[-1] & joined & np.roll(part.possible[-1], -1))
+        yield part
+
+
+def _number(name: str) -> int:
+    """A 64-bit number for a language's name, the same in every process."""
+    return int.from_bytes(name.encode(), "little") * 0x9E3779B97F4A7C15 % 2**64
+
+
+def _count_places(batches: Iterator[pa.RecordBatch], frequent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How many possible runs of one word more than is known fall on each place."""
+    for part in _parts(batches, frequent):
+        size = len(frequent) + 1
+        place, n = np.unique(part.places(size)[part.possible[-1]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n)], ["place", "n"])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Count the longest possible run of up to 5 words that begins at each word, or the words themselves while nothing is known."""
+    for part in _parts(batches, frequent):
+        length, reach = np.ones(len(part.spoken), np.int64), part.possible[1:]
+        while frequent and len(reach) < MAX_WORDS - 1:
+            reach.append(reach[-1] & np.append(reach[-1][1:], False))
+        for more in reach:
+            length += more
+        first = np.flatnonzero(length > 1) if frequent else np.arange(len(length))
         if not len(first):
             continue
-        runs = _phrases(found, first, length[first]).dictionary_encode()
+        runs, n = _phrases(part.found, first, length[first]).dictionary_encode(), len(part.languages)
         kind, where, counts = np.unique(
-            runs.indices.to_numpy().astype(np.int64) * len(names) + spoken[first], return_index=True, return_counts=True
+            runs.indices.to_numpy().astype(np.int64) * n + part.spoken[first], return_index=True, return_counts=True
         )
-        place = ((single if most == 1 else pair)[first[where]] % np.uint64(PLACES)).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(names, pa.string()).take(pa.array(kind % len(names))),
-                runs.dictionary.take(pa.array(kind // len(names))).cast(pa.string()),
+                pa.array(part.languages, pa.string()).take(pa.array(kind % n)),
+                runs.dictionary.take(pa.array(kind // n)).cast(pa.string()),
                 pa.array(counts, pa.int64()),
-                pa.array(place),
+                pa.array(part.places(1)[first[where]]),
             ],
             ["lang", "phrase", "n", "place"],
         )
 
 
-def hash_of(name: str) -> int:
-    """A 64-bit number for a language's name, the same in every process."""
-    return int.from_bytes(name.encode(), "little") * 0x9E3779B97F4A7C15 % 2**64
-
-
-def _counted(texts: DataFrame, frequent: DataFrame | None, known: int, least: int, most: int) -> DataFrame:
-    bits = None if frequent is None else texts.sparkSession.sparkContext.broadcast(_bitmap(frequent))
-    runs = texts.mapInArrow(
-        lambda batches: _count(batches, bits and bits.value, known, least, most),
-        "lang string, phrase string, n long, place long",
-    )
-    return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("place").alias("place"))
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The places of phrases as one bitmap, put together from at most PLACES / 32768 parts."""
+def _bitmap(places: DataFrame) -> np.ndarray:
+    """Places as one bitmap, put together from at most PLACES / 32768 parts."""
     part = F.bitmap_bucket_number(F.col("place") + 1).alias("part")
-    parts = phrases.groupBy(part).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits"))
+    parts = places.groupBy(part).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits"))
     out = np.zeros((PLACES // 32768, 4096), np.uint8)
     for row in parts.collect():
         out[row.part - 1] = np.frombuffer(row.bits, np.uint8)
@@ -150,14 +166,25 @@ def _part(phrase: str, size: Column) -> Column:
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to 5 words that occur at least ``min_count`` times (lang, phrase, n), and all words of each language (lang, total)."""
     texts = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang")).where("text != ''")
-    single = stored(_counted(texts, None, 0, 1, 1), "words")
-    common = single.where(F.col("n") >= min_count)
-    pairs = stored(_counted(texts, common, 1, 2, 2).where(F.col("n") >= min_count), "pairs")
-    runs = _counted(texts, pairs, 2, 3, MAX_WORDS)
-    # Every phrase of three words and more begins some run.
-    begins = F.transform(F.sequence(F.lit(3), _size("phrase")), lambda k: _part("phrase", k))
+    often = F.col("n") >= min_count
+    frequent: list[Broadcast] = []
+
+    def counted(count: Callable, schema: str) -> DataFrame:
+        known = list(frequent)
+        return texts.mapInArrow(lambda batches: count(batches, [bits.value for bits in known]), schema)
+
+    phrases = "lang string, phrase string, n long, place long"
+    single = counted(_count_phrases, phrases).groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("place").alias("place"))
+    single = stored(single, "words")
+    frequent.append(docs.sparkSession.sparkContext.broadcast(_bitmap(single.where(often))))
+    for _ in ("pairs", "triples"):
+        places = counted(_count_places, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).where(often)
+        frequent.append(docs.sparkSession.sparkContext.broadcast(_bitmap(places)))
+    runs = counted(_count_phrases, phrases).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # Every phrase of two words and more begins some run.
+    begins = F.transform(F.sequence(F.lit(2), _size("phrase")), lambda k: _part("phrase", k))
     longer = runs.select("lang", F.explode(begins).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    counts = common.drop("place").union(pairs.drop("place")).union(longer.where(F.col("n") >= min_count))
+    counts = single.drop("place").union(longer).where(often)
     return stored(counts, "phrases"), single.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
