@@ -11,9 +11,9 @@
 Folder streams read Parquet files of the table's schema as they land in
 ``source_dir`` and keep sinks and checkpoints under ``out_dir``.
 
-``--once`` handles what has arrived and stops. Add ``--more-to-come`` to all runs but
-the last: minutes completed by a run's last rows are then written by the next run, and
-the runs together write what a single one without a stop would.
+``--once`` handles what has arrived and stops. Minutes completed by a run's last rows are
+written by the next run, so the runs together write what a single one without a stop
+would. Add ``--final`` where no more input will come: it writes those minutes at once.
 
 Outputs are new Parquet folders; jobs with a ``line`` column also write a text
 folder. ``ingest_chat`` writes ``records`` and ``rejects`` folders; the
@@ -67,7 +67,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> list:
     from chatpulse.streaming import live
     from chatpulse.streaming.runner import Trigger
 
-    trigger = Trigger(more_to_come=args.more_to_come) if args.once else Trigger(processing_time=args.interval)
+    trigger = Trigger(final=args.final) if args.once else Trigger(processing_time=args.interval)
     out = args.out_dir
     if args.job == "decisions":
         source = tables.read_stream_folder(spark, args.source_dir, tables.CHAT_RECORDS)
@@ -106,7 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     streamer.add_argument("--listings")
     streamer.add_argument("--interval", default="10 seconds")
     streamer.add_argument("--once", action="store_true")
-    streamer.add_argument("--more-to-come", action="store_true")
+    streamer.add_argument("--final", action="store_true")
     streamer.add_argument("--seed", type=int, default=None)
     streamer.add_argument("--bootstrap")
     streamer.add_argument("--chat-topic")

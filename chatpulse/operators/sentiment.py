@@ -22,12 +22,11 @@ from pyspark.sql import types as T
 from chatpulse.functions.draws import seeded_sentiment
 from chatpulse.functions.text import decode_utf8
 from chatpulse.sources.schemas import SCORED
+from chatpulse.workers import worker_cache
 
 Model = Callable[[str], Sequence[dict[str, Any]]]
 ModelFactory = Callable[[], Model]
 
-_MODELS: dict[str, Any] = {}
-
 
 def random_sentiment(df: DataFrame, seed: int = 0, identity: Sequence[str] = ("id",), out: str = "sentiment") -> DataFrame:
     """Append a repeatable uniform draw of positive, negative or neutral.
@@ -43,18 +42,9 @@ def _factory_key(factory: ModelFactory) -> str:
     return hashlib.sha1(cloudpickle.dumps(factory)).hexdigest()
 
 
-def _model_cache() -> dict[str, Any]:
-    """A per-process cache: the installed module's when importable, else this copy's."""
-    try:
-        from chatpulse.operators import sentiment as installed
-    except ImportError:
-        return _MODELS
-    return installed._MODELS
-
-
 def _worker_model(factory: ModelFactory) -> Any:
     """Build the model once per Python worker process and reuse it across tasks."""
-    cache = _model_cache()
+    cache = worker_cache("models")
     key = _factory_key(factory)
     model = cache.get(key)
     if model is None:

@@ -8,7 +8,7 @@ from chatpulse.operators.windows import WATERMARK_DELAY
 from chatpulse.plans.chat_stats import most_common_per_minute
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
-from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
+from chatpulse.streaming.runner import AVAILABLE_NOW, FINAL, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
 def start_most_common_message(messages: DataFrame, sink: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW, delay: str = WATERMARK_DELAY):
@@ -21,5 +21,5 @@ def most_common_message_stream_job(spark: SparkSession, tables_dir: str) -> Data
     use_utc(spark)
     run = new_run(spark, "most_common_message_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
-    drain(start_most_common_message(messages, run.sink(), run.checkpoint()))
+    drain(start_most_common_message(messages, run.sink(), run.checkpoint(), FINAL))
     return read_sink(spark, run.sink(), most_common_per_minute(messages, "content").schema)

@@ -17,7 +17,7 @@ from chatpulse.plans.decisions import chat_to_decisions, decisions_per_channel
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 from chatpulse.sources.schemas import DECISION
-from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
+from chatpulse.streaming.runner import AVAILABLE_NOW, FINAL, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
 def decision_stream(
@@ -46,7 +46,7 @@ def chat_to_decisions_stream_job(spark: SparkSession, tables_dir: str, seed: int
     use_utc(spark)
     run = new_run(spark, "chat_to_decisions_stream")
     records = tables.read_stream(spark, tables_dir, tables.CHAT_RECORDS)
-    drain(start_decisions_to_folder(records, run.sink(), run.checkpoint(), seed))
+    drain(start_decisions_to_folder(records, run.sink(), run.checkpoint(), seed, FINAL))
     return read_sink(spark, run.sink(), DECISION)
 
 
@@ -61,5 +61,5 @@ def chat_to_decisions_per_channel_stream_job(spark: SparkSession, tables_dir: st
     run = new_run(spark, "chat_to_decisions_per_channel_stream")
     records = tables.read_stream(spark, tables_dir, tables.CHAT_RECORDS)
     out = channel_decision_stream(records, seed)
-    drain(start_folder_sink(out, run.sink(), run.checkpoint()))
+    drain(start_folder_sink(out, run.sink(), run.checkpoint(), trigger=FINAL))
     return read_sink(spark, run.sink(), out.schema)

@@ -31,10 +31,11 @@ from chatpulse.plans.feed import FEED_COLUMNS, FEED_ORDER, clock_column, scored_
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 from chatpulse.streaming.ingest import kept_stream
-from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, start_batches
+from chatpulse.streaming.runner import AVAILABLE_NOW, FINAL, Trigger, drain, new_run, start_batches
 
 _COPIES = "__copies"
 _TS_US = "__ts_us"
+LINE_ORDER = ("window_start", "position")
 _OTHER_COLUMNS = [c for c in FEED_COLUMNS if c != "timestamp"]
 
 
@@ -69,6 +70,9 @@ def number_closed_minutes(batch: DataFrame) -> DataFrame:
 def _batch_writer(sink: str, factory: ModelFactory | None, clock=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         numbered = number_closed_minutes(batch)
+        if clock is not None:
+            # Sorted before scoring: a sort reads its input twice, and the model should not.
+            numbered = numbered.orderBy(*LINE_ORDER)
         columns = ["window_start", "position", *FEED_COLUMNS]
         if factory is not None:
             numbered = add_scored_sentiment(numbered, factory).select(
@@ -79,8 +83,7 @@ def _batch_writer(sink: str, factory: ModelFactory | None, clock=None):
         else:
             numbered = numbered.select(*columns)
         if clock is not None:
-            order = ("window_start", "position")
-            lines = scored_log_lines(numbered, clock, keep=order).orderBy(*order)
+            lines = scored_log_lines(numbered, clock, keep=LINE_ORDER)
             lines.select("line").write.mode("overwrite").text(f"{sink}/batch_id={batch_id}")
             return
         numbered.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
@@ -131,7 +134,7 @@ def ordered_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run(spark, "ordered_feed_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     rows = messages.where(not_echo() & F.col("timestamp").isNotNull()).select(*FEED_COLUMNS)
-    drain(start_ordered_feed(rows, run.sink(), run.checkpoint()))
+    drain(start_ordered_feed(rows, run.sink(), run.checkpoint(), trigger=FINAL))
     return read_feed(spark, run.sink())
 
 
@@ -142,7 +145,7 @@ def scored_log_stream_job(spark: SparkSession, tables_dir: str, factory: ModelFa
     run = new_run(spark, "scored_log_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     rows = kept_stream(messages, tables.stream_listings(spark, tables_dir)).select(*FEED_COLUMNS)
-    drain(start_scored_log(rows, run.sink(), run.checkpoint(), factory, clock))
+    drain(start_scored_log(rows, run.sink(), run.checkpoint(), factory, clock, FINAL))
     try:
         return spark.read.option("recursiveFileLookup", "true").text(run.sink()).select(F.col("value").alias("line"))
     except AnalysisException:
@@ -155,5 +158,5 @@ def scored_feed_stream_job(spark: SparkSession, tables_dir: str, factory: ModelF
     run = new_run(spark, "scored_feed_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     rows = kept_stream(messages, tables.stream_listings(spark, tables_dir)).select(*FEED_COLUMNS)
-    drain(start_ordered_feed(rows, run.sink(), run.checkpoint(), factory))
+    drain(start_ordered_feed(rows, run.sink(), run.checkpoint(), factory, FINAL))
     return read_feed(spark, run.sink(), scored=True)

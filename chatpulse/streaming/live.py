@@ -21,7 +21,7 @@ from chatpulse.sources import tables
 from chatpulse.sources.kafka import KafkaConnection, read_topic_stream, write_topic_stream
 from chatpulse.streaming.decisions import decision_stream
 from chatpulse.sources.schemas import DECISION
-from chatpulse.streaming.runner import AVAILABLE_NOW, Trigger, drain, new_run, read_sink, start_folder_sink
+from chatpulse.streaming.runner import AVAILABLE_NOW, FINAL, Trigger, drain, new_run, read_sink, start_folder_sink
 
 
 def live_decisions(messages: DataFrame, listings: DataFrame, seed: int = 0, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -43,7 +43,7 @@ def live_chat_to_decisions_stream_job(spark: SparkSession, tables_dir: str, seed
     run = new_run(spark, "live_chat_to_decisions_stream")
     messages = tables.read_stream(spark, tables_dir, tables.CHAT_MESSAGES)
     listings = tables.stream_listings(spark, tables_dir)
-    drain(*start_live(messages, listings, run.sink("decisions"), run.sink("rejects"), run.checkpoint(), seed))
+    drain(*start_live(messages, listings, run.sink("decisions"), run.sink("rejects"), run.checkpoint(), seed, FINAL))
     return read_sink(spark, run.sink("decisions"), DECISION)
 
 

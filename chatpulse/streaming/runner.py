@@ -24,15 +24,16 @@ EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 class Trigger:
     """When micro-batches run: ``available_now`` drains what exists and stops.
 
-    A run normally ends with a batch without data that closes the minutes its last
-    rows completed. That also moves the watermark on, so rows of a later run could
-    be dropped that a run without a stop would have kept. ``more_to_come`` leaves
-    the closing to the next run.
+    Such a run leaves minutes that its last rows completed to the next run on the same
+    checkpoint, so runs that follow each other write what one run without a stop would.
+    ``final`` closes them at once, for input that has come to its end. The batch without
+    data that does this moves the watermark on, and a later run would drop late rows
+    that a run without a stop keeps.
     """
 
     available_now: bool = True
     processing_time: str | None = None
-    more_to_come: bool = False
+    final: bool = False
 
     def apply(self, writer):
         if self.processing_time:
@@ -42,8 +43,8 @@ class Trigger:
     def start(self, spark: SparkSession, writer, *path: str) -> StreamingQuery:
         """Start the query; it keeps the settings that the session has at this moment."""
         before = spark.conf.get(EMPTY_BATCHES)
-        if self.more_to_come:
-            spark.conf.set(EMPTY_BATCHES, "false")
+        if not self.processing_time:
+            spark.conf.set(EMPTY_BATCHES, str(self.final).lower())
         try:
             return self.apply(writer).start(*path)
         finally:
@@ -51,6 +52,7 @@ class Trigger:
 
 
 AVAILABLE_NOW = Trigger()
+FINAL = Trigger(final=True)
 
 
 def start_folder_sink(

@@ -40,7 +40,7 @@ def test_stream_once_over_a_folder(spark, sf01, scratch_dir):
 
     source = os.path.join(scratch_dir, "incoming")
     tables.chat_records(spark, sf01).write.parquet(source)
-    args = argparse.Namespace(job="decisions", source_dir=source, out_dir=os.path.join(scratch_dir, "out"), once=True, more_to_come=False, interval="1 second", seed=None)
+    args = argparse.Namespace(job="decisions", source_dir=source, out_dir=os.path.join(scratch_dir, "out"), once=True, final=True, interval="1 second", seed=None)
     for query in stream(spark, args):
         query.awaitTermination()
     written = spark.read.parquet(os.path.join(scratch_dir, "out", "decisions"))

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.operators.windows import flatten_window, most_common_in_window
@@ -14,7 +15,7 @@ from chatpulse.streaming import decisions as decisions_stream
 from chatpulse.streaming import feed as feed_stream
 from chatpulse.streaming import ingest as ingest_stream
 from chatpulse.streaming import live
-from chatpulse.streaming.runner import Trigger, drain, rows_dropped_by_watermark, start_folder_sink
+from chatpulse.streaming.runner import FINAL, Trigger, drain, rows_dropped_by_watermark, start_folder_sink
 
 
 def _rows(df):
@@ -100,7 +101,7 @@ def test_stateless_stream_restart_neither_loses_nor_repeats(spark, sf01, scratch
 def test_ingested_folder_feeds_the_decision_stream_in_the_right_minutes(spark, sf01, scratch_dir):
     ingest.ingest_chat_job(spark, sf01, out_dir=f"{scratch_dir}/chat")
     records = tables.read_stream_folder(spark, f"{scratch_dir}/chat/records", tables.CHAT_RECORDS)
-    drain(decisions_stream.start_decisions_to_folder(records, f"{scratch_dir}/out", f"{scratch_dir}/cp"))
+    drain(decisions_stream.start_decisions_to_folder(records, f"{scratch_dir}/out", f"{scratch_dir}/cp", trigger=FINAL))
     kept = decisions.kept_messages(tables.chat_messages(spark, sf01), tables.stream_listings(spark, sf01))
     times = [r.timestamp for r in kept.select("timestamp").collect()]
     closed = {t.replace(second=0, microsecond=0) for t in times}
@@ -109,20 +110,43 @@ def test_ingested_folder_feeds_the_decision_stream_in_the_right_minutes(spark, s
     assert sorted(got) == sorted(spark.createDataFrame([(t,) for t in closed], "t timestamp").selectExpr("cast(t as string) t").toPandas().t)
 
 
-def test_restarted_decisions_equal_those_of_a_run_without_a_stop(spark, scratch_dir):
-    # Made-up records: each part brings rows 20 seconds older than the newest of the part before.
-    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+def _windowed_streams():
+    """Each windowed stream over records or messages, as (table, start(rows, sink, checkpoint, trigger))."""
+    def listed(rows):
+        body = '{"data": [{"user_name": "c0"}, {"user_name": "c1"}]}'
+        return rows.sparkSession.createDataFrame([(1, None, 200, body)], "response_id long, fetched_at timestamp, status int, body string")
+
+    return {
+        "decisions": (tables.CHAT_RECORDS, lambda r, s, c, t: [decisions_stream.start_decisions_to_folder(r, s, c, trigger=t)]),
+        "channels": (tables.CHAT_RECORDS, lambda r, s, c, t: [start_folder_sink(decisions_stream.channel_decision_stream(r), s, c, trigger=t)]),
+        "texts": (tables.CHAT_MESSAGES, lambda r, s, c, t: [chat_stats_stream.start_most_common_message(r, s, c, t)]),
+        "feed": (tables.CHAT_MESSAGES, lambda r, s, c, t: [feed_stream.start_ordered_feed(r.select(*feed.FEED_COLUMNS), s, c, trigger=t)]),
+        "live": (tables.CHAT_MESSAGES, lambda r, s, c, t: live.start_live(r, listed(r), s, f"{s}-rejects", c, trigger=t)),
+    }
+
+
+@pytest.mark.parametrize("name", ["decisions", "channels", "texts", "feed", "live"])
+def test_restarted_streams_equal_a_run_without_a_stop(spark, scratch_dir, name):
+    # Made-up rows: each part brings rows up to 80 seconds older than the newest of the part before.
+    table, begin = _windowed_streams()[name]
+    schema = tables.TABLE_SCHEMAS[table]
     start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     for part in range(4):
-        rows = [("t", 0, part * 90 + i, start + dt.timedelta(seconds=part * 70 + i), None, b"x") for i in range(90)]
+        rows = []
+        for i in range(150):
+            at, n = start + dt.timedelta(seconds=part * 70 + i), part * 150 + i
+            given = {"key": f"c{n % 2}-1".encode(), "value": b"x", "topic": "t", "partition": 0, "offset": n, "timestamp": at}
+            if table == tables.CHAT_MESSAGES:
+                given = {"id": str(n), "channel": f"c{n % 2}", "author": "a", "content": f"x{n % 3}", "timestamp": at}
+            rows.append(tuple(given.get(f.name) for f in schema.fields))
         for run in ("whole", "parts"):
             spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/{run}/part={part}")
-        source = spark.readStream.schema(schema).parquet(f"{scratch_dir}/parts").drop("part")
-        drain(decisions_stream.start_decisions_to_folder(source, f"{scratch_dir}/b", f"{scratch_dir}/cp-b", trigger=Trigger(more_to_come=part < 3)))
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/whole").drop("part")
-    drain(decisions_stream.start_decisions_to_folder(source, f"{scratch_dir}/a", f"{scratch_dir}/cp-a"))
-    whole = _rows(spark.read.parquet(f"{scratch_dir}/a"))
-    assert whole == _rows(spark.read.parquet(f"{scratch_dir}/b")) and len(whole) == 4
+        source = tables.read_stream_folder(spark, f"{scratch_dir}/parts", table).drop("part")
+        drain(*begin(source, f"{scratch_dir}/b", f"{scratch_dir}/cp-b", FINAL if part == 3 else Trigger()))
+    source = tables.read_stream_folder(spark, f"{scratch_dir}/whole", table, 1).drop("part")
+    drain(*begin(source, f"{scratch_dir}/a", f"{scratch_dir}/cp-a", FINAL))
+    whole, parts = (spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/{x}") for x in "ab")
+    assert _rows(whole) == _rows(parts) and whole.count() >= 4
 
 
 def _step_rows(spark, rows):
@@ -149,7 +173,7 @@ def test_late_rows_and_restarts_follow_the_watermark(spark, scratch_dir):
         _step_rows(spark, rows).coalesce(1).write.parquet(f"{source}/step={i}")
         stream = spark.readStream.schema(schema).parquet(source).drop("step")
         summary = flatten_window(most_common_in_window(stream, "sentiment", watermark="5 seconds"))
-        query = start_folder_sink(summary, sink, cp)
+        query = start_folder_sink(summary, sink, cp, trigger=FINAL)
         drain(query)
         dropped.append(rows_dropped_by_watermark(query))
         now = {(r.window_start.minute, r.avg_sentiment, r["count"]) for r in spark.read.parquet(sink).collect()}
@@ -172,7 +196,7 @@ def test_decision_stream_with_key_time_matches_the_replay_job(spark, sf01):
     from chatpulse.session import work_dir
 
     root = work_dir(spark, "key-time-test")
-    drain(start_folder_sink(keyed, f"{root}/out", f"{root}/cp"))
+    drain(start_folder_sink(keyed, f"{root}/out", f"{root}/cp", trigger=FINAL))
     got = _rows(spark.read.parquet(f"{root}/out"))
     records = tables.chat_records(spark, sf01)
     from chatpulse.functions.keys import event_time_from_key
@@ -191,7 +215,7 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, sf01, scratch_
 
     root = work_dir(spark, "folder-table-test")
     stream = tables.read_stream(spark, folder, tables.CHAT_RECORDS)
-    drain(decisions_stream.start_decisions_to_folder(stream, f"{root}/out", f"{root}/cp"))
+    drain(decisions_stream.start_decisions_to_folder(stream, f"{root}/out", f"{root}/cp", trigger=FINAL))
     from_folder = _rows(spark.read.parquet(f"{root}/out"))
     assert from_folder == _rows(decisions_stream.chat_to_decisions_stream_job(spark, sf01))
 
@@ -222,7 +246,7 @@ def test_scored_log_files_follow_minute_then_position(spark, sf01, scratch_dir):
     messages = tables.read_stream(spark, sf01, tables.CHAT_MESSAGES)
     rows = ingest_stream.kept_stream(messages, tables.stream_listings(spark, sf01)).select(*feed.FEED_COLUMNS)
     sink = os.path.join(scratch_dir, "log")
-    drain(feed_stream.start_scored_log(rows, sink, os.path.join(scratch_dir, "cp"), keyword_factory, clock))
+    drain(feed_stream.start_scored_log(rows, sink, os.path.join(scratch_dir, "cp"), keyword_factory, clock, FINAL))
     lines = []
     for batch_dir in sorted(glob.glob(f"{sink}/batch_id=*"), key=lambda p: int(p.rsplit("=", 1)[1])):
         for part in sorted(glob.glob(f"{batch_dir}/part-*")):
@@ -258,7 +282,7 @@ def test_model_decision_stream_emits_the_closed_minutes_of_the_batch_job(spark,
 
     root = work_dir(spark, "model-stream-test")
     stream = tables.read_stream(spark, sf01, tables.CHAT_RECORDS)
-    drain(decisions_stream.start_decisions_to_folder(stream, f"{root}/out", f"{root}/cp", factory=keyword_factory))
+    drain(decisions_stream.start_decisions_to_folder(stream, f"{root}/out", f"{root}/cp", trigger=FINAL, factory=keyword_factory))
     limit = _closed_before(spark, sf01, tables.CHAT_RECORDS)
     batch = [
         r for r in decisions.chat_to_decisions_with_model_job(spark, sf01, factory=keyword_factory).collect()
@@ -274,8 +298,8 @@ def test_restart_on_a_finished_checkpoint_repeats_nothing(spark, sf01):
     messages = tables.read_stream(spark, sf01, tables.CHAT_MESSAGES)
     rows = messages.where(F.col("timestamp").isNotNull()).select(*feed.FEED_COLUMNS)
     for attempt in range(2):
-        drain(chat_stats_stream.start_most_common_message(messages, f"{root}/mode", f"{root}/cp-mode"))
-        drain(feed_stream.start_ordered_feed(rows, f"{root}/feed", f"{root}/cp-feed"))
+        drain(chat_stats_stream.start_most_common_message(messages, f"{root}/mode", f"{root}/cp-mode", FINAL))
+        drain(feed_stream.start_ordered_feed(rows, f"{root}/feed", f"{root}/cp-feed", trigger=FINAL))
         mode = spark.read.parquet(f"{root}/mode")
         ordered = feed_stream.read_feed(spark, f"{root}/feed")
         if attempt == 0:
@@ -283,3 +307,25 @@ def test_restart_on_a_finished_checkpoint_repeats_nothing(spark, sf01):
     assert (_rows(mode), _rows(ordered)) == first
     assert mode.count() == mode.select("window_start").distinct().count()
     assert ordered.count() == ordered.select("window_start", "position").distinct().count()
+
+
+def test_scored_log_calls_the_model_once_for_each_text(spark, scratch_dir):
+    calls = os.path.join(scratch_dir, "calls")
+    os.mkdir(calls)
+
+    def counting():
+        def model(text):
+            import uuid
+
+            open(os.path.join(calls, f"{text}-{uuid.uuid4().hex}"), "w").close()
+            return [{"label": "neutral", "score": 1.0}]
+
+        return model
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(str(i), start + dt.timedelta(seconds=i), "c", "a", f"text{i}") for i in range(200)]
+    spark.createDataFrame(rows, "id string, timestamp timestamp, channel string, author string, content string").write.parquet(f"{scratch_dir}/rows")
+    stream = spark.readStream.schema(spark.read.parquet(f"{scratch_dir}/rows").schema).parquet(f"{scratch_dir}/rows")
+    drain(feed_stream.start_scored_log(stream, f"{scratch_dir}/log", f"{scratch_dir}/cp", counting, start, FINAL))
+    lines = spark.read.option("recursiveFileLookup", "true").text(f"{scratch_dir}/log").count()
+    assert lines == 180 and len(os.listdir(calls)) == lines
