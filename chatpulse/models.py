@@ -56,6 +56,25 @@ class KeywordSentiment:
         return [{"label": label, "score": round(0.5 + 0.5 * margin, 4)}]
 
 
+# Words that decide the label of the short word model, positive ones first.
+SHORT_POSITIVE = frozenset("nice love best win gg".split())
+SHORT_NEGATIVE = frozenset("bad lose worst scared fake".split())
+
+
+class ShortWordSentiment:
+    """Positive if a text has one of five words, else negative if it has one of five others, else neutral."""
+
+    def __call__(self, text: str) -> list[dict]:
+        words = {word.lower() for word in re.findall("[A-Za-z]+", text)}
+        label = "positive" if words & SHORT_POSITIVE else "negative" if words & SHORT_NEGATIVE else "neutral"
+        return [{"label": label, "score": 1.0}]
+
+
+def short_word_factory() -> Callable[[str], list[dict]]:
+    """Factory for :class:`ShortWordSentiment`, built on each worker."""
+    return ShortWordSentiment()
+
+
 def keyword_factory() -> Callable[[str], list[dict]]:
     """Factory for :class:`KeywordSentiment`, built on each worker."""
     return KeywordSentiment()

@@ -38,9 +38,9 @@ def decide(summary: DataFrame, seed: int = 0) -> DataFrame:
     return add_button(with_window_key(summary), seed)
 
 
-def encode_decisions(decisions: DataFrame) -> DataFrame:
-    """Decision records ``key, value`` with a JSON payload of label and button."""
-    return decisions.select("key", encode_decision(F.col("avg_sentiment"), F.col("button")).alias("value"))
+def encode_decisions(decisions: DataFrame, *keep: str) -> DataFrame:
+    """Decision records ``key, value`` with a JSON payload of label and button, and the columns to ``keep``."""
+    return decisions.select("key", encode_decision(F.col("avg_sentiment"), F.col("button")).alias("value"), *keep)
 
 
 def _classified(records: DataFrame) -> DataFrame:

@@ -34,23 +34,29 @@ def _text_field(entry, name: str):
     return F.try_variant_get(entry, f"$.{name}", "string")
 
 
-def channel_directory(listings: DataFrame) -> DataFrame:
-    """One row per entry of every parsable response, in order, duplicates kept."""
+def directory_entries(listings: DataFrame) -> DataFrame:
+    """One row per entry of every parsable response, in order, duplicates kept, with the whole ``entry``."""
     parsed = _parsed(listings).where(F.col("_problem").isNull())
     entries = parsed.select(
         "response_id",
         "fetched_at",
-        F.posexplode("_entries").alias("position", "_entry"),
+        F.posexplode("_entries").alias("position", "entry"),
     )
     return entries.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
-        _text_field(F.col("_entry"), "user_name").alias("user_name"),
-        _text_field(F.col("_entry"), "user_login").alias("user_login"),
+        _text_field(F.col("entry"), "user_name").alias("user_name"),
+        _text_field(F.col("entry"), "user_login").alias("user_login"),
         "fetched_at",
+        "entry",
     )
 
 
+def channel_directory(listings: DataFrame) -> DataFrame:
+    """One row per entry of every parsable response, in order, duplicates kept."""
+    return directory_entries(listings).drop("entry")
+
+
 def malformed_listings(listings: DataFrame) -> DataFrame:
     """Responses that yield no channel list, with the reason."""
     return (

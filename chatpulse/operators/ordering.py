@@ -113,3 +113,22 @@ def exclusive_running_max(
     earlier = Window.partitionBy(_PART).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     scanned = laid.withColumn(out, F.max(value).over(earlier)).join(bounded_broadcast(carry), _PART, "left")
     return scanned.withColumn(out, F.greatest(out, "_carry")).drop(_PART, "_carry")
+
+
+def running_last(
+    df: DataFrame, group: str, order: Sequence[str], value: str, out: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``out`` = the last non-null ``value`` of the group at or before each row in ``order``.
+
+    Rows are cut into ranges of (group, order), so a large group is spread over several
+    tasks; each range then takes in the last value of the group's earlier ranges. Rows
+    equal in ``order`` follow each other in an arbitrary but fixed order.
+    """
+    laid = _sorted_layout(df, [group, *order], num_partitions)
+    ends = laid.where(F.col(value).isNotNull()).groupBy(_PART, group).agg(F.max_by(value, _LOCAL).alias("_last"))
+    parts = laid.select(_PART, group).distinct().join(ends, [_PART, group], "left")
+    before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = parts.select(_PART, group, F.last("_last", ignorenulls=True).over(before).alias("_carry")).where("_carry is not null")
+    upto = Window.partitionBy(_PART, group).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = laid.withColumn(out, F.last(value, ignorenulls=True).over(upto)).join(bounded_broadcast(carry), [_PART, group], "left")
+    return scanned.withColumn(out, F.coalesce(out, "_carry")).drop(_PART, _LOCAL, "_carry")

@@ -113,6 +113,31 @@ def model_label(factory: ModelFactory, text: Column, batched: bool = False) -> C
     return label(F.make_valid_utf8(text))
 
 
+def model_labels(factories: Sequence[ModelFactory], text: Column) -> Column:
+    """The labels that several models give ``text``, as ``struct<label0, label1, ...>``, in one Python pass."""
+    kind = T.StructType([T.StructField(f"label{i}", T.StringType()) for i in range(len(factories))])
+
+    @F.pandas_udf(kind)
+    def labels(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        models = [_worker_model(factory) for factory in factories]
+        for texts in batches:
+            yield pd.DataFrame({f"label{i}": _distinct_results(m, texts, False).map(_label_of) for i, m in enumerate(models)})
+
+    return labels(F.make_valid_utf8(text))
+
+
+def model_agreement(records: DataFrame, first: ModelFactory, second: ModelFactory) -> DataFrame:
+    """How often two models give broker records each pair of labels: label_a, label_b, records.
+
+    Equal texts are brought together first, so each model sees a text once. A null value
+    or a result without a label gives a null label, which counts like any other.
+    """
+    texts = records.groupBy(decode_utf8("value").alias("text")).agg(F.count(F.lit(1)).alias("n"))
+    labelled = texts.select(model_labels([first, second], F.col("text")).alias("labels"), "n")
+    pairs = labelled.groupBy(F.col("labels.label0").alias("label_a"), F.col("labels.label1").alias("label_b"))
+    return pairs.agg(F.sum("n").alias("records"))
+
+
 def model_result(factory: ModelFactory, text: Column, batched: bool = False) -> Column:
     """The model's whole first result as ``struct<label, score>`` (null for null text)."""
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from chatpulse.functions.decisions import button_to_key, seeded_button
 from chatpulse.functions.keys import event_time_from_key, key_channel
 from chatpulse.functions.text import decode_utf8
-from chatpulse.models import keyword_factory
+from chatpulse.models import keyword_factory, short_word_factory
 from chatpulse.operators.decisions import decide, encode_decisions
 from chatpulse.operators.directory import directory_channels, subscribed_messages
 from chatpulse.operators.messages import valid_messages
-from chatpulse.operators.sentiment import ModelFactory, label_records, random_sentiment
+from chatpulse.operators.sentiment import ModelFactory, label_records, model_agreement, random_sentiment
 from chatpulse.functions.draws import SENTIMENTS
 from chatpulse.operators.windows import (
     MINUTE,
@@ -227,6 +227,13 @@ def model_sentiment_counts_per_minute_job(spark: SparkSession, tables_dir: str,
     return sentiment_counts(tables.chat_records(spark, tables_dir), factory=factory)
 
 
+def model_agreement_job(
+    spark: SparkSession, tables_dir: str, first: ModelFactory = keyword_factory, second: ModelFactory = short_word_factory
+) -> DataFrame:
+    """How often two sentiment models give the chat topic's records each pair of labels."""
+    return model_agreement(tables.chat_records(spark, tables_dir), first, second)
+
+
 def chat_messages_to_decisions_job(spark: SparkSession, tables_dir: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Raw chat through the ingest rules to encoded decisions, labels seeded by message id; written like the others."""
     use_utc(spark)

@@ -73,3 +73,15 @@ DECISION = T.StructType(
 SCORED = T.StructType(
     [T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())]
 )
+
+# A key press as the emulator received it, with the decision record that the player was handling.
+KEY_PRESS = T.StructType(
+    [
+        T.StructField("press_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("pressed_at", T.TimestampType()),
+    ]
+)

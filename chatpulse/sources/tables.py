@@ -15,12 +15,14 @@ CHAT_MESSAGES = "chat_messages"
 CHAT_RECORDS = "chat_records"
 DECISION_RECORDS = "decision_records"
 STREAM_LISTINGS = "stream_listings"
+KEY_PRESSES = "key_presses"
 
 TABLE_SCHEMAS = {
     CHAT_MESSAGES: schemas.CHAT_MESSAGE,
     CHAT_RECORDS: schemas.BROKER_RECORD,
     DECISION_RECORDS: schemas.BROKER_RECORD,
     STREAM_LISTINGS: schemas.STREAM_LISTING,
+    KEY_PRESSES: schemas.KEY_PRESS,
 }
 
 
@@ -54,6 +56,11 @@ def stream_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STREAM_LISTINGS)
 
 
+def key_presses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys the emulator received."""
+    return read_table(spark, tables_dir, KEY_PRESSES)
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` under ``folder`` as a stream with the declared schema.
 

@@ -329,3 +329,30 @@ def test_scored_log_calls_the_model_once_for_each_text(spark, scratch_dir):
     drain(feed_stream.start_scored_log(stream, f"{scratch_dir}/log", f"{scratch_dir}/cp", counting, start, FINAL))
     lines = spark.read.option("recursiveFileLookup", "true").text(f"{scratch_dir}/log").count()
     assert lines == 180 and len(os.listdir(calls)) == lines
+
+
+def test_three_queries_joined_by_topics_can_each_be_restarted(spark, sf01, scratch_dir):
+    from chatpulse.streaming import topics
+    from tests.test_corrections import MINUTE, label_of, minute_key, winner
+
+    listings = tables.stream_listings(spark, sf01)
+    kept = decisions.kept_messages(tables.chat_messages(spark, sf01), listings).select("channel", "timestamp").collect()
+    closed = max(r.timestamp for r in kept) - dt.timedelta(seconds=5)
+    minutes = {}
+    for r in kept:
+        start = r.timestamp.replace(second=0, microsecond=0)
+        if start + MINUTE <= closed:
+            minutes.setdefault(start, []).append(label_of(f"{r.channel}-{round(r.timestamp.timestamp() * 1000)}"))
+    want = {minute_key(m): winner(labels) for m, labels in minutes.items()}
+    whole = topics.chat_to_actions_through_topics_job(spark, sf01)
+    assert {r.window_key: r.avg_sentiment for r in whole.collect()} == want and whole.count() == len(want)
+    # The same chat in event-time order and in parts, each query stopped and started again after each part.
+    messages = tables.chat_messages(spark, sf01)
+    for part, (low, high) in enumerate([(0, 3), (3, 5), (5, 9)]):
+        days = F.coalesce(F.dayofmonth("timestamp") - 2, F.lit(0))
+        messages.where((days >= low) & (days < high)).coalesce(1).write.parquet(f"{scratch_dir}/raw/part={part}")
+        source = tables.read_stream_folder(spark, f"{scratch_dir}/raw", tables.CHAT_MESSAGES).drop("part")
+        drain(*topics.start_producer(source, listings, scratch_dir))
+        drain(topics.start_decider(spark, scratch_dir, trigger=FINAL if part == 2 else Trigger()))
+        drain(*topics.start_player(spark, scratch_dir))
+    assert _rows(topics.read_actions(spark, scratch_dir)) == _rows(whole)
