@@ -42,9 +42,17 @@ def warc_records(pages: DataFrame, file_records: int = FILE_RECORDS) -> DataFram
 
 
 def record_digests(records: DataFrame) -> DataFrame:
-    """SHA-256 of each record with its place (file, offset, digest), written once; a null record counts as empty."""
+    """SHA-256 of the record at each place (file, offset, digest), written once; a null record counts as empty.
+
+    Several records at one place have a common digest that does not depend on their order.
+    Those without an offset share the place -1.
+    """
     digest = F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit(b"")), 256)
-    return stored(records.select("file", "offset", digest.alias("digest")), "digests")
+    each = records.select("file", F.coalesce("offset", F.lit(-1)).cast("long").alias("offset"), digest.alias("digest"))
+    total = F.sum(F.xxhash64("digest").cast("decimal(20,0)")).cast("string")
+    places = each.groupBy("file", "offset").agg(F.count("*").alias("n"), F.min("digest").alias("one"), total.alias("all"))
+    several = F.sha2(F.concat_ws(" ", "n", "one", "all"), 256)
+    return stored(places.select("file", "offset", F.when(F.col("n") == 1, F.col("one")).otherwise(several).alias("digest")), "digests")
 
 
 def merkle_levels(digests: DataFrame, height: int) -> list[DataFrame]:
@@ -70,7 +78,8 @@ def fixity_audit(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Both need ``file``, ``offset`` and ``record``. The finding is ``altered``,
     ``missing`` (only in the original) or ``extra``; digests stand in the other
-    columns. Equal copies give no rows.
+    columns. Equal copies give no rows. Repeated records at one place, and all records
+    without an offset, are compared as one.
     """
     left, right = record_digests(original), record_digests(replica)
     end = left.union(right).agg(F.max("offset")).first()[0] or 0
@@ -92,4 +101,4 @@ def fixity_audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         x.withColumn("range", inside).join(suspects, ["file", "range"], "left_semi").drop("range") for x in (left, right)
     )
     finding = F.when(F.col("replica").isNull(), "missing").when(F.col("original").isNull(), "extra").otherwise("altered")
-    return _different(left, right, ["file", "offset"], "digest").withColumn("finding", finding)
+    return _different(left, right, ["file", "offset"], "digest").withColumn("finding", finding).withColumn("offset", F.expr("nullif(offset, -1)"))

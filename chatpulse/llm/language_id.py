@@ -82,6 +82,13 @@ class ByteContexts:
             self.costs.append(cost.astype(np.float32))
             shorter = cost
 
+    @classmethod
+    def of(cls, state: dict) -> ByteContexts:
+        """The model whose attributes these are."""
+        model = cls.__new__(cls)
+        vars(model).update(state)
+        return model
+
     def _paths(self, data: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
         """For each length known so far, the node of the string that ends at each byte of its text."""
         codes, found = self.codes[data], [np.zeros(len(data), np.int64)]
@@ -138,20 +145,22 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     ``learn_from`` has doc_id, text and lang; a bounded number of whole documents
     of each language is learned, none that is held out. A text that is null or
     has no letter is ``und`` with score 0; equal code lengths go to the first language by name.
+    Where no language is known, every text is ``und``.
     """
     sample = sample_per_label(learn_from.select("doc_id", "text", "lang").where(~held_out(FOLDS, HELD_OUT)), "lang", LEARNED_DOCUMENTS)
     texts: dict[str, list[bytes]] = {}
     for row in sample.where("text != ''").select("lang", "text").collect():
         texts.setdefault(row.lang, []).append(row.text.encode())
-    if not texts:
-        raise ValueError("no document with a language to learn from")
-    model = docs.sparkSession.sparkContext.broadcast(ByteContexts(texts))
+    # Plain arrays: executors may lack this package, and so the class.
+    model = docs.sparkSession.sparkContext.broadcast(vars(ByteContexts(texts)) if texts else {})
     rows = docs.select(
         "doc_id", "text", held_out(FOLDS, HELD_OUT).alias("held_out"),
         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"),
     )
+    if not texts:
+        return rows.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return rows.mapInArrow(
-        lambda batches: _identify(batches, model.value), "doc_id long, held_out boolean, lang_pred string, score double"
+        lambda batches: _identify(batches, ByteContexts.of(model.value)), "doc_id long, held_out boolean, lang_pred string, score double"
     )
 
 

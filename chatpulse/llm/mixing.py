@@ -145,10 +145,12 @@ def cut_words(text: pd.Series, start: pd.Series, stop: pd.Series) -> pd.Series:
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: each document once per pass, and the parts taken of the last; columns as in ``docs``."""
-    mix = mix_sources(docs, seed).where("taken > 0").select(F.col("doc_id").alias("_id"), "size", "passes", "parts")
-    whole = F.array_repeat(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to")), F.col("passes").cast("int"))
-    rows = docs.join(mix, docs.doc_id == mix["_id"]).withColumn("_part", F.explode(F.concat(whole, "parts")))
-    is_cut = F.col("_part.to") - F.col("_part.from") < F.col("size")
+    taken = F.struct("size", "passes", "parts").alias("_taken")
+    mix = mix_sources(docs, seed).where("taken > 0").select(F.col("doc_id").alias("_id"), taken)
+    size = F.col("_taken.size")
+    whole = F.array_repeat(F.struct(F.lit(0).cast("long").alias("from"), size.alias("to")), F.col("_taken.passes").cast("int"))
+    rows = docs.join(mix, docs.doc_id == mix["_id"]).withColumn("_part", F.explode(F.concat(whole, "_taken.parts")))
+    is_cut = F.col("_part.to") - F.col("_part.from") < size
     cut = cut_words(F.when(is_cut, F.col("text")), F.col("_part.from"), F.col("_part.to"))
     rows = rows.withColumn("text", F.when(is_cut, cut).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm.linking import stored
 from chatpulse.llm.tables import read_table
+from chatpulse.workers import worker_cache
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -40,7 +41,6 @@ GROUP_PIECES = 200_000
 
 # White space to Python's split() but not to the tokenizer.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-_encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder(dict):
@@ -64,7 +64,7 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
         small = letters.lower() if "Σ" not in letters else letters
-        if self.plain and small != word and letters.isalpha():
+        if self.plain and small != word and letters.isalpha() and small.isalpha():
             ids = self[small] + (self[word[len(letters) :]] if letters != word else b"")
         else:
             ids = self._new(word)
@@ -79,7 +79,8 @@ class WordEncoder(dict):
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    encoder = _encoders.get(path) or _encoders.setdefault(path, WordEncoder(path))
+    encoders = worker_cache("encoders")
+    encoder = encoders.get(path) or encoders.setdefault(path, WordEncoder(path))
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     for batch in batches:
         rows: list[tuple] = []

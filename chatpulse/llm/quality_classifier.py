@@ -101,23 +101,33 @@ def _score(batches: Iterator[pa.RecordBatch], voters: Voters) -> Iterator[pa.Rec
         )
 
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The term counts of labelled documents, so that no text goes to the driver."""
+    for part in slices(batches):
+        counts = pa.array([row.tobytes() for row in term_counts(part.column("text"))], pa.binary())
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), counts], ["doc_id", "quality", "counts"])
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of every whole text: doc_id, held_out, score from 0 to 1 and predicted (1 from 0.3 on).
 
     ``labels`` has doc_id and quality; a bounded number of labelled documents of
     each quality votes, none that is held out. An empty or null text resembles no
-    voter and gets the voters' mean label.
+    voter and gets the voters' mean label. Without any labelled document every score is 0.5.
     """
     marked = labels.select("doc_id", "quality").where("quality in (0, 1)").where(~held_out(FOLDS, HELD_OUT))
     chosen = sample_per_label(marked, "quality", VOTERS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text != ''").orderBy("doc_id")
-    table = pa.Table.from_pandas(rows.select("text", "quality").toPandas(), preserve_index=False)
-    if not table.num_rows:
-        raise ValueError("no labelled document to learn from")
-    counts = [term_counts(part.column("text")) for part in slices(iter(table.to_batches()))]
-    voters = docs.sparkSession.sparkContext.broadcast(Voters.fit(np.concatenate(counts), table["quality"].to_numpy()))
-    return docs.select("doc_id", "text", held_out(FOLDS, HELD_OUT).alias("held_out")).mapInArrow(
-        lambda batches: _score(batches, voters.value), "doc_id long, held_out boolean, score double, predicted int"
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text != ''")
+    learned = rows.mapInArrow(_learn, "doc_id long, quality int, counts binary").orderBy("doc_id").collect()
+    known = docs.select("doc_id", "text", held_out(FOLDS, HELD_OUT).alias("held_out"))
+    if not learned:
+        return known.select("doc_id", "held_out", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
+    counts = np.stack([np.frombuffer(row.counts, np.float32) for row in learned])
+    fitted = Voters.fit(counts, np.array([row.quality for row in learned]))
+    # Plain arrays: executors may lack this package, and so the class.
+    voters = docs.sparkSession.sparkContext.broadcast((fitted.weights, fitted.axes, fitted.vectors, fitted.labels))
+    return known.mapInArrow(
+        lambda batches: _score(batches, Voters(*voters.value)), "doc_id long, held_out boolean, score double, predicted int"
     )
 
 

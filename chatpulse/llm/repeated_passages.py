@@ -2,9 +2,9 @@
 
 Paragraphs (lines) are signed with MinHash, banded for high recall and compared
 exactly, so slightly edited copies are found. A passage copied into the middle
-of other text lies in paragraphs that are not alike; for these, runs of whole
-sentences are compared too. They begin at sentences picked by content, at least
-one in three, so the same passage gives the same runs wherever it stands.
+of other text lies in paragraphs that are not alike; for these, runs of 32 words
+are compared too. They are picked by their content, so the same passage gives the same
+runs wherever it stands, with or without punctuation.
 """
 
 from __future__ import annotations
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from chatpulse.llm.linking import SIMILARITY, similar_classes, stored
 from chatpulse.llm.near_documents import _shingle_sets, band_keys
 from chatpulse.llm.tables import read_table
-from chatpulse.llm.words import SHINGLE_WORDS, Words, lists, mix, slices, words
+from chatpulse.llm.words import SHINGLE_WORDS, Words, lists, mix, powers_to, slices, words
 
 MIN_WORDS = 20
+#: Any 51 words in a row that two texts share contain a run that is picked in both.
+RUN_WORDS, WINDOW = 32, 20
 RECALL = 0.99
+SPANS = "_passages_to_cut"
 ROWS = 5
 
 
@@ -31,33 +34,37 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of each value and the ``width - 1`` after it; fewer at the end."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.append(pick(values[:-step], values[step:]), values[len(values) - step :]) if len(values) > step else values
+        reach += step
+    return values
+
+
 def _runs(found: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word of runs of whole sentences that begin at picked sentences."""
-    n = len(hashes)
-    if n == 0:
+    """First and last word of runs of RUN_WORDS that are picked by content alone.
+
+    Of any WINDOW runs that begin one after another, the one with the least hash is picked.
+    So two texts that share RUN_WORDS + WINDOW - 1 words in a row share a picked run,
+    and picked runs inside a shared passage overlap.
+    """
+    n = len(hashes) - RUN_WORDS + 1
+    if n <= 0:
         return np.zeros(0, int), np.zeros(0, int)
-    last = np.zeros(n, bool)
-    last[found.first[1:][found.counts > 0] - 1] = True
-    after = found.data[np.minimum(found.ends, len(found.data) - 1)]
-    # Text without punctuation is divided at words picked by their hash.
-    stops = last | np.isin(found.data[found.ends - 1], list(b".!?")) | (after == 10) | (hashes % np.uint64(32) == 0)
-    ends = np.flatnonzero(stops)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    key = mix(hashes[starts] + hashes[np.minimum(starts + 1, n - 1)] * np.uint64(3))
-    text = np.searchsorted(found.first, starts, "right")
-    far = np.iinfo(np.uint64).max
-
-    def beside(by: int) -> np.ndarray:
-        """The key of the sentence so many places on, if it is in the same text."""
-        other = np.roll(key, -by)
-        return np.where(np.roll(text, -by) == text, other, far) if abs(by) < len(key) else np.full(len(key), far)
-
-    a, b, c, d = (key <= beside(by) for by in (-2, -1, 1, 2))
-    picked = starts[(a & b) | (b & c) | (c & d)]
-    at = np.searchsorted(ends, picked + MIN_WORDS - 1)
-    picked, at = picked[at < len(ends)], at[at < len(ends)]
-    inside = ends[at] < found.first[np.searchsorted(found.first, picked, "right")]
-    return picked[inside], ends[at[inside]]
+    up, down = powers_to(len(hashes) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)])
+    run = mix((total[RUN_WORDS:] - total[:-RUN_WORDS]) * down[:n])
+    # Of equal runs those at every WINDOW-th word come first, so that a few words over and over give few picks.
+    begin = np.arange(n)
+    order = (run & ~np.uint64(31)) | (begin % WINDOW).astype(np.uint64)
+    inside = begin + RUN_WORDS <= np.repeat(found.first[1:], found.counts)[:n]
+    order[~inside] = np.iinfo(np.uint64).max
+    least = _sliding(order, WINDOW, np.minimum)
+    picked = np.flatnonzero(inside & (_sliding(least[::-1], WINDOW, np.maximum)[::-1] == order))
+    return picked, picked + RUN_WORDS - 1
 
 
 def _paragraphs(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -152,14 +159,15 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     placed = found.drop("keys").join(classes.withColumnRenamed("id", "content"), "content", "left")
     placed = placed.withColumn("cluster", F.coalesce("class_id", "content")).drop("class_id", "content")
     kept = placed.groupBy("cluster").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("_last"))
-    kept = kept.where("kept_doc_id < _last").drop("_last")
+    # Stored, so that the join sees a plain table: it is broadcast if small, else a common passage is split over tasks.
+    kept = stored(kept.where("kept_doc_id < _last").drop("_last"), "kept-passages")
     return placed.join(kept, "cluster").where("doc_id != kept_doc_id").select("doc_id", "start", "stop", "kept_doc_id")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column(SPANS).to_pylist()):
             if spans:
                 data, kept, at = text.encode(), [], 0
                 for span in sorted(spans, key=lambda s: s["start"]):
@@ -168,13 +176,13 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = b"".join([*kept, data[at:]]).decode()
             texts.append(text)
         at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["spans"])
+        yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns([SPANS])
 
 
 def without_repeats(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents with repeated passages cut out; those left without any word are dropped."""
-    spans = repeated_passages(docs, similarity).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    cut = docs.join(spans, "doc_id", "left").select(*docs.columns, "spans").mapInArrow(_without, docs.schema)
+    spans = repeated_passages(docs, similarity).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias(SPANS))
+    cut = docs.join(spans, "doc_id", "left").select(*docs.columns, SPANS).mapInArrow(_without, docs.schema)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))
     return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))

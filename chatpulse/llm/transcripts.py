@@ -9,10 +9,11 @@ these gives the roles at the chunk borders, and the chunks are then decoded alon
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ MARKERS = {
 }
 LENGTHS = 16
 CHUNK_LINES = 2000
+#: Chunks decoded side by side.
+TOGETHER = 2000
 _NAMES = "|".join(name for names in MARKERS.values() for name in names)
 MARKER = rf"(?i)^[\s#*<\[]*({_NAMES})\s*[*>\]]*\s*:[*]*\s*"
 
@@ -72,31 +75,58 @@ def fit_speakers(lines: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def _reduce(model: dict, seen: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """Best score of a chunk from each role before it to each role at its end."""
-    best = np.where(np.eye(3, dtype=bool), 0.0, -np.inf)
-    for s, g in zip(seen, gap):
-        best = (best[:, :, None] + model["change"][g][None]).max(1) + model["seen"][:, s]
-    return best
-
-
-def viterbi(model: dict, seen: np.ndarray, gap: np.ndarray, before: int | None = None, end: int | None = None) -> list[int]:
-    """The likeliest roles of lines, given the role before them (none: a conversation's start) and that of the last."""
-    back = []
-    score = None if before is None else np.where(np.arange(3) == before, 0.0, -np.inf)
-    for s, g in zip(seen, gap):
-        if score is None:
-            score = model["first"] + model["seen"][:, s]
-            back.append(np.zeros(3, int))
-            continue
-        steps = score[:, None] + model["change"][g]
-        back.append(steps.argmax(0))
-        score = steps.max(0) + model["seen"][:, s]
-    role = int(score.argmax()) if end is None else end
-    path = [role]
-    for step in back[:0:-1]:
-        path.append(int(step[path[-1]]))
-    return path[::-1]
+def _aligned(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Chunks side by side, the longest first: their order, lengths, and one row of observations and gaps per line number."""
+    first = lists.offsets.to_numpy().astype(np.int64)
+    size = np.diff(first)
+    order = np.argsort(-size, kind="stable")
+    size, first = size[order], first[:-1][order]
+    lines = np.arange(size[0])[:, None]
+    at = np.where(lines < size, first + lines, 0)
+    seen, gap = (lists.values.field(name).to_numpy()[at] for name in ("seen", "gap"))
+    return order, size, seen, gap
+
+
+def best_between(model: dict, lists: pa.Array, opening: np.ndarray) -> np.ndarray:
+    """For each chunk the best score from each role before it to each role at its end; an ``opening`` one has none before."""
+    order, size, seen, gap = _aligned(lists)
+    change, shown = model["change"], model["seen"].T
+    best = np.where(np.eye(3, dtype=bool), 0.0, -np.inf) + np.zeros((len(size), 1, 1))
+    for line, (s, g) in enumerate(zip(seen, gap)):
+        n = np.count_nonzero(size > line)
+        step = (best[:n, :, :, None] + change[g[:n], None]).max(2)
+        if line == 0:
+            step = np.where(opening[order][:, None, None], model["first"], step)
+        best[:n] = step + shown[s[:n], None]
+    return best[np.argsort(order)]
+
+
+def viterbi(model: dict, lists: pa.Array, before: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """The likeliest roles of the lines of each chunk, given the role before it and that of its last line; -1 where not known."""
+    order, size, seen, gap = _aligned(lists)
+    change, shown = model["change"], model["seen"].T
+    before, end = before[order], end[order]
+    score = np.where((before < 0)[:, None], model["first"], change[gap[0], before]) + shown[seen[0]]
+    back = np.zeros((len(seen), len(size), 3), np.int8)
+    for line in range(1, len(seen)):
+        n = np.count_nonzero(size > line)
+        steps = score[:n, :, None] + change[gap[line, :n]]
+        back[line, :n] = steps.argmax(1)
+        score[:n] = steps.max(1) + shown[seen[line, :n]]
+    role = np.where(end < 0, score.argmax(1), end)
+    path = np.zeros((len(seen), len(size)), np.int8)
+    for line in range(len(seen) - 1, -1, -1):
+        n = np.count_nonzero(size > line)
+        path[line, :n] = role[:n]
+        role[:n] = back[line, np.arange(n), role[:n]]
+    return [path[: size[i], i] for i in np.argsort(order)]
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of chunks that are decoded together."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TOGETHER):
+            yield batch.slice(at, TOGETHER)
 
 
 def _borders(model: dict) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -123,38 +153,39 @@ def speakers(lines: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     ``lines`` needs conv_id, line (a number that orders the lines), text and
     after_blank. Lines of equal number keep no set order; a null text counts as empty.
     """
-    chunked = observed(lines).withColumn("chunk", F.expr(f"line div {CHUNK_LINES}"))
-    small = chunked.select("conv_id", "line", "chunk", "seen", "gap")
-
-    def reduce(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["line", "seen"])
-        seen, gap = rows["seen"].to_numpy(), rows["gap"].to_numpy()
-        if rows["chunk"].iloc[0] == 0:
-            start = model["first"] + model["seen"][:, seen[0]]
-            rest = _reduce(model, seen[1:], gap[1:])
-            best = np.repeat((start[:, None] + rest).max(0)[None], 3, 0)
-        else:
-            best = _reduce(model, seen, gap)
-        return pd.DataFrame({"conv_id": [rows["conv_id"].iloc[0]], "chunk": [rows["chunk"].iloc[0]], "best": [best.reshape(-1)]})
-
-    def decode(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["line", "seen"])
-        start = None if rows["chunk"].iloc[0] == 0 else int(rows["before"].iloc[0])
-        path = viterbi(model, rows["seen"].to_numpy(), rows["gap"].to_numpy(), start, int(rows["end"].iloc[0]))
-        return pd.DataFrame({"conv_id": rows["conv_id"], "line": rows["line"], "speaker": [ROLES[r] for r in path]})
-
-    best = small.groupBy("conv_id", "chunk").applyInPandas(reduce, "conv_id long, chunk long, best array<double>")
+    small = observed(lines).select("conv_id", "line", F.expr(f"line div {CHUNK_LINES}").alias("chunk"), "seen", "gap")
+    rows = F.array_sort(F.collect_list(F.struct("line", "seen", "gap"))).alias("rows")
+    chunks = stored(small.groupBy("conv_id", "chunk").agg(rows), "chunks")
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few(batches):
+            best = best_between(model, batch.column("rows"), batch.column("chunk").to_numpy() == 0)
+            flat = pa.FixedSizeListArray.from_arrays(pa.array(best.reshape(-1)), 9).cast(pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("chunk"), flat], ["conv_id", "chunk", "best"])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few(batches):
+            lists = batch.column("rows")
+            borders = (batch.column(c).fill_null(-1).to_numpy() for c in ("before", "end"))
+            paths = viterbi(model, lists, *borders)
+            conversation = np.repeat(batch.column("conv_id").to_numpy(), [len(p) for p in paths])
+            spoken = pa.array(ROLES).take(pa.array(np.concatenate(paths)))
+            yield pa.RecordBatch.from_arrays([pa.array(conversation), lists.flatten().field("line"), spoken], ["conv_id", "line", "speaker"])
+
+    # Only conversations of several chunks need the roles at their borders.
+    long = chunks.where("chunk > 0").select("conv_id").distinct()
+    best = chunks.join(long, "conv_id", "left_semi").mapInArrow(reduce, "conv_id long, chunk long, best array<double>")
     borders = best.groupBy("conv_id").applyInPandas(_borders(model), "conv_id long, chunk long, before int, end int")
-    found = small.join(borders, ["conv_id", "chunk"]).groupBy("conv_id", "chunk").applyInPandas(
-        decode, "conv_id long, line long, speaker string"
-    )
-    return lines.join(found, ["conv_id", "line"])
+    # In a conversation's first chunk the model itself says how it begins.
+    borders = borders.withColumn("before", F.when(F.col("chunk") > 0, F.col("before")))
+    found = chunks.join(borders, ["conv_id", "chunk"], "left").mapInArrow(decode, "conv_id long, line long, speaker string")
+    return lines.drop("speaker").join(found, ["conv_id", "line"])
 
 
 def chat_turns(lines: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """Transcripts as canonical turns: (conv_id, first_line, role, text, rendered).
 
-    A turn is a run of lines of one speaker, without the marker and the blank lines after it. ``rendered``
+    A turn is a run of lines of one speaker, without the marker of its first line and the blank lines after it. ``rendered``
     frames it as ``<|role|>``, the text and ``<|end|>``, each on lines of their own.
     """
     spoken = stored(speakers(lines, model).select("conv_id", "line", "text", "speaker"), "speakers")
@@ -174,7 +205,8 @@ def chat_turns(lines: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     first = F.last("start", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
     marked = changed.withColumn("first", first).join(chunks, ["conv_id", "chunk"])
     marked = marked.withColumn("first_line", F.coalesce("first", "carried"))
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), MARKER, "")
+    text = F.coalesce("text", F.lit(""))
+    text = F.when(F.col("line") == F.col("first_line"), F.regexp_replace(text, MARKER, "")).otherwise(text)
     turns = marked.groupBy("conv_id", "first_line").agg(
         F.first("speaker").alias("role"), F.array_sort(F.collect_list(F.struct("line", text.alias("text")))).alias("lines")
     )

@@ -97,6 +97,27 @@ def test_a_passage_inside_other_text_is_found_in_the_later_document(docs, texts)
     assert left[6] == texts[6] and left[8] == texts[8] and len(left[7]) < len(texts[7])
 
 
+def test_a_passage_of_55_words_is_found_in_text_without_punctuation(spark):
+    words = [prose(i, 1).strip(".") for i in range(900)]
+    rng, rows, shared = random.Random(9), [], {}
+    for pair in range(100):
+        passage = " ".join(rng.choices(words, k=55))
+        for doc_id in (2 * pair, 2 * pair + 1):
+            before, after = (" ".join(rng.choices(words, k=rng.randrange(1, 150))) for _ in range(2))
+            rows.append((doc_id, f"{before} {passage} {after}", "own"))
+            shared[doc_id] = (len(before) + 1, len(before) + 1 + len(passage))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(2 * i + 1, 2 * i) for i in range(100)}
+    assert all(shared[r.doc_id][0] <= r.start < r.stop <= shared[r.doc_id][1] for r in found)
+
+
+def test_a_few_words_over_and_over_give_few_runs():
+    import pyarrow as pa
+
+    found = repeated_passages.words(pa.array(["a b " * 5000, "a", None, "c " * 3000]))
+    assert len(repeated_passages._runs(found, found.hashes())[0]) < 13_000 / 15
+
+
 def test_quality_counts_equal_plain_python(docs, texts):
     for r in quality_rules.quality_rules(docs).collect():
         text = texts[r.doc_id] or ""
@@ -130,6 +151,14 @@ def test_mixing_reaches_its_targets_and_gives_those_words(docs):
     assert given == Counter({r.doc_id: r.taken for r in mix if r.taken})
 
 
+def test_columns_of_the_users_own_may_have_any_name(docs):
+    named = docs.select("*", *(F.lit(7).alias(c) for c in ("size", "parts", "passes", "spans", "taken", "host", "keys", "content", "class_id", "boilerplate")))
+    for operator in (mixing.mixed_documents, repeated_passages.without_repeats, quality_rules.passing_documents):
+        kept = operator(named)
+        assert kept.columns == named.columns and {tuple(r)[6:] for r in kept.collect()} == {(7,) * 10}
+    assert near_documents.near_duplicate_documents(named).count() == docs.count()
+
+
 def test_seats_go_to_the_highest_quotients():
     for weights, seats in (([53, 24, 23], 7), ([1, 1, 1], 2), ([0, 5], 3), ([3.5, 1.2, 9], 101)):
         held = [0] * len(weights)
@@ -206,6 +235,22 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert fixity.fixity_audit(records, records).isEmpty()
 
 
+def test_audit_compares_records_without_a_place_and_several_at_one(spark):
+    schema = "file long, offset long, record string"
+    records = [(1, None, "a"), (1, None, "b"), (1, 0, "c"), (1, 0, "d"), (1, 9, "e"), (2, None, None)]
+    kept = spark.createDataFrame(records, schema)
+    assert fixity.fixity_audit(kept, spark.createDataFrame(records[::-1], schema)).isEmpty()
+    damaged = spark.createDataFrame([(1, None, "x"), *records[1:4], (1, 9, "E"), records[5]], schema)
+    assert {(r.file, r.offset, r.finding) for r in fixity.fixity_audit(kept, damaged).collect()} == {(1, None, "altered"), (1, 9, "altered")}
+
+
+def test_words_that_grow_in_lower_case_keep_their_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = packing.WordEncoder(os.path.join(folder, packing.TOKENIZER_FILE))
+    for text in ("BİLGİ.", "GÜVENLİ,", "İ", "STRASSE, ẞ ΣΑΣ."):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_unmarked_turns_get_their_speaker_in_chunks_too(spark, monkeypatch):
     # Made-up chat turns: users write little, assistants much, and every third turn lacks its marker.
     rows = []
@@ -224,6 +269,39 @@ def test_unmarked_turns_get_their_speaker_in_chunks_too(spark, monkeypatch):
     assert [t.role for t in turns] == ["user", "assistant"] * 4 and turns[0].text == prose(0, 4)
 
 
+def test_viterbi_finds_the_best_of_all_paths():
+    import itertools
+
+    import pyarrow as pa
+
+    rng = np.random.default_rng(2)
+    model = {"first": rng.random(3), "change": rng.random((2, 3, 3)), "seen": rng.random((3, 4))}
+    chunks = [[{"line": i, "seen": int(rng.integers(4)), "gap": int(rng.integers(2))} for i in range(n)] for n in (1, 6, 3, 6, 2)]
+    before, end = np.array([-1, -1, 2, 0, 1]), np.array([-1, 1, -1, 2, -1])
+    lists = pa.array(chunks)
+    paths, best = transcripts.viterbi(model, lists, before, end), transcripts.best_between(model, lists, before < 0)
+
+    def score(lines, path, role):
+        total = 0.0
+        for line, now in zip(lines, path):
+            total += (model["first"][now] if role < 0 else model["change"][line["gap"], role, now]) + model["seen"][now, line["seen"]]
+            role = now
+        return total
+
+    for lines, path, a, b, matrix in zip(chunks, paths, before, end, best):
+        every = [p for p in itertools.product(range(3), repeat=len(lines)) if b < 0 or p[-1] == b]
+        assert tuple(path) == max(every, key=lambda p: score(lines, p, a))
+        assert np.isclose(max(score(lines, p, a) for p in every), matrix[a, b] if b >= 0 else matrix[a].max())
+
+
+def test_only_the_marker_that_opens_a_turn_is_removed(spark, monkeypatch):
+    # Made-up chat lines; a "speaker" column of the user's own must not matter.
+    said = [("user", "User: what is it?"), ("assistant", "Assistant: see below"), ("assistant", "Answer: 42 is the value"), ("assistant", "a: b")]
+    lines = spark.createDataFrame([(1, i, t, r, False, "own") for i, (r, t) in enumerate(said * 20)], "conv_id long, line long, text string, role string, after_blank boolean, speaker string")
+    turns = transcripts.chat_turns(lines, transcripts.fit_speakers(lines)).orderBy("first_line").collect()
+    assert [t.text for t in turns[:2]] == ["what is it?", "see below\nAnswer: 42 is the value\na: b"]
+
+
 def test_turns_go_on_over_chunk_borders(spark, monkeypatch):
     # Made-up speakers of 40 lines, in turns that end inside chunks, at their borders and after several of them.
     said = ["user"] * 3 + ["assistant"] * 11 + ["user"] * 1 + ["assistant"] * 1 + ["user"] * 24
@@ -238,6 +316,10 @@ def test_turns_go_on_over_chunk_borders(spark, monkeypatch):
 @pytest.mark.parametrize("operator", [
     near_documents.near_duplicate_documents, repeated_passages.repeated_passages, quality_rules.quality_rules,
     mixing.mix_sources, mixing.mixed_documents, lambda d: packing.pack_documents(d),
+    lambda d: language_id.identify_languages(d, d), lambda d: score_quality(d, d.selectExpr("doc_id", "1 as quality")),
+    lambda d: near_vectors.near_vectors(d.selectExpr("doc_id as vec_id", "array(1f) as embedding", "1 as label")),
+    lambda d: fixity.fixity_audit(*[fixity.warc_records(d.selectExpr("doc_id as page_id", "text as url", "text as html"))] * 2),
+    lambda d: transcripts.chat_turns(*(lambda x: (x, transcripts.fit_speakers(x)))(d.selectExpr("doc_id as conv_id", "doc_id as line", "text", "'user' as role", "true as after_blank"))),
 ])
 def test_an_empty_table_gives_an_empty_result(docs, operator):
     assert operator(docs.limit(0)).isEmpty()
