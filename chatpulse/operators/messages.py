@@ -87,12 +87,13 @@ def prepared_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def prepare_messages(messages: DataFrame) -> DataFrame:
-    """Shape messages as chat-topic records: key, value (text), epoch-ms time, channel."""
+def prepare_messages(messages: DataFrame, *keep: str) -> DataFrame:
+    """Shape messages as chat-topic records: key, value (text), epoch-ms time, channel, and the columns to ``keep``."""
     millis = epoch_millis("timestamp")
     return messages.select(
         message_key("channel", millis).alias("key"),
         F.col("content").alias("value"),
         millis.alias("timestamp"),
         F.col("channel"),
+        *keep,
     )

@@ -8,6 +8,7 @@ are kept when their channel is listed in the directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatpulse.operators.directory import (
     channel_directory,
@@ -18,10 +19,13 @@ from chatpulse.operators.directory import (
 from chatpulse.operators.messages import (
     drop_echo,
     malformed_messages,
+    prepare_messages,
     prepared_from_records,
+    reject_reason,
     split_malformed,
     topic_records,
 )
+from chatpulse.operators.recovery import LOST, PUBLISHED, repaired_messages
 from chatpulse.session import use_utc, work_dir
 from chatpulse.sources import tables
 
@@ -46,6 +50,23 @@ def ingest_chat_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return prepared_from_records(tables.written(records, f"{out_dir}/records"))
 
 
+def recover_rejected_messages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What becomes of each message that ingestion rejects, once its raw chat line has been read.
+
+    Writes the repaired messages of listed channels as chat-topic ``records``, and those
+    beyond repair with a reason as ``lost``, under ``out_dir`` or a new work folder.
+    """
+    use_utc(spark)
+    out_dir = out_dir or work_dir(spark, "recovered_messages")
+    channels = directory_channels(tables.stream_listings(spark, tables_dir))
+    repaired = tables.written(repaired_messages(tables.chat_messages(spark, tables_dir), channels), f"{out_dir}/repaired")
+    topic_records(repaired.where(F.col("outcome") == PUBLISHED)).write.parquet(f"{out_dir}/records")
+    repaired.where(F.col("outcome") == LOST).select("id", "raw_data", reject_reason().alias("reason")).write.parquet(f"{out_dir}/lost")
+    shaped = prepare_messages(repaired, "id", "outcome")
+    fields = ("key", "value", "timestamp", "channel")
+    return shaped.select("id", "outcome", *(F.when(F.col("outcome") == PUBLISHED, F.col(c)).alias(c) for c in fields))
+
+
 def malformed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-echo messages without channel or time, with the reason."""
     return malformed_messages(tables.chat_messages(spark, tables_dir))
