@@ -79,7 +79,6 @@ def late_arrival_audit(messages: DataFrame, num_partitions: int | None = None) -
     per_arrival = rows.groupBy("_recv", "_minute").agg(
         F.count(F.lit(1)).alias("_n"), F.max("_ts").alias("_max_ts"), F.max("_delay").alias("_max_delay")
     )
-    # Only flat numeric columns enter the pandas scan, so Arrow hands it plain arrays.
     scanned = exclusive_running_max(per_arrival, "_recv", "_max_ts", "_seen", num_partitions)
     minute_end_us = F.col("_minute") + F.lit(MINUTE_US)
     late = F.col("_seen").isNotNull() & (minute_end_us <= F.col("_seen") - F.lit(WATERMARK_DELAY_US))
