@@ -136,6 +136,15 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(size), bits], ["id", "size", "bits"])
 
 
+def _differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits each left row differs from each right row; only a piece of the rows is unpacked at a time."""
+    agreed = np.zeros((len(left), len(right)))
+    for at in range(0, right.shape[1], 512):
+        x, y = (1 - 2 * np.unpackbits(rows[:, at : at + 512], axis=1).astype(np.float32) for rows in (left, right))
+        agreed += x @ y.T
+    return (8 * right.shape[1] - agreed) / 2
+
+
 def _possible(items: dict[str, np.ndarray], bits: list[bytes], similarity: float, nearest: bool) -> Iterator[np.ndarray]:
     """Pairs of places in one bucket whose classes differ and whose outlines allow the similarity."""
     classes, sizes, own = items["class_id"], items["size"], items["own"]
@@ -148,12 +157,11 @@ def _possible(items: dict[str, np.ndarray], bits: list[bytes], similarity: float
         folded = np.zeros((len(mine), width // 8), np.uint8)
         for row, i in enumerate(mine):
             folded[row] = np.bitwise_xor.reduce(np.frombuffer(bits[i], np.uint8).reshape(-1, width // 8))
-        signs = 1 - 2 * np.unpackbits(folded, axis=1).astype(np.float32)
         rest = np.flatnonzero(apart[mine])
         for at in range(0, len(rest), 512):
             left = rest[at : at + 512]
             i, j = mine[left][:, None], mine[None, :]
-            differ = (width - signs[left] @ signs.T) / 2
+            differ = _differing(folded[left], folded)
             allowed = (classes[i] != classes[j]) & ((widths[i] == width) | (widths[j] == width))
             allowed &= differ <= (1 - similarity) / (1 + similarity) * (sizes[i] + sizes[j]) + 1e-3
             allowed &= np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j]) - 1e-6

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,42 @@ def test_single_links_in_a_large_bucket_of_unlike_items_are_found(spark):
     assert {(r.id, r.class_id) for r in classes.collect()} == {(3000 + i, i) for i in range(8)}
 
 
+def test_near_documents_equal_all_pairs_by_plain_python(spark):
+    rng = random.Random(7)
+    made = []
+    for family in range(12):  # copies edited more and more, on both sides of the similarity
+        text = prose(100 + family, 60 + 20 * family).split()
+        for _ in range(8):
+            made.append(" ".join(text))
+            for place in rng.sample(range(len(text)), 2):
+                text[place] = "edit%d" % rng.randrange(10**6)
+    rng.shuffle(made)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (WORD.findall(t) for t in made)]
+    expected = list(range(len(made)))
+    for b in range(len(made)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    got = near_documents.near_duplicate_documents(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert [r.class_id for r in got.orderBy("doc_id").collect()] == expected
+    assert 12 < len(set(expected)) < len(made)
+
+
+def test_a_bucket_of_very_long_texts_takes_little_memory():
+    n, width = 400, 2**18
+    bits = np.random.default_rng(1).integers(0, 256, (n, width // 8), np.uint8)
+    bits[399] = bits[0]
+    items = {"class_id": np.arange(n), "size": np.full(n, 100_000), "own": np.ones(n, bool)}
+    packed = [row.tobytes() for row in bits]
+    tracemalloc.start()
+    pairs = np.concatenate(list(linking._possible(items, packed, 0.8, False)), axis=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {tuple(sorted(p)) for p in pairs.T.tolist()} == {(0, 399)}
+    assert peak < 100e6
+
+
 def test_a_passage_inside_other_text_is_found_in_the_later_document(docs, texts):
     rows = repeated_passages.repeated_passages(docs).collect()
     assert {(r.doc_id, r.kept_doc_id) for r in rows} == {(1, 0), (2, 0), (7, 6)}
