@@ -10,8 +10,9 @@ when the ``transformers`` package is installed.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 # Words that count as positive, across the chat's languages (en, es, pt, fr, de, it, ja, ko).
 POSITIVE_WORDS = frozenset(
@@ -70,6 +71,30 @@ class ShortWordSentiment:
         return [{"label": label, "score": 1.0}]
 
 
+_TERM = re.compile(r"[a-z]+|[^\sa-z]")
+
+
+def terms(text: str) -> list[str]:
+    """The distinct terms of a text: runs of the letters a to z in lower case, and each other character by itself.
+
+    Single characters stand for words where a script has no spaces, and for emoji.
+    """
+    return sorted(set(_TERM.findall(text.lower())))
+
+
+class TermWeights:
+    """A linear model: each label starts with a weight of its own and gains that of every term in the text."""
+
+    def __init__(self, start: Mapping[str, float], weights: Mapping[str, Sequence[float]]):
+        self.labels, self.start, self.weights = list(start), list(start.values()), weights
+
+    def __call__(self, text: str) -> list[dict]:
+        known = [self.weights[term] for term in terms(text) if term in self.weights]
+        sums = [math.fsum(parts) for parts in zip(self.start, *known)]
+        best = max(range(len(sums)), key=sums.__getitem__)
+        return [{"label": self.labels[best], "score": 1 / math.fsum(math.exp(s - sums[best]) for s in sums)}]
+
+
 def short_word_factory() -> Callable[[str], list[dict]]:
     """Factory for :class:`ShortWordSentiment`, built on each worker."""
     return ShortWordSentiment()
