@@ -27,11 +27,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from chatpulse.plans import actions, chat_stats, decisions, feed, ingest, records
+from chatpulse.plans import actions, archive, audience, chat_stats, corrections, decisions, distilling, feed, ingest, records
 from chatpulse.session import use_utc
 from chatpulse.sources import tables
 
-JOB_MODULES = (decisions, ingest, records, actions, chat_stats, feed)
+JOB_MODULES = (decisions, ingest, records, actions, chat_stats, feed, archive, audience, corrections, distilling)
 
 
 def batch_jobs() -> dict:
@@ -44,11 +44,14 @@ def batch_jobs() -> dict:
     return jobs
 
 
-def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int | None = None) -> None:
+def run(spark: SparkSession, job: str, tables_dir: str, out_dir: str, seed: int | None = None, archive_dir: str | None = None) -> None:
     """Run one batch job and write its output (and rejects, where it has them) under ``out_dir``."""
     fn = batch_jobs()[job]
     takes = inspect.signature(fn).parameters
     kwargs = {"seed": seed} if seed is not None and "seed" in takes else {}
+    # What later runs need is kept beside the output, unless an archive is to grow elsewhere.
+    kept = {"archive_dir": archive_dir or f"{out_dir}/{job}_archive", "model_dir": f"{out_dir}/{job}_model"}
+    kwargs |= {name: path for name, path in kept.items() if name in takes}
     if "out_dir" in takes:
         df = fn(spark, tables_dir, out_dir=f"{out_dir}/{job}", **kwargs)
     else:
@@ -99,6 +102,7 @@ def main(argv: list[str] | None = None) -> None:
     runner.add_argument("tables_dir")
     runner.add_argument("out_dir")
     runner.add_argument("--seed", type=int, default=None)
+    runner.add_argument("--archive-dir")
     streamer = sub.add_parser("stream")
     streamer.add_argument("job", choices=["decisions", "ingest", "actions", "decisions-kafka"])
     streamer.add_argument("source_dir", nargs="?")
@@ -125,7 +129,7 @@ def main(argv: list[str] | None = None) -> None:
         for query in stream(spark, args):
             query.awaitTermination()
         return
-    run(spark, args.job, args.tables_dir, args.out_dir, args.seed)
+    run(spark, args.job, args.tables_dir, args.out_dir, args.seed, args.archive_dir)
 
 
 if __name__ == "__main__":

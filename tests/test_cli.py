@@ -1,11 +1,24 @@
 import os
 
 from chatpulse.__main__ import batch_jobs, run
+from chatpulse.operators.distilling import term_weights_factory
 
 
 def test_every_batch_job_is_listed():
     jobs = batch_jobs()
     assert {"chat_to_decisions", "ingest_chat", "decisions_to_actions", "scored_log_lines"} <= set(jobs)
+    assert {"chat_archive", "shared_audience", "late_decision_corrections", "distilled_sentiment_model"} <= set(jobs)
+
+
+def test_what_later_runs_need_is_kept_beside_the_output(spark, sf001, scratch_dir):
+    run(spark, "distilled_sentiment_model", sf001, scratch_dir)
+    archive = os.path.join(scratch_dir, "archive")
+    for again in ("first", "second"):
+        run(spark, "chat_archive", sf001, os.path.join(scratch_dir, again), archive_dir=archive)
+    factory = term_weights_factory(spark, os.path.join(scratch_dir, "distilled_sentiment_model_model"))
+    assert factory()("gg")[0]["label"] == "positive"
+    first, second = (spark.read.parquet(os.path.join(scratch_dir, again, "chat_archive")).count() for again in ("first", "second"))
+    assert first == second > 0 and os.listdir(archive)
 
 
 def test_run_writes_output_and_rejects(spark, sf001, scratch_dir):
