@@ -32,6 +32,8 @@ TOP = 2000
 UNKNOWN = "und"
 #: Places in the bitmap of frequent words, pairs or triples: 8 MB each.
 PLACES = 2**26
+#: Texts are looked at in slices of this size: all phrases of a slice are in memory at once, many times longer than its text.
+SLICE_BYTES = 500_000
 #: A language's phrases are first ranked in so many groups, so that no task sorts them all.
 RANKING_GROUPS = 64
 
@@ -86,7 +88,7 @@ class Part:
 
 def _parts(batches: Iterator[pa.RecordBatch], frequent: list[np.ndarray]) -> Iterator[Part]:
     """Cut texts into words; ``possible[k]`` tells where a run of k + 1 words begins whose shorter runs are all frequent."""
-    for batch in slices(batches):
+    for batch in slices(batches, size_bytes=SLICE_BYTES):
         found, piece = _split(batch.column("text"))
         if not len(piece):
             continue

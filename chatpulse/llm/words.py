@@ -34,7 +34,7 @@ def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and their inverses."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 2 * SLICE_BYTES)
+        size = max(n, 2 * len(_powers[0]))
         step = np.full(size, _BASE, np.uint64)
         back = np.full(size, pow(_BASE, -1, 2**64), np.uint64)
         step[0] = back[0] = 1
@@ -112,13 +112,13 @@ def shingles(found: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     return mix(out), first
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds a few megabytes of text, or a single longer text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``size_bytes`` of text, or a single longer text."""
     for batch in batches:
         sizes = np.diff(utf8(batch.column(column))[1])
         start, held = 0, 0
         for i, size in enumerate(sizes):
-            if i > start and (held + size > SLICE_BYTES or i - start == SLICE_ROWS):
+            if i > start and (held + size > size_bytes or i - start == SLICE_ROWS):
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size

@@ -2,9 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
-from chatpulse.llm.collocations import collocations
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chatpulse.llm.collocations import PLACES, _count_phrases, collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n long"
 
@@ -48,3 +53,18 @@ def test_collocations_equal_a_plain_count(spark):
 def test_no_text_has_no_collocations(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
     assert collocations(spark.createDataFrame([(1, None, None, None, None), (2, " ", "en", "", 0)], SCHEMA)).isEmpty()
+
+
+def test_counting_phrases_takes_little_memory_where_all_of_them_are_frequent():
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["so", "many", "common", "words"], k=400)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    every = np.full(PLACES // 8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        runs = sum(pc.sum(part.column("n")).as_py() for part in _count_phrases(iter([batch]), [every] * 3))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert runs == 2000 * 399  # one begins at each word but a text's last
+    assert peak < 120e6
