@@ -15,6 +15,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from threading import Timer
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 #: Words whose ids a worker remembers; others are encoded each time.
 REMEMBERED_WORDS = 1_200_000
+#: A worker that gets no text for so long forgets them, since it may live on and do other work.
+REMEMBERED_SECONDS = 5
 MARKS = ".,;:!?"
 #: Steps the search may take beyond its first, greedy descent.
 SEARCH_STEPS = 1_000
@@ -57,6 +60,14 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         # Whether letters are split from marks and taken in lower case, so that "Word," needs only "word" and ",".
         self.plain = self._new("Word,") == self._new("word") + self._new(",")
+        self.pause = Timer(REMEMBERED_SECONDS, self.clear)
+
+    def begin_pause(self) -> None:
+        """Forget all words after a while, unless ``pause`` is cancelled before. The tokenizer stays."""
+        self.pause.cancel()
+        self.pause = Timer(REMEMBERED_SECONDS, self.clear)
+        self.pause.daemon = True
+        self.pause.start()
 
     def _new(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -80,20 +91,26 @@ class WordEncoder(dict):
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     encoders = worker_cache("encoders")
-    encoder = encoders.get(path) or encoders.setdefault(path, WordEncoder(path))
+    if path not in encoders:
+        encoders[path] = WordEncoder(path)
+    encoder = encoders[path]
+    encoder.pause.cancel()
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    for batch in batches:
-        rows: list[tuple] = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encoder.encode(text.as_py() or "") + end
-            for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                part = ids[at : at + 4 * size]
-                row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                rows.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if with_ids else row)
-        columns = list(zip(*rows)) or [[]] * (5 + with_ids)
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names[: 5 + with_ids])
+    try:
+        for batch in batches:
+            rows: list[tuple] = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encoder.encode(text.as_py() or "") + end
+                for piece, at in enumerate(range(0, len(ids), 4 * size)):
+                    part = ids[at : at + 4 * size]
+                    row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                    rows.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if with_ids else row)
+            columns = list(zip(*rows)) or [[]] * (5 + with_ids)
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names[: 5 + with_ids])
+    finally:
+        encoder.begin_pause()
 
 
 def tokenized_pieces(

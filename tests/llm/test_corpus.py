@@ -4,16 +4,19 @@ import math
 import os
 import random
 import re
+import time
 import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.llm import fixity, language_id, linking, mixing, near_documents, near_vectors, packing, quality_rules
 from chatpulse.llm import repeated_passages, transcripts
 from chatpulse.llm.quality_classifier import score_quality
+from chatpulse.workers import worker_cache
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -288,6 +291,19 @@ def test_words_that_grow_in_lower_case_keep_their_ids():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_words_are_forgotten_after_a_pause(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_SECONDS", 0.2)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [prose(1, 50), None]})
+    first = list(packing._pieces(iter([texts]), path, 16, True))
+    encoder = worker_cache("encoders")[path]
+    until = time.monotonic() + 10
+    while encoder and time.monotonic() < until:
+        time.sleep(0.05)
+    assert not encoder
+    assert list(packing._pieces(iter([texts]), path, 16, True)) == first
+
+
 def test_unmarked_turns_get_their_speaker_in_chunks_too(spark, monkeypatch):
     # Made-up chat turns: users write little, assistants much, and every third turn lacks its marker.
     rows = []
